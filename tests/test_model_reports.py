@@ -65,10 +65,10 @@ def test_position_quartiles_are_within_rank_tolerance(spark, table_dir):
     con = duckdb.connect()
     con.execute(f"create view event_state as select * from read_parquet('{table_dir}/event_state.parquet')")
     rows = mr.approx_position_quantiles(spark, table_dir).collect()
-    n_types = con.sql("select count(distinct type_id) from event_state where type_id is not null").fetchone()[0]
+    n_types = con.sql("select count(distinct type_id) from event_state where type_id is not null").fetchall()[0][0]
     assert len(rows) == n_types
     for r in rows:
-        n = con.sql(f"select count(*) from event_state where type_id = {r.type_id}").fetchone()[0]
+        n = con.sql(f"select count(*) from event_state where type_id = {r.type_id}").fetchall()[0][0]
         assert r.n_events == n
         for axis in ("x", "y"):
             values = sorted(

@@ -80,7 +80,7 @@ def parse_match_date(c) -> Column:
 def parse_date_lenient(c) -> Column:
     """Year-month-day with one- or two-digit month and day, else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
 
 
 def null_sentinel(c, sentinel: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes.  Wall-clock values are stored without zone, so the
 #: session zone is pinned to UTC to keep instants and their rendering stable.
@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if conf_dir:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -60,3 +62,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder under the work folder that no earlier run used."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Used where one expensive result (a parse of the deliveries) feeds several
+    branches of a plan: the branches read the written files instead of
+    recomputing, and a lost executor costs a re-read, not a re-parse.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -38,3 +38,9 @@ def spark():
         session.sparkContext.setCheckpointDir(checkpoint)
     yield session
     session.stop()
+
+
+def feed_table_dirs() -> list[str]:
+    """Table folders for delivery checks: the small ones plus sf0.1, whose landing table has the most odd files."""
+    root = data_root()
+    return table_dirs() + ([str(root / "sf0.1")] if (root / "sf0.1").exists() else [])

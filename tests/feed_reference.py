@@ -1,0 +1,130 @@
+"""A slow, obviously-correct reading of deliveries with the standard XML parser.
+
+Used only by tests, to check the Spark jobs on small tables file by file.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+import xml.etree.ElementTree as ET
+
+import pyarrow.parquet as pq
+
+F24_NAME = re.compile(r"^srml-f24-g([0-9]+)-events\.xml$")
+DECL = re.compile(rb"""^<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""")
+INT = re.compile(r"^[+-]?[0-9]+$")
+DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+
+
+def landing_rows(table_dir: str) -> list[dict]:
+    return pq.read_table(f"{table_dir}/feed_file.parquet").to_pylist()
+
+
+def file_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1]
+
+
+def feed(name: str):
+    if name.endswith("-squads.xml"):
+        return "squads"
+    if name.endswith("-results.xml"):
+        return "results"
+    if F24_NAME.match(name):
+        return "f24"
+    return None
+
+
+def charset(content: bytes) -> str:
+    m = DECL.match(content[:512])
+    return m.group(1).decode("latin-1").upper() if m else "UTF-8"
+
+
+def text(content: bytes) -> str:
+    cs = charset(content)
+    codec = {"UTF-8": "utf-8", "UTF8": "utf-8", "ISO-8859-1": "latin-1", "LATIN1": "latin-1"}.get(cs, "utf-8")
+    return content.decode(codec, errors="replace")
+
+
+def parse(content: bytes):
+    """The root element, or None when the text is not one well-formed document."""
+    if not content:
+        return None
+    try:
+        return ET.fromstring(text(content))
+    except ET.ParseError:
+        return None
+
+
+def to_int(v):
+    return int(v) if v is not None and INT.match(v) and -(2**31) <= int(v) < 2**31 else None
+
+
+def arrival(row) -> tuple:
+    return (row["modification_time"], row["path"], row["file_id"])
+
+
+def kept(rows: list[dict]) -> list[dict]:
+    """Rows without repeats of an earlier row's path, time and bytes."""
+    seen, out = set(), []
+    for r in sorted(rows, key=arrival):
+        k = (r["path"], r["modification_time"], r["content"])
+        if k in seen:
+            continue
+        seen.add(k)
+        out.append(r)
+    return out
+
+
+def f24_events(rows: list[dict]):
+    """(row, game element, event element, game position, event position) per Game/Event of well-formed F24 files."""
+    for r in rows:
+        if feed(file_name(r["path"])) != "f24":
+            continue
+        root = parse(r["content"])
+        if root is None:
+            continue
+        for gi, g in enumerate(root.findall("Game")):
+            for ei, e in enumerate(g.findall("Event")):
+                yield r, root, g, e, gi, ei
+
+
+def iso(v):
+    try:
+        return dt.datetime.strptime(v, "%Y-%m-%dT%H:%M:%S") if v is not None else None
+    except ValueError:
+        return None
+
+
+def f24_problem(root) -> str | None:
+    """``bad_value`` or ``conflict`` for a parsed F24 document, else None."""
+    events, quals = {}, {}
+    bad = False
+    for g in root.findall("Game"):
+        for e in g.findall("Event"):
+            a = e.attrib
+            for k in ("type_id", "min", "sec", "outcome"):
+                if a.get(k) is not None and to_int(a[k]) is None:
+                    bad = True
+            for k in ("x", "y"):
+                if a.get(k) is not None and not DEC.match(a[k]):
+                    bad = True
+            payload = (
+                to_int(a.get("type_id")), a.get("version"),
+                float(a["x"]) if a.get("x") and DEC.match(a["x"]) else None,
+                float(a["y"]) if a.get("y") and DEC.match(a["y"]) else None,
+                to_int(a.get("outcome")), to_int(a.get("min")), to_int(a.get("sec")), a.get("period_id"),
+                a.get("team_id"), a.get("player_id"), g.get("id"), a.get("event_id"),
+            )
+            if a.get("id") is not None:
+                events.setdefault(a["id"], set()).add(payload)
+            for q in e.findall("Q"):
+                if q.get("qualifier_id") is not None and to_int(q.get("qualifier_id")) is None:
+                    bad = True
+                if q.get("id") is not None:
+                    quals.setdefault(q.get("id"), set()).add((q.get("qualifier_id"), q.get("value"), a.get("id")))
+    if bad:
+        return "bad_value"
+    if any(len(v) > 1 for v in events.values()) or any(len(v) > 1 for v in quals.values()):
+        return "conflict"
+    return None

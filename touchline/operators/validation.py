@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import f24, results, squads
+from touchline.session import checkpointed
 from touchline.sources import feeds
 
 REASONS = ("empty", "malformed", "missing_field", "bad_value", "conflict")
@@ -42,7 +43,16 @@ def judge_feed(files: DataFrame, feed: str, code: DataFrame | None = None, skip_
 
     With ``code`` given, an F24 type matched by two code rows is a conflict too.
     """
-    parsed = feeds.all_parsed_feed(files, feed, skip_repeats=skip_repeats)
+    parsed = checkpointed(
+        feeds.all_parsed_feed(files, feed, skip_repeats=skip_repeats).select(
+            "file_id", "path", "file_name", "feed", "modification_time", "length", "well_formed", "doc"
+        )
+    )
+    return judge_parsed(parsed, feed, code)
+
+
+def judge_parsed(parsed: DataFrame, feed: str, code: DataFrame | None = None) -> DataFrame:
+    """As :func:`judge_feed`, for deliveries already parsed with the feed's schema."""
     good = parsed.where(F.col("well_formed"))
     if feed == feeds.F24:
         problems = f24.file_problems(f24.events(good), code)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scalars import parse_int
 from touchline.operators import f24, results, squads
+from touchline.session import checkpointed
 from touchline.sources import feeds
 from touchline.sources.tables import Warehouse
 
@@ -63,7 +64,9 @@ def stage_squad_players(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_result_matches(spark: SparkSession, root: str) -> DataFrame:
     """One row per results match with document context, venue, sides and timing names."""
-    return results.decoded_matches(_docs(spark, root, feeds.RESULTS)).select(*RESULT_MATCH_COLS)
+    # Matches and the timing lists both read the parsed documents: parse once.
+    docs = checkpointed(_docs(spark, root, feeds.RESULTS).select("file_id", "path", "file_name", "modification_time", "doc"))
+    return results.decoded_matches(docs).select(*RESULT_MATCH_COLS)
 
 
 def stage_result_teams(spark: SparkSession, root: str) -> DataFrame:

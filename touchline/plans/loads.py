@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scalars import parse_int, parse_iso_timestamp, parse_results_timestamp, prefix_key
 from touchline.operators import f24, merge, results, squads
-from touchline.operators.validation import judge_feed
+from touchline.operators.validation import judge_feed, judge_parsed
 from touchline.session import checkpointed
 from touchline.sources import feeds
 from touchline.sources.tables import MODEL_TABLES, Warehouse
@@ -66,6 +66,23 @@ def judged_files(files: DataFrame, feed: str, code: DataFrame | None = None) ->
     return judge_feed(files, feed, code, skip_repeats=True)
 
 
+def parsed_once(files: DataFrame, feed: str, code: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One parse of a feed's deliveries (repeats skipped), written once and judged from the copy.
+
+    Returns ``(judged, docs)``: every delivery with its ``reason``, and the parsed
+    documents of those that load.
+    """
+    parsed = checkpointed(
+        feeds.all_parsed_feed(files, feed, skip_repeats=True).select(
+            "file_id", "path", "file_name", "feed", "modification_time", "length", "well_formed", "doc"
+        )
+    )
+    judged = checkpointed(judge_parsed(parsed, feed, code))
+    ok = judged.where(F.col("reason").isNull()).select("file_id")
+    docs = parsed.where(F.col("well_formed")).join(ok, "file_id", "left_semi")
+    return judged, docs
+
+
 def audit_rows(judged: DataFrame, file_times: DataFrame, base_id: int, load_time: _dt.datetime) -> DataFrame:
     """One audit row per judged file: ``success``, or ``fail`` with its reason as message."""
     stamp = F.lit(load_time).cast("timestamp")
@@ -118,9 +135,7 @@ def _uid_index(df: DataFrame, uid: str, key: str, alias: str) -> DataFrame:
 def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> F24Load:
     """Replaces resent events and their qualifiers, resolves keys, records orphans, audits files."""
     code = state["code_value"]
-    judged = checkpointed(judged_files(files, feeds.F24, code))
-    ok = judged.where(F.col("reason").isNull()).select("file_id")
-    docs = feeds.parsed_feed(files, feeds.F24, skip_repeats=True).join(ok, "file_id", "left_semi")
+    judged, docs = parsed_once(files, feeds.F24, code)
     # One parse of the loading files; every later branch reads this narrow copy.
     evts = checkpointed(
         f24.events(docs).select(
@@ -298,9 +313,7 @@ def team_detail_conflicts(staged: DataFrame) -> DataFrame:
 
 def load_squads(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> SquadsLoad:
     """Countries, team details, players and rosters from squads deliveries; only changed rows move."""
-    judged = checkpointed(judged_files(files, feeds.SQUADS))
-    ok = judged.where(F.col("reason").isNull()).select("file_id")
-    docs = feeds.parsed_feed(files, feeds.SQUADS, skip_repeats=True).join(ok, "file_id", "left_semi")
+    judged, docs = parsed_once(files, feeds.SQUADS)
     staged = checkpointed(squads.staged_players(docs))
     file_times = judged.select("file_id").join(
         staged.groupBy("file_id").agg(F.first("root_timestamp").alias("ts")), "file_id", "left"
@@ -467,13 +480,7 @@ def team_name_conflicts(team_rows: DataFrame) -> DataFrame:
 
 def load_results(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> ResultsLoad:
     """Competitions, team names and fixtures from results deliveries; only changed rows move."""
-    judged = checkpointed(judged_files(files, feeds.RESULTS))
-    ok = judged.where(F.col("reason").isNull()).select("file_id")
-    docs = checkpointed(
-        feeds.parsed_feed(files, feeds.RESULTS, skip_repeats=True).join(ok, "file_id", "left_semi").select(
-            "file_id", "path", "file_name", "modification_time", "doc"
-        )
-    )
+    judged, docs = parsed_once(files, feeds.RESULTS)
     m = checkpointed(results.decoded_matches(docs))
     with_match = F.filter(
         F.col("doc.SoccerDocument"),

@@ -128,3 +128,114 @@ def f24_problem(root) -> str | None:
     if any(len(v) > 1 for v in events.values()) or any(len(v) > 1 for v in quals.values()):
         return "conflict"
     return None
+
+
+STAT_TYPES = (
+    "first_name", "middle_name", "last_name", "known_name", "birth_date", "birth_place", "first_nationality",
+    "country", "deceased", "weight", "height", "jersey_num", "real_position", "real_position_side",
+    "preferred_foot", "join_date",
+)
+TEAM_FIELDS = ("team_name", "official_club_name", "short_club_name", "symid", "team_founded", "country", "country_iso", "region_name")
+DATE = re.compile(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
+
+
+def lenient_date(v):
+    if v is None or not DATE.match(v):
+        return None
+    y, m, d = (int(x) for x in v.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def _last_text(el, tag):
+    found = el.findall(tag)
+    return found[-1].text if found else None
+
+
+def squad_players(row, root) -> list[dict]:
+    """Staged player rows of one squads document, by the staging rules."""
+    listings = []
+    for sd in root.findall("SoccerDocument"):
+        for t in sd.findall("Team"):
+            listings += [(t, p) for p in t.findall("Player")]
+        for pc in sd.findall("PlayerChanges"):
+            for t in pc.findall("Team"):
+                listings += [(t, p) for p in t.findall("Player")]
+    seen, out, last_by_team = set(), [], {}
+    for t, p in listings:
+        uid = p.get("uID")
+        if uid in seen:
+            continue
+        seen.add(uid)
+        name_attr = t.get("Name")
+        placeholder = name_attr is not None and ("winner" in name_attr or "finalist" in name_attr)
+        rec = {"file_id": row["file_id"], "p_id": uid}
+        if placeholder:
+            rec.update({"t_id": None, **{f: None for f in TEAM_FIELDS}})
+        else:
+            name_child = _last_text(t, "Name")
+            rec.update({
+                "t_id": t.get("uID"),
+                "team_name": name_child if name_child is not None else name_attr,
+                "official_club_name": t.get("official_club_name"),
+                "short_club_name": t.get("short_club_name"),
+                "symid": _last_text(t, "SYMID"),
+                "team_founded": to_int(_last_text(t, "Founded")),
+                "country": t.get("country"),
+                "country_iso": t.get("country_iso"),
+                "region_name": t.get("region_name"),
+            })
+            prev = last_by_team.get(rec["t_id"]) if rec["t_id"] is not None else None
+            if prev is not None:
+                for f in TEAM_FIELDS:
+                    if rec[f] is None:
+                        rec[f] = prev[f]
+            if rec["t_id"] is not None:
+                last_by_team[rec["t_id"]] = rec
+        stats = {}
+        for s in p.findall("Stat"):
+            stats[s.get("Type")] = s.text
+        for st in STAT_TYPES:
+            v = stats.get(st)
+            if st in ("birth_date", "join_date"):
+                v = lenient_date(v)
+            elif st in ("weight", "height"):
+                v = to_int(v)
+            rec["player_country" if st == "country" else st] = v
+        rec["on_loan"] = p.get("loan") == "1"
+        out.append(rec)
+    return out
+
+
+def result_matches(row, root) -> list[tuple]:
+    """Staged match rows of one results document (a subset of columns), by the staging rules."""
+    lookup = {"detail": [], "timestamp_accuracy": [], "timing": []}
+    for sd in root.findall("SoccerDocument"):
+        for tag, path, attr in (("detail", "TimingTypes/DetailTypes/DetailType", "detail_id"),
+                                ("timestamp_accuracy", "TimingTypes/TimestampAccuracyTypes/TimestampAccuracyType", "timestamp_accuracy_id"),
+                                ("timing", "TimingTypes/TimingType/TimingType", "timing_id")):
+            lookup[tag] += [(e.get(attr), e.get("name")) for e in sd.findall(path)]
+    out = []
+    for sd in root.findall("SoccerDocument"):
+        for md in sd.findall("MatchData"):
+            stats = md.findall("Stat")
+            venue = [s.text for s in stats if s.get("Type") == "Venue"]
+            city = [s.text for s in stats if s.get("Type") == "City"]
+            sides = md.findall("TeamData")
+            home = [t.get("TeamRef") for t in sides if (t.get("Side") or "").lower() == "home"]
+            away = [t.get("TeamRef") for t in sides if (t.get("Side") or "").lower() == "away"]
+            for mi in md.findall("MatchInfo"):
+                base = (row["file_id"], md.get("uID"), mi.get("Period"), venue[-1] if venue else None,
+                        city[-1] if city else None, home[-1] if home else None, away[-1] if away else None)
+                names = []
+                for tag, attr in (("detail", "detail_id"), ("timestamp_accuracy", "timestamp_accuracy_id"), ("timing", "timing_id")):
+                    hits = [n for i, n in lookup[tag] if i == md.get(attr)] or [None]
+                    names.append(hits)
+                ids = tuple(None if md.get(a) == "" else md.get(a) for a in ("detail_id", "timestamp_accuracy_id", "timing_id"))
+                for a in names[0]:
+                    for b in names[1]:
+                        for c in names[2]:
+                            out.append(base + ids + (a, b, c))
+    return out

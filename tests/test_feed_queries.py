@@ -197,3 +197,41 @@ def test_goal_score_check(spark, table_dir):
                 expected.append((r["file_id"], md.get("uID"), side, score, len(goals), own,
                                  None if score is None else score == len(goals)))
     assert spark_rows(delivery_checks.goal_score_check(spark, table_dir)) == normalized(expected)
+
+
+SQUAD_COLS = (
+    "file_id", "p_id", "t_id", "team_name", "official_club_name", "short_club_name", "symid", "team_founded",
+    "country", "country_iso", "region_name", "first_name", "middle_name", "last_name", "known_name",
+    "birth_date", "birth_place", "first_nationality", "player_country", "deceased", "weight", "height",
+    "jersey_num", "real_position", "real_position_side", "preferred_foot", "join_date", "on_loan",
+)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_stage_squad_players(spark, table_dir):
+    expected = []
+    for r in ref.landing_rows(table_dir):
+        if ref.feed(ref.file_name(r["path"])) != "squads":
+            continue
+        root = ref.parse(r["content"])
+        if root is None:
+            continue
+        expected += [tuple(rec[c] for c in SQUAD_COLS) for rec in ref.squad_players(r, root)]
+    got = feed_staging.stage_squad_players(spark, table_dir).select(*SQUAD_COLS)
+    assert spark_rows(got) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_stage_result_matches(spark, table_dir):
+    expected = []
+    for r in ref.landing_rows(table_dir):
+        if ref.feed(ref.file_name(r["path"])) != "results":
+            continue
+        root = ref.parse(r["content"])
+        if root is not None:
+            expected += ref.result_matches(r, root)
+    got = feed_staging.stage_result_matches(spark, table_dir).select(
+        "file_id", "g_id", "period", "venue", "city", "home", "away", "detail_id", "timestamp_accuracy_id",
+        "timing_id", "timing_detail_type", "timestamp_accuracy_type", "timing_type",
+    )
+    assert spark_rows(got) == normalized(expected)

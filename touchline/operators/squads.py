@@ -27,7 +27,8 @@ PLACEHOLDER_WORDS = ("winner", "finalist")
 
 #: Team columns filled forward from the same file's earlier rows of that team.
 FILLED_TEAM_COLS = (
-    "official_club_name", "short_club_name", "team_name", "symid", "country", "region_name", "team_founded",
+    "team_name", "official_club_name", "short_club_name", "symid", "team_founded",
+    "country", "country_id", "country_iso", "region_id", "region_name",
 )
 
 TEAM_COLS = (

@@ -23,8 +23,14 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
+def key_buckets(df: DataFrame) -> int:
+    """Buckets for numbering new rows: at least the session's shuffle partitions."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_KEY_BUCKETS)))
+    return max(DEFAULT_KEY_BUCKETS, partitions)
+
+
 def assign_surrogate_keys(
-    rows: DataFrame, key_cols: list[str], id_col: str, base: int, buckets: int = DEFAULT_KEY_BUCKETS
+    rows: DataFrame, key_cols: list[str], id_col: str, base: int, buckets: int | None = None
 ) -> DataFrame:
     """Gives each row a unique id above ``base``, the same on every recomputation.
 
@@ -33,6 +39,7 @@ def assign_surrogate_keys(
     per-bucket count, a table of at most ``buckets`` rows, so no step sorts all
     new rows in one task.
     """
+    buckets = buckets or key_buckets(rows)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
     tagged = rows.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -205,11 +205,13 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> F2
     mentioned_events = keyed.select(F.col("e_uid").alias("_uid")).distinct()
     mentioned_q = q_rows.where(F.col("q_uid").isNotNull()).select(F.col("q_uid").alias("_quid")).distinct()
     stored_q = state["qualifier_state"]
-    stored_ev_uid = stored.select(F.col("event_id").alias("_eid"), F.col("src_event_uid").alias("_ev_uid"))
-    q_with_uid = stored_q.join(stored_ev_uid, stored_q["event_id"] == stored_ev_uid["_eid"], "left").drop("_eid")
-    surviving_q = q_with_uid.join(
-        mentioned_events, q_with_uid["_ev_uid"] == mentioned_events["_uid"], "left_anti"
-    ).join(mentioned_q, q_with_uid["src_qualifier_uid"] == mentioned_q["_quid"], "left_anti")
+    # Only the stored events being resent are looked up, not the whole event table.
+    purged_events = stored.join(mentioned_events, stored["src_event_uid"] == mentioned_events["_uid"], "left_semi").select(
+        F.col("event_id").alias("_purged_eid")
+    )
+    surviving_q = stored_q.join(
+        purged_events, stored_q["event_id"] == purged_events["_purged_eid"], "left_anti"
+    ).join(mentioned_q, stored_q["src_qualifier_uid"] == mentioned_q["_quid"], "left_anti")
     last_q_file = q_rows.where(F.col("q_uid").isNotNull()).groupBy("q_uid").agg(F.max(arrival()).alias("_q_last"))
     last_e = new_events.select(
         F.col("src_event_uid").alias("e_uid"), F.col("file_id").alias("_e_file"), F.col("event_id").alias("_new_eid")
@@ -238,11 +240,8 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> F2
         F.lit(None).cast("timestamp_ntz").alias("update_tms"),
         F.col("load_audit_id").alias("insert_audit_id"),
         F.lit(None).cast("bigint").alias("update_audit_id"),
-        F.col("e_uid").alias("_ev_uid"),
-    )
-    qualifier_with_uid = surviving_q.select(*stored_q.columns, "_ev_uid").unionByName(
-        fresh_q.select(*stored_q.columns, "_ev_uid")
     )
+    qualifier_table = surviving_q.select(*stored_q.columns).unionByName(fresh_q.select(*stored_q.columns))
 
     # Orphan ledger: clear rows of reloaded events, then record ids no dimension knows.
     ledger = state["orphan_key"]
@@ -258,11 +257,10 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> F2
         orphan_table = orphan_table.unionByName(part)
 
     audit_table = state["load_audit"].unionByName(_audit_table(audit))
-    qualifier_table = qualifier_with_uid.drop("_ev_uid")
     new_state = state.replace(
         event_state=event_table, qualifier_state=qualifier_table, orphan_key=orphan_table, load_audit=audit_table
     )
-    return F24Load(event_table, qualifier_with_uid, orphan_table, audit, new_state)
+    return F24Load(event_table, qualifier_table, orphan_table, audit, new_state)
 
 
 #: Orphan ledger columns, the raw uid column of a loaded event, and the event key it fills.

@@ -235,3 +235,111 @@ def test_stage_result_matches(spark, table_dir):
         "timing_id", "timing_detail_type", "timestamp_accuracy_type", "timing_type",
     )
     assert spark_rows(got) == normalized(expected)
+
+
+def _stamps(table_dir):
+    """(row, feed, file time) of well-formed routed deliveries whose root timestamp parses."""
+    import datetime as dt
+
+    out = []
+    for r in ref.landing_rows(table_dir):
+        f = ref.feed(ref.file_name(r["path"]))
+        root = ref.parse(r["content"]) if f else None
+        if root is None:
+            continue
+        if f == "results":
+            sd = root.findall("SoccerDocument")
+            ts = sd[0].get("timestamp") if sd else None
+            try:
+                t = dt.datetime.strptime(ts, "%Y-%m-%d %H-%M-%S") if ts else None
+            except ValueError:
+                t = None
+        else:
+            t = ref.iso(root.get("timestamp"))
+        if t is not None:
+            out.append((r, f, t))
+    return out
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_late_deliveries(spark, table_dir):
+    rows = sorted(_stamps(table_dir), key=lambda x: ref.arrival(x[0]))
+    newest, expected = {}, []
+    for r, _f, t in rows:
+        name = ref.file_name(r["path"])
+        if name in newest and t < newest[name]:
+            expected.append((r["file_id"], name, t, newest[name]))
+        newest[name] = max(newest.get(name, t), t)
+    assert spark_rows(delivery_checks.late_deliveries(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_delivery_lag_summary(spark, table_dir):
+    import datetime as dt
+
+    lags = collections.defaultdict(list)
+    for r, f, t in _stamps(table_dir):
+        lags[f].append((r["modification_time"].astimezone(dt.timezone.utc).replace(tzinfo=None) - t).total_seconds())
+    expected = [(f, len(v), sum(v) / len(v), min(v), max(v), sum(1 for x in v if x > 86400)) for f, v in lags.items()]
+    assert spark_rows(delivery_checks.delivery_lag_summary(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_unknown_event_types(spark, table_dir):
+    import duckdb
+
+    codes = set(duckdb.connect().sql(
+        f"select type, source_id from read_parquet('{table_dir}/code_value.parquet') where source_id is not null").fetchall())
+    agg = collections.defaultdict(lambda: [0, set()])
+    for r, _root, _g, e, _gi, _ei in ref.f24_events(ref.landing_rows(table_dir)):
+        items = [("event", e.get("type_id"))] + [("qualifier", q.get("qualifier_id")) for q in e.findall("Q")]
+        for kind, raw in items:
+            n = ref.to_int(raw)
+            if n is not None and (f"{kind}_type", n) in codes:
+                continue
+            a = agg[(kind, raw)]
+            a[0] += 1
+            a[1].add(r["file_id"])
+    expected = [(k, v, a[0], len(a[1])) for (k, v), a in agg.items()]
+    assert spark_rows(delivery_checks.unknown_event_types(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_league_table(spark, table_dir):
+    latest = {}
+    for r in ref.landing_rows(table_dir):
+        if ref.feed(ref.file_name(r["path"])) != "results":
+            continue
+        root = ref.parse(r["content"])
+        if root is None:
+            continue
+        for di, sd in enumerate(root.findall("SoccerDocument")):
+            for mi, md in enumerate(sd.findall("MatchData")):
+                key = (ref.arrival(r), di, mi)
+                uid = md.get("uID")
+                if uid is not None and (uid not in latest or key > latest[uid][0]):
+                    latest[uid] = (key, sd, md)
+    table = collections.defaultdict(lambda: [0, 0, 0, 0, 0, 0, 0])
+    for _k, sd, md in latest.values():
+        infos = md.findall("MatchInfo")
+        if not infos or infos[0].get("Period") != "FullTime":
+            continue
+        home = [t for t in md.findall("TeamData") if (t.get("Side") or "").lower() == "home"]
+        away = [t for t in md.findall("TeamData") if (t.get("Side") or "").lower() == "away"]
+        if len(home) != 1 or len(away) != 1:
+            continue
+        h, a = home[0], away[0]
+        hs, as_ = ref.to_int(h.get("Score")), ref.to_int(a.get("Score"))
+        if hs is None or as_ is None or h.get("TeamRef") is None or a.get("TeamRef") is None:
+            continue
+        for team, gf, ga in ((h.get("TeamRef"), hs, as_), (a.get("TeamRef"), as_, hs)):
+            row = table[(sd.get("competition_code"), sd.get("season_id"), team)]
+            row[0] += 1
+            row[1] += gf > ga
+            row[2] += gf == ga
+            row[3] += gf < ga
+            row[4] += gf
+            row[5] += ga
+            row[6] += 3 if gf > ga else (1 if gf == ga else 0)
+    expected = [k + tuple(v) for k, v in table.items()]
+    assert spark_rows(delivery_checks.league_table_from_results(spark, table_dir)) == normalized(expected)

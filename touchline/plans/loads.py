@@ -132,10 +132,14 @@ def _uid_index(df: DataFrame, uid: str, key: str, alias: str) -> DataFrame:
     )
 
 
-def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> F24Load:
-    """Replaces resent events and their qualifiers, resolves keys, records orphans, audits files."""
+def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check_codes: bool = True) -> F24Load:
+    """Replaces resent events and their qualifiers, resolves keys, records orphans, audits files.
+
+    With ``check_codes``, a file whose event or qualifier type matches two code
+    rows fails, since its rows could not be coded unambiguously.
+    """
     code = state["code_value"]
-    judged, docs = parsed_once(files, feeds.F24, code)
+    judged, docs = parsed_once(files, feeds.F24, code if check_codes else None)
     # One parse of the loading files; every later branch reads this narrow copy.
     evts = checkpointed(
         f24.events(docs).select(

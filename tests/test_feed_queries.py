@@ -343,3 +343,35 @@ def test_league_table(spark, table_dir):
             row[6] += 3 if gf > ga else (1 if gf == ga else 0)
     expected = [k + tuple(v) for k, v in table.items()]
     assert spark_rows(delivery_checks.league_table_from_results(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_resend_event_changes(spark, table_dir):
+    import duckdb
+
+    con = duckdb.connect()
+    stored = {r[0] for r in con.sql(
+        f"select src_event_uid from read_parquet('{table_dir}/event_state.parquet') where src_event_uid is not null").fetchall()}
+    by_game = collections.defaultdict(set)
+    for uid, g in con.sql(
+        f"select e.src_event_uid, f.src_match_uid from read_parquet('{table_dir}/event_state.parquet') e "
+        f"join read_parquet('{table_dir}/fixture_state.parquet') f on f.match_id = e.match_id "
+        "where e.src_event_uid is not null").fetchall():
+        by_game[g].add(uid)
+    seen, seen_in_game, expected = set(), collections.defaultdict(set), []
+    for r in ref.kept(ref.landing_rows(table_dir)):
+        if ref.feed(ref.file_name(r["path"])) != "f24":
+            continue
+        root = ref.parse(r["content"])
+        if root is None:
+            continue
+        games = root.findall("Game")
+        game = games[0].get("id") if games else None
+        key = "g" + game if game is not None else None
+        events = {e.get("id") for e in root.findall("Game/Event") if e.get("id") is not None}
+        new = {e for e in events if e not in stored and e not in seen}
+        held = by_game.get(key, set()) | seen_in_game[key]
+        expected.append((r["file_id"], game, len(events), len(new), len(events) - len(new), len(held - events)))
+        seen |= events
+        seen_in_game[key] |= events
+    assert spark_rows(delivery_checks.resend_event_changes(spark, table_dir)) == normalized(expected)

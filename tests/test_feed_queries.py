@@ -375,3 +375,38 @@ def test_resend_event_changes(spark, table_dir):
         seen |= events
         seen_in_game[key] |= events
     assert spark_rows(delivery_checks.resend_event_changes(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_player_changes_preview(spark, table_dir):
+    import duckdb
+
+    stored = {}
+    for row in duckdb.connect().sql(
+        f"select src_player_uid, first_name, middle_name, last_name, known_name, birth_date, birth_city, deceased "
+        f"from read_parquet('{table_dir}/player_state.parquet') where src_player_uid is not null order by player_id desc"
+    ).fetchall():
+        stored[row[0]] = row[1:]
+    latest = {}
+    for r in ref.kept(ref.landing_rows(table_dir)):
+        if ref.feed(ref.file_name(r["path"])) != "squads" or not r["content"]:
+            continue
+        root = ref.parse(r["content"])
+        if root is None or root.get("timestamp") is None:
+            continue
+        players = [p for t in root.findall("SoccerDocument/Team") + root.findall("SoccerDocument/PlayerChanges/Team")
+                   for p in t.findall("Player")]
+        if any(p.get("uID") is None or any(s.get("Type") is None for s in p.findall("Stat")) for p in players):
+            continue
+        for rec in ref.squad_players(r, root):
+            latest[rec["p_id"]] = (rec["first_name"], rec["middle_name"], rec["last_name"], rec["known_name"],
+                                   rec["birth_date"], rec["birth_place"], rec["deceased"])
+    names = ("first_name", "middle_name", "last_name", "known_name", "birth_date", "birth_city", "deceased")
+    expected = []
+    for uid, vals in latest.items():
+        if uid not in stored:
+            expected.append((uid, "new", ()))
+            continue
+        diffs = tuple(n for n, a, b in zip(names, vals, stored[uid]) if a != b)
+        expected.append((uid, "changed" if diffs else "unchanged", diffs))
+    assert spark_rows(delivery_checks.player_changes_preview(spark, table_dir)) == normalized(expected)

@@ -28,6 +28,8 @@ CASES = [
     (mr.events_missing_keys, sql.EVENTS_MISSING_KEYS_SQL),
     (mr.event_sequence_gaps, sql.EVENT_SEQUENCE_GAPS_SQL),
     (mr.frequent_qualifier_values, sql.FREQUENT_QUALIFIER_VALUES_SQL),
+    (mr.player_season_stats, sql.PLAYER_SEASON_STATS_SQL),
+    (mr.match_timeline_gaps, sql.MATCH_TIMELINE_GAPS_SQL),
 ]
 
 

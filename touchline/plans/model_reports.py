@@ -493,3 +493,51 @@ def approx_position_quantiles(spark: SparkSession, root: str, accuracy: int = 10
         *[F.col("xq")[i].alias(f"x_{n}") for i, n in enumerate(("q1", "median", "q3"))],
         *[F.col("yq")[i].alias(f"y_{n}") for i, n in enumerate(("q1", "median", "q3"))],
     )
+
+
+def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and competition season of the fixture: events, matches, types and successful actions.
+
+    Events reach their season through the fixture's competition; events whose
+    fixture or competition is unknown form a null season.
+    """
+    wh = Warehouse(spark, root)
+    fixtures = wh["fixture_state"].select("match_id", "competition_id").dropDuplicates(["match_id"])
+    seasons = wh["competition_state"].select("competition_id", "season").dropDuplicates(["competition_id"])
+    ev = wh["event_state"].where(F.col("event_player_id").isNotNull())
+    return (
+        ev.join(fixtures, "match_id", "left")
+        .join(seasons, "competition_id", "left")
+        .groupBy("event_player_id", "season")
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_distinct("match_id").alias("n_matches"),
+            F.count_distinct("type_id").alias("n_types"),
+            _count_if(F.col("outcome") == 1).alias("n_successful"),
+        )
+    )
+
+
+def match_timeline_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 300) -> DataFrame:
+    """Stretches of a stored match period longer than ``min_gap_seconds`` without any event.
+
+    Events are ordered by match clock within each match and period; a gap is the
+    time between consecutive events.  Long gaps point at lost sections of a feed.
+    """
+    ev = Warehouse(spark, root)["event_state"].where(
+        F.col("match_id").isNotNull() & F.col("min").isNotNull() & F.col("sec").isNotNull()
+    )
+    clock = (F.col("min") * 60 + F.col("sec")).cast("bigint")
+    w = Window.partitionBy("match_id", "period_id").orderBy("clock", "event_id")
+    gaps = (
+        ev.withColumn("clock", clock)
+        .withColumn("gap_start", F.lag("clock").over(w))
+        .where(F.col("gap_start").isNotNull() & (F.col("clock") - F.col("gap_start") > min_gap_seconds))
+    )
+    return gaps.select(
+        "match_id",
+        "period_id",
+        F.col("gap_start").alias("gap_start_second"),
+        F.col("clock").alias("gap_end_second"),
+        (F.col("clock") - F.col("gap_start")).alias("gap_seconds"),
+    )

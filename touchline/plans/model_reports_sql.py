@@ -186,3 +186,22 @@ r as (select *, row_number() over (partition by src_qualifier_id order by n_rows
              sum(n_rows) over (partition by src_qualifier_id) total from c)
 select src_qualifier_id, rnk::int as rank, value, n_rows, n_rows / total share from r where rnk <= 10
 """
+
+PLAYER_SEASON_STATS_SQL = """
+with f as (select match_id, any_value(competition_id) competition_id from fixture_state group by 1),
+c as (select competition_id, any_value(season) season from competition_state group by 1)
+select e.event_player_id, c.season, count(*) n_events, count(distinct e.match_id) n_matches,
+       count(distinct e.type_id) n_types, sum(case when e.outcome = 1 then 1 else 0 end) n_successful
+from event_state e left join f on f.match_id = e.match_id left join c on c.competition_id = f.competition_id
+where e.event_player_id is not null
+group by 1, 2
+"""
+
+MATCH_TIMELINE_GAPS_SQL = """
+with e as (
+  select match_id, period_id, min * 60 + sec as clock,
+         lag(min * 60 + sec) over (partition by match_id, period_id order by min * 60 + sec, event_id) gap_start
+  from event_state where match_id is not null and min is not null and sec is not null)
+select match_id, period_id, gap_start gap_start_second, clock gap_end_second, clock - gap_start gap_seconds
+from e where gap_start is not null and clock - gap_start > 300
+"""

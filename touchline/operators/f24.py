@@ -39,13 +39,28 @@ EVENT_DECIMALS = ("x", "y")
 FILE_COLS = ("file_id", "path", "file_name", "modification_time")
 
 
+def _field_names(dtype) -> set[str]:
+    return {f.name for f in dtype.fields}
+
+
 def events(docs: DataFrame) -> DataFrame:
     """One row per ``Game/Event`` with raw text attributes, document positions and ``Q``.
 
     Columns: file context, ``root_timestamp`` text, ``g_pos``, ``g_uid``, the game
     attributes as ``game_<name>``, ``e_pos``, ``e_uid``, the event attributes by name
     (text), ``q`` (the qualifier array) and ``n_q``.  A game without events gives no row.
+    Documents parsed with a narrower schema give null for the attributes they lack.
     """
+    game_type = docs.schema["doc"].dataType["Game"].dataType.elementType
+    game_fields = _field_names(game_type)
+    event_fields = _field_names(game_type["Event"].dataType.elementType)
+
+    def game_attr(f):
+        return F.col(f"game._{f}") if f"_{f}" in game_fields else F.lit(None).cast("string")
+
+    def event_attr(f):
+        return F.col(f"ev._{f}") if f"_{f}" in event_fields else F.lit(None).cast("string")
+
     games = docs.select(
         *FILE_COLS,
         F.col("doc._timestamp").alias("root_timestamp"),
@@ -56,7 +71,7 @@ def events(docs: DataFrame) -> DataFrame:
         "root_timestamp",
         "g_pos",
         F.col("game._id").alias("g_uid"),
-        *[F.col(f"game._{f}").alias(f"game_{f}") for f in GAME_FIELDS],
+        *[game_attr(f).alias(f"game_{f}") for f in GAME_FIELDS],
         F.posexplode("game.Event").alias("e_pos", "ev"),
     )
     return flat.select(
@@ -67,9 +82,9 @@ def events(docs: DataFrame) -> DataFrame:
         *[f"game_{f}" for f in GAME_FIELDS],
         "e_pos",
         F.col("ev._id").alias("e_uid"),
-        *[F.col(f"ev._{f}").alias(f) for f in EVENT_FIELDS],
+        *[event_attr(f).alias(f) for f in EVENT_FIELDS],
         F.col("ev.Q").alias("q"),
-        F.size(F.coalesce(F.col("ev.Q"), F.array())).alias("n_q"),
+        F.coalesce(F.size(F.col("ev.Q")), F.lit(0)).alias("n_q"),
     )
 
 

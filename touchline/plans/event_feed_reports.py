@@ -9,10 +9,13 @@ from touchline.functions.scalars import parse_int, parse_iso_timestamp, prefix_k
 from touchline.operators import f24
 from touchline.sources import feeds
 from touchline.sources.tables import Warehouse
+from touchline.sources.xml_schemas import F24_EVENT_KEYS_SCHEMA
 
 
 def _f24_events(spark: SparkSession, root: str, skip_repeats: bool = True) -> DataFrame:
-    docs = feeds.parsed_feed(Warehouse(spark, root).feed_files(), feeds.F24, skip_repeats=skip_repeats)
+    docs = feeds.parsed_feed(
+        Warehouse(spark, root).feed_files(), feeds.F24, skip_repeats=skip_repeats, schema=F24_EVENT_KEYS_SCHEMA
+    )
     return f24.events(docs)
 
 

@@ -160,12 +160,16 @@ def parse(files: DataFrame, schema: str = ANY_SCHEMA, doc_col: str = "doc") -> D
     )
 
 
-def parsed_feed(files: DataFrame, feed: str, skip_repeats: bool = True) -> DataFrame:
-    """Well-formed deliveries of one feed with the feed's parsed ``doc``."""
+def parsed_feed(files: DataFrame, feed: str, skip_repeats: bool = True, schema: str | None = None) -> DataFrame:
+    """Well-formed deliveries of one feed with the parsed ``doc``.
+
+    ``schema`` narrows the parse to the fields a job needs; by default the feed's
+    full read schema.
+    """
     rows = feed_files(files, feed)
     if skip_repeats:
         rows = drop_repeats(rows)
-    return parse(rows, FEED_SCHEMAS[feed]).where(F.col("well_formed"))
+    return parse(rows, schema or FEED_SCHEMAS[feed]).where(F.col("well_formed"))
 
 
 def all_parsed_feed(files: DataFrame, feed: str, skip_repeats: bool = True) -> DataFrame:

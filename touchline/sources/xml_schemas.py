@@ -66,6 +66,16 @@ RESULTS_SCHEMA = (
     f"{CORRUPT_COLUMN} string"
 )
 
+#: F24 events with only their identity, team, type and version, and qualifier ids:
+#: enough for counting and for choosing the winning copy of each event.
+F24_EVENT_KEYS_SCHEMA = (
+    "_timestamp string, "
+    "Game array<struct<_id:string, Event:array<struct<"
+    "_id:string, _type_id:string, _team_id:string, _player_id:string, _version:string, "
+    "Q:array<struct<_id:string, _qualifier_id:string>>>>>>, "
+    f"{CORRUPT_COLUMN} string"
+)
+
 #: Smallest schema: only the parse outcome, for well-formedness checks.
 ANY_SCHEMA = f"{CORRUPT_COLUMN} string"
 

@@ -497,11 +497,24 @@ def load_results(state: ModelState, files: DataFrame, load_time: _dt.datetime) -
     order = F.struct(arrival(), F.col("d_pos"), F.col("m_pos"), F.col("i_pos"))
     m = m.join(audit_ids, "file_id", "left")
 
-    # Competitions: each document holding matches names a (code, season).
-    comp_rows = m.where(F.col("competition_code").isNotNull() & F.col("season_id").isNotNull())
+    # Competitions: each document holding match data names a (code, season).
+    comp_rows = (
+        results.documents(docs)
+        .where(F.coalesce(F.size("sd.MatchData"), F.lit(0)) > 0)
+        .select(
+            "file_id", "path", "modification_time", "d_pos",
+            F.col("sd._competition_code").alias("competition_code"),
+            parse_int(F.col("sd._season_id")).alias("season_id"),
+            F.col("sd._competition_name").alias("competition_name"),
+            parse_int(F.col("sd._competition_id")).alias("competition_id"),
+            F.col("sd._season_name").alias("season_name"),
+        )
+        .join(audit_ids, "file_id", "left")
+        .where(F.col("competition_code").isNotNull() & F.col("season_id").isNotNull())
+    )
     latest_c = merge.latest_per_key(
         comp_rows, ["competition_code", "season_id"],
-        ["competition_name", "competition_id", "season_name", "load_audit_id"], order,
+        ["competition_name", "competition_id", "season_name", "load_audit_id"], F.struct(arrival(), F.col("d_pos")),
     )
     competitions = checkpointed(merge.upsert(
         state["competition_state"], latest_c, {"code": "competition_code", "season": "season_id"},

@@ -48,6 +48,15 @@ class ModelState:
         wh = Warehouse(spark, root)
         return cls({name: wh[name] for name in MODEL_TABLES})
 
+    @classmethod
+    def read_paths(cls, spark: SparkSession, paths: dict[str, str]) -> "ModelState":
+        """A state whose tables come from the given Parquet paths."""
+        return cls({name: spark.read.parquet(path) for name, path in paths.items()})
+
+    def changed_tables(self, before: "ModelState") -> list[str]:
+        """Names of tables this state replaced relative to ``before``."""
+        return [name for name, df in self.tables.items() if before.tables.get(name) is not df]
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
@@ -657,13 +666,24 @@ class BatchLoad:
     audit: DataFrame
 
 
-def load_batch(state: ModelState, files: DataFrame, load_time: _dt.datetime, reconcile: bool = False) -> BatchLoad:
-    """Squads, then results, then F24 deliveries of one batch; optionally an orphan repair."""
-    sq = load_squads(state, files, load_time)
-    rs = load_results(sq.state, files, load_time)
-    ev = load_f24(rs.state, files, load_time)
-    audit = sq.audit.unionByName(rs.audit).unionByName(ev.audit)
-    out = ev.state
+def load_batch(
+    state: ModelState, files: DataFrame, load_time: _dt.datetime, reconcile: bool = False, skip_absent: bool = False
+) -> BatchLoad:
+    """Squads, then results, then F24 deliveries of one batch; optionally an orphan repair.
+
+    With ``skip_absent``, a feed with no delivery in the batch is not loaded at
+    all, so its tables stay as they were (one small existence check per feed).
+    """
+    out, audits = state, []
+    for feed, load in ((feeds.SQUADS, load_squads), (feeds.RESULTS, load_results), (feeds.F24, load_f24)):
+        if skip_absent and feeds.feed_files(files, feed).isEmpty():
+            continue
+        result = load(out, files, load_time)
+        out = result.state
+        audits.append(result.audit)
+    audit = audits[0] if audits else None
+    for a in audits[1:]:
+        audit = audit.unionByName(a)
     if reconcile:
         rec = reconcile_orphans(out, load_time)
         out = rec.state
@@ -675,15 +695,14 @@ def empty_state(state: ModelState) -> ModelState:
     return ModelState({name: (df if name == "code_value" else df.limit(0)) for name, df in state.tables.items()})
 
 
-def publish(state: ModelState, out_dir: str) -> None:
-    """Writes every model table under ``out_dir``, the audit log last.
+def publish(state: ModelState, out_dir: str, tables: list[str] | None = None) -> None:
+    """Writes model tables under ``out_dir`` (all, or the given ones), the audit log last.
 
     A reader takes the folder as complete once ``load_audit`` exists in it, so a
     failure part-way leaves nothing that looks published; a rerun writes the same
     folder again.
     """
-    for name in MODEL_TABLES:
-        if name == "load_audit":
-            continue
+    names = [n for n in (tables or MODEL_TABLES) if n != "load_audit"]
+    for name in names:
         state[name].write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
     state["load_audit"].write.mode("overwrite").parquet(f"{out_dir}/load_audit.parquet")

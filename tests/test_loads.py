@@ -290,3 +290,28 @@ def test_loads_keep_keys_unique(spark, scale):
         assert df.groupBy(key).count().where("count > 1").count() == 0, table
     ev = out["event_state"]
     assert ev.where(F.col("src_event_uid").isNotNull()).groupBy("src_event_uid").count().where("count > 1").count() == 0
+
+
+def test_batch_equals_files_one_by_one(spark):
+    files = [
+        (1, "srml-nl1-2024-squads.xml", 0, SQUADS),
+        (2, "srml-nl1-2024-results.xml", 1, RESULTS),
+        (3, "srml-f24-g100-events.xml", 2, F24),
+        (4, "srml-f24-g100-events.xml", 10, F24_RESEND_5001),
+    ]
+    batch = _load(spark, _warehouse(spark, files))
+    state = loads.ModelState.read(spark, _warehouse(spark, []))
+    for f in files:
+        state = loads.load_batch(state, Warehouse(spark, _warehouse(spark, [f])).feed_files(), LOAD_TIME).state
+
+    def business(st, table, cols):
+        return sorted(tuple(r) for r in st[table].select(*cols).collect())
+
+    assert business(batch, "event_state", ["src_event_uid", "version", "sec", "type_id"]) == business(
+        state, "event_state", ["src_event_uid", "version", "sec", "type_id"])
+    assert business(batch, "qualifier_state", ["src_qualifier_uid", "value", "src_qualifier_id"]) == business(
+        state, "qualifier_state", ["src_qualifier_uid", "value", "src_qualifier_id"])
+    assert business(batch, "orphan_key", ["column", "raw_value", "pk_value"]) == business(
+        state, "orphan_key", ["column", "raw_value", "pk_value"])
+    assert business(batch, "player_state", ["src_player_uid", "last_name"]) == business(
+        state, "player_state", ["src_player_uid", "last_name"])

@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-import feed_reference as ref
+import plain_reading as ref
 from compare import normalized, spark_rows
 from conftest import feed_table_dirs
 from touchline.plans import delivery_checks, delivery_reports, event_feed_reports, feed_staging

@@ -1,4 +1,4 @@
-"""F24 events feed: shredding games, events and qualifiers, and judging files.
+"""F24 events feed: shredding games, events and qualifiers, and checking files.
 
 Events are built straight from the parsed documents at event grain, before the
 qualifiers multiply them; qualifier-grain staging rows are an explode of that.

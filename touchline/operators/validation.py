@@ -1,4 +1,4 @@
-"""Judging deliveries: the first reason a file cannot load, so it fails alone.
+"""Assessing deliveries: the first reason a file cannot load, so it fails alone.
 
 Reasons, in the order they are tested: ``empty``, ``malformed``,
 ``missing_field``, ``bad_value``, ``conflict``.  A file without a reason loads.
@@ -26,7 +26,7 @@ def _reason(missing, bad, conflict) -> F.Column:
     )
 
 
-def _judged(parsed: DataFrame, problems: DataFrame, missing, bad, conflict) -> DataFrame:
+def _assessed(parsed: DataFrame, problems: DataFrame, missing, bad, conflict) -> DataFrame:
     j = parsed.select("file_id", "path", "file_name", "feed", "modification_time", "length", "well_formed").join(
         problems, "file_id", "left"
     )
@@ -38,7 +38,7 @@ def _judged(parsed: DataFrame, problems: DataFrame, missing, bad, conflict) -> D
     )
 
 
-def judge_feed(files: DataFrame, feed: str, code: DataFrame | None = None, skip_repeats: bool = False) -> DataFrame:
+def assess_feed(files: DataFrame, feed: str, code: DataFrame | None = None, skip_repeats: bool = False) -> DataFrame:
     """Per delivery of one feed: file context and ``reason`` (null when it loads).
 
     With ``code`` given, an F24 type matched by two code rows is a conflict too.
@@ -48,26 +48,26 @@ def judge_feed(files: DataFrame, feed: str, code: DataFrame | None = None, skip_
             "file_id", "path", "file_name", "feed", "modification_time", "length", "well_formed", "doc"
         )
     )
-    return judge_parsed(parsed, feed, code)
+    return assess_parsed(parsed, feed, code)
 
 
-def judge_parsed(parsed: DataFrame, feed: str, code: DataFrame | None = None) -> DataFrame:
-    """As :func:`judge_feed`, for deliveries already parsed with the feed's schema."""
+def assess_parsed(parsed: DataFrame, feed: str, code: DataFrame | None = None) -> DataFrame:
+    """As :func:`assess_feed`, for deliveries already parsed with the feed's schema."""
     good = parsed.where(F.col("well_formed"))
     if feed == feeds.F24:
         problems = f24.file_problems(f24.events(good), code)
-        return _judged(parsed, problems, F.lit(False), F.col("bad_value"), F.col("conflict"))
+        return _assessed(parsed, problems, F.lit(False), F.col("bad_value"), F.col("conflict"))
     if feed == feeds.SQUADS:
         problems = squads.file_problems(good)
-        return _judged(parsed, problems, F.col("missing_field"), F.lit(False), F.lit(False))
+        return _assessed(parsed, problems, F.col("missing_field"), F.lit(False), F.lit(False))
     problems = results.file_problems(good)
-    return _judged(parsed, problems, F.col("missing_field"), F.col("bad_value"), F.lit(False))
+    return _assessed(parsed, problems, F.col("missing_field"), F.col("bad_value"), F.lit(False))
 
 
-def judge_all(files: DataFrame, code: DataFrame | None = None, skip_repeats: bool = False) -> DataFrame:
+def assess_all(files: DataFrame, code: DataFrame | None = None, skip_repeats: bool = False) -> DataFrame:
     """Per routed delivery of every feed: file context and ``reason``."""
     out = None
     for feed in (feeds.SQUADS, feeds.RESULTS, feeds.F24):
-        j = judge_feed(files, feed, code, skip_repeats)
+        j = assess_feed(files, feed, code, skip_repeats)
         out = j if out is None else out.unionByName(j)
     return out

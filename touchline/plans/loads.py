@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scalars import parse_int, parse_iso_timestamp, parse_results_timestamp, prefix_key
 from touchline.operators import f24, merge, results, squads
-from touchline.operators.validation import judge_feed, judge_parsed
+from touchline.operators.validation import assess_feed, assess_parsed
 from touchline.session import checkpointed
 from touchline.sources import feeds
 from touchline.sources.tables import MODEL_TABLES, Warehouse
@@ -70,15 +70,15 @@ class ModelState:
 # Files, outcomes and audit rows
 
 
-def judged_files(files: DataFrame, feed: str, code: DataFrame | None = None) -> DataFrame:
+def assessed_files(files: DataFrame, feed: str, code: DataFrame | None = None) -> DataFrame:
     """Deliveries of one feed without repeats, with ``reason`` (null when they load)."""
-    return judge_feed(files, feed, code, skip_repeats=True)
+    return assess_feed(files, feed, code, skip_repeats=True)
 
 
 def parsed_once(files: DataFrame, feed: str, code: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """One parse of a feed's deliveries (repeats skipped), written once and judged from the copy.
+    """One parse of a feed's deliveries (repeats skipped), written once and assessed from the copy.
 
-    Returns ``(judged, docs)``: every delivery with its ``reason``, and the parsed
+    Returns ``(assessed, docs)``: every delivery with its ``reason``, and the parsed
     documents of those that load.
     """
     parsed = checkpointed(
@@ -86,16 +86,16 @@ def parsed_once(files: DataFrame, feed: str, code: DataFrame | None = None) -> t
             "file_id", "path", "file_name", "feed", "modification_time", "length", "well_formed", "doc"
         )
     )
-    judged = checkpointed(judge_parsed(parsed, feed, code))
-    ok = judged.where(F.col("reason").isNull()).select("file_id")
+    assessed = checkpointed(assess_parsed(parsed, feed, code))
+    ok = assessed.where(F.col("reason").isNull()).select("file_id")
     docs = parsed.where(F.col("well_formed")).join(ok, "file_id", "left_semi")
-    return judged, docs
+    return assessed, docs
 
 
-def audit_rows(judged: DataFrame, file_times: DataFrame, base_id: int, load_time: _dt.datetime) -> DataFrame:
-    """One audit row per judged file: ``success``, or ``fail`` with its reason as message."""
+def audit_rows(assessed: DataFrame, file_times: DataFrame, base_id: int, load_time: _dt.datetime) -> DataFrame:
+    """One audit row per assessed file: ``success``, or ``fail`` with its reason as message."""
     stamp = F.lit(load_time).cast("timestamp")
-    rows = judged.join(file_times, "file_id", "left").select(
+    rows = assessed.join(file_times, "file_id", "left").select(
         "file_id",
         "modification_time",
         "path",
@@ -148,7 +148,7 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
     rows fails, since its rows could not be coded unambiguously.
     """
     code = state["code_value"]
-    judged, docs = parsed_once(files, feeds.F24, code if check_codes else None)
+    assessed, docs = parsed_once(files, feeds.F24, code if check_codes else None)
     # One parse of the loading files; every later branch reads this narrow copy.
     evts = checkpointed(
         f24.events(docs).select(
@@ -156,11 +156,11 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
             "e_uid", *f24.EVENT_FIELDS, "q",
         ).withColumnRenamed("event_id", "event_seq")
     )
-    file_times = judged.select("file_id").join(
+    file_times = assessed.select("file_id").join(
         evts.groupBy("file_id").agg(F.first("root_timestamp").alias("ts")), "file_id", "left"
     ).select("file_id", parse_iso_timestamp(F.col("ts")).alias("file_tms"))
     base_audit = merge.max_id(state["load_audit"], "audit_id")
-    audit = checkpointed(audit_rows(judged, file_times, base_audit, load_time))
+    audit = checkpointed(audit_rows(assessed, file_times, base_audit, load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
     stamp = F.lit(load_time).cast("timestamp_ntz")
 
@@ -324,12 +324,12 @@ def team_detail_conflicts(staged: DataFrame) -> DataFrame:
 
 def load_squads(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> SquadsLoad:
     """Countries, team details, players and rosters from squads deliveries; only changed rows move."""
-    judged, docs = parsed_once(files, feeds.SQUADS)
+    assessed, docs = parsed_once(files, feeds.SQUADS)
     staged = checkpointed(squads.staged_players(docs))
-    file_times = judged.select("file_id").join(
+    file_times = assessed.select("file_id").join(
         staged.groupBy("file_id").agg(F.first("root_timestamp").alias("ts")), "file_id", "left"
     ).select("file_id", parse_iso_timestamp(F.col("ts")).alias("file_tms"))
-    audit = checkpointed(audit_rows(judged, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
+    audit = checkpointed(audit_rows(assessed, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
     staged = staged.join(audit_ids, "file_id", "left")
     order = arrival()
@@ -491,17 +491,17 @@ def team_name_conflicts(team_rows: DataFrame) -> DataFrame:
 
 def load_results(state: ModelState, files: DataFrame, load_time: _dt.datetime) -> ResultsLoad:
     """Competitions, team names and fixtures from results deliveries; only changed rows move."""
-    judged, docs = parsed_once(files, feeds.RESULTS)
+    assessed, docs = parsed_once(files, feeds.RESULTS)
     m = checkpointed(results.decoded_matches(docs))
     with_match = F.filter(
         F.col("doc.SoccerDocument"),
         lambda sd: F.exists(F.coalesce(sd["MatchData"], F.array()), lambda md: F.coalesce(F.size(md["MatchInfo"]), F.lit(0)) > 0),
     )
-    file_times = judged.select("file_id").join(
+    file_times = assessed.select("file_id").join(
         docs.select("file_id", parse_results_timestamp(F.try_element_at(with_match, F.lit(1))["_timestamp"]).alias("file_tms")),
         "file_id", "left",
     )
-    audit = checkpointed(audit_rows(judged, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
+    audit = checkpointed(audit_rows(assessed, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
     order = F.struct(arrival(), F.col("d_pos"), F.col("m_pos"), F.col("i_pos"))
     m = m.join(audit_ids, "file_id", "left")

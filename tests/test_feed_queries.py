@@ -410,3 +410,42 @@ def test_player_changes_preview(spark, table_dir):
         diffs = tuple(n for n, a, b in zip(names, vals, stored[uid]) if a != b)
         expected.append((uid, "changed" if diffs else "unchanged", diffs))
     assert spark_rows(delivery_checks.player_changes_preview(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_results_file_timestamp(spark, table_dir):
+    import datetime as dt
+
+    expected = []
+    for r in ref.landing_rows(table_dir):
+        if ref.feed(ref.file_name(r["path"])) != "results":
+            continue
+        root = ref.parse(r["content"])
+        if root is None:
+            continue
+        docs = [sd for sd in root.findall("SoccerDocument") if sd.findall("MatchData/MatchInfo")]
+        ts = docs[0].get("timestamp") if docs else None
+        try:
+            parsed = dt.datetime.strptime(ts, "%Y-%m-%d %H-%M-%S") if ts is not None else None
+        except ValueError:
+            parsed = None
+        expected.append((r["file_id"], parsed, ts is None or parsed is not None))
+    assert spark_rows(delivery_checks.results_file_timestamp(spark, table_dir)) == normalized(expected)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_delivery_inventory(spark, table_dir):
+    import datetime as dt
+
+    rows = ref.landing_rows(table_dir)
+    kept_ids = {r["file_id"] for r in ref.kept(rows)}
+    groups = collections.defaultdict(list)
+    for r in rows:
+        day = r["modification_time"].astimezone(dt.timezone.utc).date()
+        groups[(ref.feed(ref.file_name(r["path"])) or "other", day)].append(r)
+    expected = [
+        (f, d, len(g), sum(r["length"] for r in g), sum(1 for r in g if r["length"] == 0),
+         sum(1 for r in g if r["file_id"] not in kept_ids), len({ref.file_name(r["path"]) for r in g}))
+        for (f, d), g in groups.items()
+    ]
+    assert spark_rows(delivery_reports.delivery_inventory(spark, table_dir)) == normalized(expected)

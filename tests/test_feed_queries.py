@@ -449,3 +449,36 @@ def test_delivery_inventory(spark, table_dir):
         for (f, d), g in groups.items()
     ]
     assert spark_rows(delivery_reports.delivery_inventory(spark, table_dir)) == normalized(expected)
+
+
+def _results_roots(table_dir):
+    for r in ref.landing_rows(table_dir):
+        if ref.feed(ref.file_name(r["path"])) == "results":
+            root = ref.parse(r["content"])
+            if root is not None:
+                yield r, root
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_results_flattenings(spark, table_dir):
+    teams, officials, goals, timing = [], [], [], []
+    for r, root in _results_roots(table_dir):
+        fid = r["file_id"]
+        for sd in root.findall("SoccerDocument"):
+            for t in sd.findall("Team"):
+                teams += [(fid, t.get("uID"), n.text) for n in t.findall("Name")]
+            for md in sd.findall("MatchData"):
+                for o in md.findall("MatchOfficials/MatchOfficial"):
+                    officials.append((fid, md.get("uID"), o.get("uID"), o.get("FirstName"), o.get("LastName"), o.get("Type")))
+                for td in md.findall("TeamData"):
+                    for g in td.findall("Goal"):
+                        goals.append((fid, md.get("uID"), td.get("TeamRef"), td.get("Side"), ref.to_int(td.get("Score")),
+                                      ref.to_int(td.get("HalfScore")), g.get("Period"), g.get("PlayerRef"), g.get("Type")))
+            for tag, path, attr in (("detail", "TimingTypes/DetailTypes/DetailType", "detail_id"),
+                                    ("timestamp_accuracy", "TimingTypes/TimestampAccuracyTypes/TimestampAccuracyType", "timestamp_accuracy_id"),
+                                    ("timing", "TimingTypes/TimingType/TimingType", "timing_id")):
+                timing += [(fid, tag, e.get(attr), e.get("name")) for e in sd.findall(path)]
+    assert spark_rows(feed_staging.stage_result_teams(spark, table_dir)) == normalized(teams)
+    assert spark_rows(feed_staging.flatten_match_officials(spark, table_dir)) == normalized(officials)
+    assert spark_rows(feed_staging.flatten_match_goals(spark, table_dir)) == normalized(goals)
+    assert spark_rows(feed_staging.extract_timing_types(spark, table_dir)) == normalized(timing)

@@ -482,3 +482,32 @@ def test_results_flattenings(spark, table_dir):
     assert spark_rows(feed_staging.flatten_match_officials(spark, table_dir)) == normalized(officials)
     assert spark_rows(feed_staging.flatten_match_goals(spark, table_dir)) == normalized(goals)
     assert spark_rows(feed_staging.extract_timing_types(spark, table_dir)) == normalized(timing)
+
+
+@pytest.mark.parametrize("table_dir", feed_table_dirs())
+def test_stage_f24_rows_values(spark, table_dir):
+    from decimal import Decimal
+
+    def dec(v):
+        return Decimal(v).quantize(Decimal("0.000001")) if v is not None and ref.DEC.match(v) else None
+
+    expected = []
+    for r, root, g, e, _gi, _ei in ref.f24_events(ref.landing_rows(table_dir)):
+        a = e.attrib
+        lm = a.get("last_modified")
+        base = (
+            r["file_id"], ref.file_name(r["path"]), ref.iso(root.get("timestamp")), g.get("id"),
+            ref.to_int(g.get("season_id")), ref.to_int(g.get("home_score")), a.get("id"), a.get("type_id"),
+            ref.to_int(a.get("min")), ref.to_int(a.get("outcome")), dec(a.get("x")), dec(a.get("y")),
+            a.get("timestamp"), None if lm == "0000-00-00T00:00:00" else ref.iso(lm), a.get("version"),
+        )
+        qs = e.findall("Q")
+        if not qs:
+            expected.append(base + (None, None, None))
+        for q in qs:
+            expected.append(base + (q.get("id"), q.get("qualifier_id"), q.get("value")))
+    got = feed_staging.stage_f24_rows(spark, table_dir).select(
+        "file_id", "file_name", "file_timestamp", "g_uid", "season_id", "home_score", "e_uid", "type_id", "min",
+        "outcome", "x", "y", "timestamp", "last_modified", "version", "q_uid", "qualifier_id", "value",
+    )
+    assert spark_rows(got) == normalized(expected)

@@ -315,3 +315,71 @@ def test_batch_equals_files_one_by_one(spark):
         state, "orphan_key", ["column", "raw_value", "pk_value"])
     assert business(batch, "player_state", ["src_player_uid", "last_name"]) == business(
         state, "player_state", ["src_player_uid", "last_name"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_f24_load_matches_plain_reading(spark, scale):
+    import duckdb
+
+    import plain_reading as ref
+    from compare import normalized, spark_rows
+    from touchline.plans.load_queries import load_f24_deliveries
+
+    root = str(data_root() / scale)
+    con = duckdb.connect()
+
+    def index(table, uid, key):
+        return dict(con.sql(
+            f"select {uid}, min({key}) from read_parquet('{root}/{table}.parquet') where {uid} is not null group by 1"
+        ).fetchall())
+
+    teams, players = index("team_state", "src_team_uid", "team_id"), index("player_state", "src_player_uid", "player_id")
+    fixtures = index("fixture_state", "src_match_uid", "match_id")
+    codes = dict(con.sql(
+        f"select source_id, min(code_id) from read_parquet('{root}/code_value.parquet') "
+        "where type = 'event_type' and source_id is not null group by 1").fetchall())
+    ok_rows = []
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "f24" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is not None and ref.f24_problem(doc) is None:
+            ok_rows.append(r)
+    latest = {}
+    for r, _root, g, e, gi, ei in ref.f24_events(ok_rows):
+        key = (ref.arrival(r), -gi, -ei)
+        if e.get("id") is not None and (e.get("id") not in latest or key > latest[e.get("id")][0]):
+            latest[e.get("id")] = (key, g, e)
+
+    def dec(v):
+        from decimal import Decimal
+
+        return Decimal(v).quantize(Decimal("0.000001")) if v is not None and ref.DEC.match(v) else None
+
+    def pref(p, v):
+        return None if v is None else p + v
+
+    reloaded = []
+    for uid, (_k, g, e) in latest.items():
+        a = e.attrib
+        reloaded.append((
+            uid, a.get("event_id"), codes.get(ref.to_int(a.get("type_id"))), a.get("version"), dec(a.get("x")),
+            dec(a.get("y")), ref.to_int(a.get("outcome")), ref.to_int(a.get("min")), ref.to_int(a.get("sec")),
+            a.get("period_id"), teams.get(pref("t", a.get("team_id"))), players.get(pref("p", a.get("player_id"))),
+            fixtures.get(pref("g", g.get("id"))),
+        ))
+    kept_stored = [
+        row for row in con.sql(
+            "select src_event_uid, src_event_id, type_id, version, x, y, outcome, min, sec, period_id, event_team_id, "
+            f"event_player_id, match_id from read_parquet('{root}/event_state.parquet')").fetchall()
+        if row[0] not in latest
+    ]
+    got = load_f24_deliveries(spark, root, LOAD_TIME)
+    cols = ["src_event_uid", "src_event_id", "type_id", "version", "x", "y", "outcome", "min", "sec", "period_id",
+            "event_team_id", "event_player_id", "match_id"]
+    assert spark_rows(got.select(*cols)) == normalized(reloaded + kept_stored)
+    max_stored = con.sql(f"select max(event_id) from read_parquet('{root}/event_state.parquet')").fetchall()[0][0]
+    fresh = got.where(F.col("insert_tms") == F.lit(LOAD_TIME)).collect()
+    assert len(fresh) == len(reloaded)
+    assert all(r.event_id > max_stored and r.update_tms is None for r in fresh)
+    assert len({r.event_id for r in fresh}) == len(fresh)

@@ -383,3 +383,45 @@ def test_f24_load_matches_plain_reading(spark, scale):
     assert len(fresh) == len(reloaded)
     assert all(r.event_id > max_stored and r.update_tms is None for r in fresh)
     assert len({r.event_id for r in fresh}) == len(fresh)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_squads_load_matches_plain_reading(spark, scale):
+    import duckdb
+
+    import plain_reading as ref
+    from touchline.plans.load_queries import load_squads_deliveries, upsert_countries
+
+    root = str(data_root() / scale)
+    latest = {}
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "squads" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is None or doc.get("timestamp") is None:
+            continue
+        players = [p for t in doc.findall("SoccerDocument/Team") + doc.findall("SoccerDocument/PlayerChanges/Team")
+                   for p in t.findall("Player")]
+        if any(p.get("uID") is None or any(s.get("Type") is None for s in p.findall("Stat")) for p in players):
+            continue
+        for rec in ref.squad_players(r, doc):
+            latest[rec["p_id"]] = rec
+    got = {r.src_player_uid: r for r in load_squads_deliveries(spark, root, LOAD_TIME).collect()}
+    names = {r.country_id: r.name for r in upsert_countries(spark, root, LOAD_TIME).collect()}
+    for uid, rec in latest.items():
+        row = got[uid]
+        assert (row.first_name, row.middle_name, row.last_name, row.known_name, row.birth_date, row.birth_city,
+                row.deceased) == (rec["first_name"], rec["middle_name"], rec["last_name"], rec["known_name"],
+                                  rec["birth_date"], rec["birth_place"], rec["deceased"]), uid
+        assert names.get(row.country_id) == rec["player_country"], uid
+        assert names.get(row.first_natlty_country_id) == rec["first_nationality"], uid
+    stored = duckdb.connect().sql(
+        f"select src_player_uid, player_id, first_name, last_name, country_id, update_tms "
+        f"from read_parquet('{root}/player_state.parquet')").fetchall()
+    for uid, pid, first, last, country, update in stored:
+        if uid in latest or uid is None:
+            continue
+        row = got[uid]
+        assert (row.player_id, row.first_name, row.last_name, row.country_id, row.update_tms) == (
+            pid, first, last, country, update)
+    assert len({r.player_id for r in got.values()}) == len(got)

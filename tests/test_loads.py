@@ -425,3 +425,75 @@ def test_squads_load_matches_plain_reading(spark, scale):
         assert (row.player_id, row.first_name, row.last_name, row.country_id, row.update_tms) == (
             pid, first, last, country, update)
     assert len({r.player_id for r in got.values()}) == len(got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_results_load_matches_plain_reading(spark, scale):
+    import datetime as dtm
+
+    import plain_reading as ref
+    from touchline.plans.load_queries import load_results_deliveries, upsert_competitions, upsert_team_names
+
+    root = str(data_root() / scale)
+
+    def loads_ok(doc):
+        for sd in doc.findall("SoccerDocument"):
+            ts = sd.get("timestamp")
+            if ts is not None:
+                try:
+                    dtm.datetime.strptime(ts, "%Y-%m-%d %H-%M-%S")
+                except ValueError:
+                    return False
+        for mi in doc.findall("SoccerDocument/MatchData/MatchInfo"):
+            if not mi.findall("Date") or not mi.findall("TZ") or len(mi.findall("TZ")[0].text or "") > 3:
+                return False
+        return all(t.get("Side") is not None for t in doc.findall("SoccerDocument/MatchData/TeamData"))
+
+    latest = {}
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "results" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is None or not loads_ok(doc):
+            continue
+        for di, sd in enumerate(doc.findall("SoccerDocument")):
+            for mi_, md in enumerate(sd.findall("MatchData")):
+                for ii, info in enumerate(md.findall("MatchInfo")):
+                    key = (ref.arrival(r), di, mi_, ii)
+                    if md.get("uID") is not None and (md.get("uID") not in latest or key > latest[md.get("uID")][0]):
+                        latest[md.get("uID")] = (key, sd, md, info)
+    got = {r.src_match_uid: r for r in load_results_deliveries(spark, root, LOAD_TIME).collect()}
+    team_uid = {r.team_id: r.src_team_uid for r in upsert_team_names(spark, root, LOAD_TIME).collect()}
+    comp_key = {r.competition_id: (r.code, r.season) for r in upsert_competitions(spark, root, LOAD_TIME).collect()}
+    for uid, (_k, sd, md, info) in latest.items():
+        row = got[uid]
+        stats = md.findall("Stat")
+        sides = md.findall("TeamData")
+
+        def last(values):
+            return values[-1] if values else None
+
+        dates = info.findall("Date")
+        try:
+            date = dtm.datetime.strptime(dates[0].text, "%Y-%m-%d %H:%M:%S") if dates and dates[0].text else None
+        except ValueError:
+            date = None
+        expected = (
+            ref.to_int(info.get("MatchDay")), info.get("MatchType"), info.get("Period"), date,
+            info.findall("TZ")[0].text, last([s.text for s in stats if s.get("Type") == "Venue"]),
+            last([s.text for s in stats if s.get("Type") == "City"]), info.get("RoundType"), info.get("Leg"),
+            info.get("AdditionalInfo"),
+            last([t.get("TeamRef") for t in sides if (t.get("Side") or "").lower() == "home"]),
+            last([t.get("TeamRef") for t in sides if (t.get("Side") or "").lower() == "away"]),
+            info.get("MatchWinner"),
+        )
+        actual = (
+            row.day, row.type, row.period, row.date, row.timezone, row.venue, row.city, row.round_type, row.leg,
+            row.additional_info, team_uid.get(row.home_team_id), team_uid.get(row.away_team_id),
+            team_uid.get(row.winner_team_id),
+        )
+        known = set(team_uid.values())
+        expected = expected[:10] + tuple(v if v in known else None for v in expected[10:])
+        assert actual == expected, uid
+        assert comp_key.get(row.competition_id) == (sd.get("competition_code"), ref.to_int(sd.get("season_id"))), uid
+    assert len({r.match_id for r in got.values()}) == len(got)

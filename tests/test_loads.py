@@ -497,3 +497,24 @@ def test_results_load_matches_plain_reading(spark, scale):
         assert actual == expected, uid
         assert comp_key.get(row.competition_id) == (sd.get("competition_code"), ref.to_int(sd.get("season_id"))), uid
     assert len({r.match_id for r in got.values()}) == len(got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_repair_fills_what_the_backlog_calls_resolvable(spark, scale):
+    from touchline.plans import model_reports
+    from touchline.plans.load_queries import reconcile_orphan_keys
+
+    root = str(data_root() / scale)
+    backlog = model_reports.orphan_backlog(spark, root).where("table = 'event'").collect()
+    resolvable = sum(r.n_resolvable for r in backlog)
+    state = loads.ModelState.read(spark, root)
+    before = {r.event_id: r for r in state["event_state"].collect()}
+    filled = 0
+    for r in reconcile_orphan_keys(spark, root, LOAD_TIME).collect():
+        b = before[r.event_id]
+        for key in ("match_id", "event_player_id", "event_team_id"):
+            if getattr(b, key) is None and getattr(r, key) is not None:
+                filled += 1
+            elif getattr(b, key) is not None:
+                assert getattr(r, key) == getattr(b, key)
+    assert filled == resolvable

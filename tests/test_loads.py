@@ -518,3 +518,41 @@ def test_repair_fills_what_the_backlog_calls_resolvable(spark, scale):
             elif getattr(b, key) is not None:
                 assert getattr(r, key) == getattr(b, key)
     assert filled == resolvable
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_country_upsert_matches_plain_reading(spark, scale):
+    import duckdb
+
+    import plain_reading as ref
+    from touchline.plans.load_queries import upsert_countries
+
+    root = str(data_root() / scale)
+    stored = {n: (cid, code, upd) for cid, n, code, upd in duckdb.connect().sql(
+        f"select country_id, name, code, update_tms from read_parquet('{root}/country_state.parquet')").fetchall()}
+    names, codes = set(), {}
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "squads" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is None or doc.get("timestamp") is None:
+            continue
+        players = [p for t in doc.findall("SoccerDocument/Team") + doc.findall("SoccerDocument/PlayerChanges/Team")
+                   for p in t.findall("Player")]
+        if any(p.get("uID") is None or any(s.get("Type") is None for s in p.findall("Stat")) for p in players):
+            continue
+        for rec in ref.squad_players(r, doc):
+            names |= {v for v in (rec["country"], rec["player_country"], rec["first_nationality"]) if v is not None}
+            if rec["country"] is not None and rec["country_iso"] is not None:
+                codes[rec["country"]] = rec["country_iso"]
+    got = {r.name: r for r in upsert_countries(spark, root, LOAD_TIME).collect()}
+    assert set(got) == set(stored) | names
+    for name, row in got.items():
+        old = stored.get(name)
+        want = codes.get(name, old[1] if old else None)
+        assert row.code == want, name
+        if old is not None:
+            assert row.country_id == old[0]
+            assert row.update_tms == (LOAD_TIME if want != old[1] else old[2]), name
+        else:
+            assert row.country_id > max(v[0] for v in stored.values()) and row.insert_tms == LOAD_TIME

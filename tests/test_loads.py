@@ -556,3 +556,38 @@ def test_country_upsert_matches_plain_reading(spark, scale):
             assert row.update_tms == (LOAD_TIME if want != old[1] else old[2]), name
         else:
             assert row.country_id > max(v[0] for v in stored.values()) and row.insert_tms == LOAD_TIME
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_roster_upsert_matches_plain_reading(spark, scale):
+    import plain_reading as ref
+    from touchline.plans.load_queries import upsert_player_rosters
+
+    root = str(data_root() / scale)
+    latest = {}
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "squads" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is None or doc.get("timestamp") is None:
+            continue
+        players = [p for t in doc.findall("SoccerDocument/Team") + doc.findall("SoccerDocument/PlayerChanges/Team")
+                   for p in t.findall("Player")]
+        if any(p.get("uID") is None or any(s.get("Type") is None for s in p.findall("Stat")) for p in players):
+            continue
+        sds = doc.findall("SoccerDocument")
+        if len(sds) != 1:
+            continue
+        season, season_name = ref.to_int(sds[0].get("season_id")), sds[0].get("season_name")
+        for rec in ref.squad_players(r, doc):
+            if rec["t_id"] is None:
+                continue
+            latest[(rec["p_id"], rec["t_id"], season)] = (
+                rec["on_loan"], rec["join_date"], rec["jersey_num"], rec["real_position"], rec["real_position_side"],
+                rec["weight"], rec["height"], rec["preferred_foot"], season_name,
+            )
+    got = {(r.src_player_uid, r.src_team_uid, r.src_season_id): r for r in upsert_player_rosters(spark, root, LOAD_TIME).collect()}
+    for key, vals in latest.items():
+        row = got[key]
+        assert (row.on_loan, row.join_date, row.jersey_num, row.position, row.position_side, row.weight, row.height,
+                row.preferred_foot, row.season_name) == vals, key

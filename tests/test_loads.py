@@ -591,3 +591,37 @@ def test_roster_upsert_matches_plain_reading(spark, scale):
         row = got[key]
         assert (row.on_loan, row.join_date, row.jersey_num, row.position, row.position_side, row.weight, row.height,
                 row.preferred_foot, row.season_name) == vals, key
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_team_details_upsert_matches_plain_reading(spark, scale):
+    import plain_reading as ref
+    from touchline.plans.load_queries import upsert_countries, upsert_team_details
+
+    root = str(data_root() / scale)
+    fields = ("team_name", "official_club_name", "short_club_name", "symid", "team_founded", "region_name", "country")
+    latest = {}
+    for r in ref.kept(ref.landing_rows(root)):
+        if ref.feed(ref.file_name(r["path"])) != "squads" or not r["content"]:
+            continue
+        doc = ref.parse(r["content"])
+        if doc is None or doc.get("timestamp") is None:
+            continue
+        players = [p for t in doc.findall("SoccerDocument/Team") + doc.findall("SoccerDocument/PlayerChanges/Team")
+                   for p in t.findall("Player")]
+        if any(p.get("uID") is None or any(s.get("Type") is None for s in p.findall("Stat")) for p in players):
+            continue
+        sets = {}
+        for rec in ref.squad_players(r, doc):
+            if rec["t_id"] is not None:
+                sets.setdefault(rec["t_id"], set()).add(tuple(rec[f] for f in fields))
+        if any(len(v) > 1 for v in sets.values()):
+            continue
+        for t, v in sets.items():
+            latest[t] = next(iter(v))
+    got = {r.src_team_uid: r for r in upsert_team_details(spark, root, LOAD_TIME).collect()}
+    names = {r.country_id: r.name for r in upsert_countries(spark, root, LOAD_TIME).collect()}
+    for uid, vals in latest.items():
+        row = got[uid]
+        assert (row.name, row.official_name, row.short_name, row.symid, row.founded_year, row.region,
+                names.get(row.country_id)) == vals, uid

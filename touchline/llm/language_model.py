@@ -1,8 +1,8 @@
 """How likely a text is, by a hashed maximum-entropy model with word classes.
 
 ``P(word | history) = P(class | history) * P(word | class)``.  The first factor is a
-softmax over hashed features of the history: the last words, their pair, and words
-further back.  The second is a word's smoothed share of its class.  Classes group word
+softmax over hashed features of the history: the last word, the last two as a pair,
+and the second last with the last one skipped.  The second is a word's smoothed share of its class.  Classes group word
 endings by the words they follow, so a word never seen has one too.
 
 Word counts cover the whole training part and are kept as a table.  Words frequent
@@ -14,7 +14,6 @@ their own documents, and the steps are averaged for the next round.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.common import as_bytes, table, written
 
-SHAPES, CONTEXTS, CLASSES = 2048, 128, 32
+SHAPES, CONTEXTS, CLASSES = 2048, 128, 24
 SLOTS = 1 << 12
-FEATURES = 4
-STEP = 16384
+FEATURES = 3
+#: Tokens of one gradient step, and distinct words that a task remembers.
+STEP, MOST_WORDS = 16384, 600_000
 ROUNDS = 2
 HEAD = 1 << 19
 BLOCKS = 32
@@ -49,49 +49,72 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-class WordIds:
-    """Remembers each word's hash and shape; a shape is the hash of its last letters."""
+class WordIds(dict):
+    """Numbers a task's distinct words in turn; arrays by that number hold what is known of each word."""
 
-    def __init__(self, most: int = 400_000):
-        self.known: dict[bytes, int] = {}
-        self.most = most
+    def __init__(self) -> None:
+        super().__init__()
+        self.words: list[bytes] = []
+        self.hash, self.shape = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        if len(known) > self.most:
-            known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = zlib.crc32(w) << 11 | zlib.crc32(w[-3:]) % SHAPES
-        return np.array([known[w] for w in words], np.int64)
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if new := self.words[len(self.hash) :]:
+            self.hash = np.r_[self.hash, np.array([zlib.crc32(w) for w in new], np.int64)]
+            self.shape = np.r_[self.shape, np.array([zlib.crc32(w[-3:]) % SHAPES for w in new], np.int64)]
+        return found
+
+    def forget(self) -> None:
+        """Starts anew, so that the words of a long task do not fill the memory."""
+        self.clear()
+        self.__init__()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], ids: WordIds, column: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Word numbers of whole texts, at least STEP tokens at a time, each text's length, and the rows."""
+    for batch in batches:
+        at, held, lengths = 0, [], []
+        for i, text in enumerate(batch.column(column)):
+            own = tokens(as_bytes(text))
+            held += own
+            lengths.append(len(own))
+            if len(held) >= STEP or i == batch.num_rows - 1:
+                if len(ids) > MOST_WORDS:
+                    ids.forget()
+                yield ids.of(held), np.array(lengths), batch.slice(at, len(lengths))
+                at, held, lengths = i + 1, [], []
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``key, shape, n`` of each word, and under a null shape the shape pairs, of ``docs (text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
         pairs = np.zeros(SHAPES * CONTEXTS, np.int64)
-        ids = WordIds()
+        ids, held, size = WordIds(), [], 0
 
         def flush() -> pa.RecordBatch:
-            words = list(counts)
-            rows = pa.RecordBatch.from_arrays([
-                pa.array([word_key(w) for w in words], pa.int64()),
-                pa.array([zlib.crc32(w[-3:]) % SHAPES for w in words], pa.int32()),
-                pa.array(counts.values(), pa.int64()),
-            ], ["key", "shape", "n"])
-            counts.clear()
-            return rows
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens(as_bytes(text))
-                counts.update(words)
-                shape = ids(words) % SHAPES
-                pairs += np.bincount(shape[1:] * CONTEXTS + shape[:-1] % CONTEXTS, minlength=len(pairs))
-                if len(counts) > 400_000:
-                    yield flush()
+            counts = np.bincount(np.concatenate(held), minlength=len(ids)) if held else np.empty(0, np.int64)
+            rows = [pa.array([word_key(w) for w in ids.words], pa.int64()), pa.array(ids.shape, pa.int32()), pa.array(counts, pa.int64())]
+            ids.forget()
+            return pa.RecordBatch.from_arrays(rows, ["key", "shape", "n"])
+
+        for found, _, _ in _chunks(batches, ids):
+            if len(ids.words) > MOST_WORDS // 2 or size > 8_000_000:
+                # The last chunk's words are numbered already, so it belongs to this count.
+                held.append(found)
+                shape = ids.shape[found]
+                yield flush()
+                held, size = [], 0
+            else:
+                held.append(found.astype(np.int32))
+                size += len(found)
+                shape = ids.shape[found]
+            pairs += np.bincount(shape[1:] * CONTEXTS + shape[:-1] % CONTEXTS, minlength=len(pairs))
         yield flush()
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.nulls(len(seen), pa.int32()), pa.array(pairs[seen])], ["key", "shape", "n"])
@@ -113,11 +136,12 @@ def shape_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12) -
     return np.argmax(points @ centres.T, axis=1)
 
 
-def history_slots(word: np.ndarray) -> np.ndarray:
-    """For each token the slots of its history: last word, last two, second and third last."""
-    back = [np.r_[np.zeros(k, np.int64), word[:-k]][: len(word)] for k in (1, 2, 3)]
-    mixed = (back[0] * 1000003 ^ back[1] * 7919) & 0x7FFFFFFF
-    return np.stack([x % 4093 % SLOTS + i * SLOTS for i, x in enumerate((back[0], mixed, back[1], back[2]))])
+def history_slots(word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token of some texts the slots of its history: last word, last two, and the second last alone."""
+    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    one, two = (np.where(place >= k, np.roll(word, k), 0) for k in (1, 2))
+    mixed = one * 31 + two * 7919
+    return np.stack([x % 4093 + i * SLOTS for i, x in enumerate((one, mixed, two))])
 
 
 def class_scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -130,38 +154,26 @@ def class_scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return z
 
 
-def _streams(batches: Iterator[pa.RecordBatch], ids: WordIds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word ids and history slots of whole documents, gathered to steps of about STEP tokens."""
-    held, size = [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            found = ids(tokens(as_bytes(text)))
-            held.append((found, history_slots(found >> 11)))
-            size += len(found)
-            if size >= STEP:
-                yield np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held], axis=1)
-                held, size = [], 0
-    if held:
-        yield np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held], axis=1)
-
-
 def train_round(docs: DataFrame, weights: np.ndarray, class_of: np.ndarray) -> np.ndarray:
     """One pass over ``docs (text)`` from ``weights``; returns the tasks' average, by how often each slot was used."""
     rows = len(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, used = weights.copy(), np.zeros(rows, np.float32)
-        for found, slots in _streams(batches, WordIds()):
+        ids = WordIds()
+        for found, lengths, _ in _chunks(batches, ids):
+            slots, classes = history_slots(ids.hash[found], lengths), class_of[ids.shape[found]]
             for at in range(0, len(found), STEP):
                 part = slots[:, at : at + STEP]
                 error = -np.exp(class_scores(own, part))
-                error[np.arange(part.shape[1]), class_of[found[at : at + STEP] % SHAPES]] += 1
-                for row in part:
-                    order = np.argsort(row)
-                    starts = np.flatnonzero(np.r_[True, np.diff(row[order]) > 0])
-                    slot = row[order[starts]]
-                    used[slot] += np.diff(np.r_[starts, len(row)])
-                    own[slot] += 0.5 / FEATURES * np.add.reduceat(error[order], starts) / np.sqrt(used[slot] + 10)[:, None]
+                error[np.arange(part.shape[1]), classes[at : at + STEP]] += 1
+                by_class = np.ascontiguousarray(error.T, np.float64)
+                for f, row in enumerate(part):
+                    block = slice(f * SLOTS, (f + 1) * SLOTS)
+                    row = row - f * SLOTS
+                    used[block] += np.bincount(row, minlength=SLOTS)
+                    push = np.stack([np.bincount(row, e, SLOTS) for e in by_class], axis=1)
+                    own[block] += push / (2 * FEATURES * np.sqrt(used[block] + 10)[:, None])
         own *= used[:, None]
         size = rows // BLOCKS
         cut = lambda a: [a[i * size : (i + 1) * size].tobytes() for i in range(BLOCKS)]
@@ -238,44 +250,37 @@ def _scored_parts(docs, weights, class_of, class_size, head_keys, head_counts) -
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "
               "class_log double, keys array<long>, times array<int>")
 
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
+    names = ("row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "class_log", "keys", "times")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, ids = TaskContext.get().partitionId() << 40, WordIds()
-        of_word: dict[bytes, tuple[float, int]] = {}
-
-        def look_up(new: list[bytes]) -> None:
-            keys = np.array([word_key(w) for w in new], np.int64)
-            at = np.searchsorted(head_keys, keys)
-            found = np.append(head_keys, 0)[at] == keys if len(head_keys) else np.zeros(len(keys), bool)
-            found &= at < len(head_keys)
-            logs = np.log10(np.append(head_counts, 1)[at] + SMOOTH)
-            of_word.update((w, (x, 0) if f else (np.nan, k)) for w, f, x, k in zip(new, found.tolist(), logs.tolist(), keys.tolist()))
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                out = []
-                for doc, held, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                    words = tokens(as_bytes(text))
-                    found = ids(words)
-                    slots, class_log = history_slots(found >> 11), 0.0
-                    classes = class_of[found % SHAPES]
-                    for at in range(0, len(found), STEP):
-                        own = classes[at : at + STEP]
-                        logs = class_scores(weights, slots[:, at : at + STEP])[np.arange(len(own)), own]
-                        class_log += float(logs.sum(dtype=np.float64)) / np.log(10) - float(class_size[own].sum())
-                    if len(of_word) > 300_000:
-                        of_word.clear()
-                    if new := list({w for w in words if w not in of_word}):
-                        look_up(new)
-                    values = [of_word[w] for w in words]
-                    head = np.array([v[0] for v in values])
-                    rare = Counter(v[1] for v in values if v[1])
-                    out.append((row, doc, held, len(words), int(np.isfinite(head).sum()), float(np.nansum(head)), class_log,
-                                list(rare.keys()), list(rare.values())))
-                    row += 1
-                kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-                names = ("row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "class_log", "keys", "times")
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+        keys, logs = np.empty(0, np.int64), np.empty(0)  # by word number; a rare word's log is NaN
+        for found, lengths, rows in _chunks(batches, ids, 2):
+            if len(keys) > len(ids.words):
+                keys, logs = keys[:0], logs[:0]
+            if new := ids.words[len(keys) :]:
+                own = np.array([word_key(w) for w in new], np.int64)
+                at = np.minimum(np.searchsorted(head_keys, own), max(len(head_keys) - 1, 0))
+                head = head_keys[at] == own if len(head_keys) else np.zeros(len(own), bool)
+                keys = np.r_[keys, own]
+                logs = np.r_[logs, np.where(head, np.log10(head_counts[at] + SMOOTH), np.nan) if len(head_keys) else np.full(len(own), np.nan)]
+            slots, classes = history_slots(ids.hash[found], lengths), class_of[ids.shape[found]]
+            class_log = -class_size[classes]
+            for at in range(0, len(found), STEP):
+                own = classes[at : at + STEP]
+                class_log[at : at + STEP] += class_scores(weights, slots[:, at : at + STEP])[np.arange(len(own)), own] / np.log(10)
+            starts = np.cumsum(lengths) - lengths
+            log = logs[found]
+            frequent = np.isfinite(log)
+            rare = [np.unique(f[~k], return_counts=True) for f, k in zip(np.split(found, starts[1:]), np.split(frequent, starts[1:]))]
+            columns = (
+                np.arange(row, row + len(lengths)), rows.column(0), rows.column(1), lengths, np.add.reduceat(frequent, starts, dtype=np.int64),
+                np.add.reduceat(np.where(frequent, log, 0.0), starts), np.add.reduceat(class_log, starts),
+                [keys[r] for r, _ in rare], [n for _, n in rare],
+            )
+            row += len(lengths)
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema)
 

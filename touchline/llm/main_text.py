@@ -193,7 +193,8 @@ def labelled_page(rng: random.Random) -> str:
     known = letters.split()
     word = lambda: rng.choice(known)
     words = lambda a, b: " ".join(rng.choices(known, k=rng.randint(a, b)))
-    text = lambda: ". ".join(words(1, 25).capitalize() for _ in range(rng.choice((1, 2, 3, 5, 8, 40)))) + rng.choice((".", ".", "!", ",", "", ""))
+    text = lambda: ". ".join(words(1, 25).capitalize() for _ in range(rng.choice((1, 1, 2, 3, 5, 8, 40)))) + rng.choice((".", ".", "!", ",", "", ""))
+    blurb = lambda: ". ".join(words(1, 20).capitalize() for _ in range(rng.randint(1, 3))) + rng.choice((".", "!", ""))
     links = lambda: "<ul>" + "".join(f'<li><a href="/{word()}">{words(1, 4)}</a></li>' for _ in range(rng.randint(2, 8))) + "</ul>"
     named = lambda *names: f' {rng.choice(("class", "id"))}="{rng.choice(names)}"'
 
@@ -211,11 +212,11 @@ def labelled_page(rng: random.Random) -> str:
     def beside() -> str:
         return rng.choice((
             lambda: f"<nav>{links()}</nav>", lambda: f"<div{named('menu', 'navbar', 'nav', 'breadcrumb', 'navigation')}>{links()}</div>",
-            lambda: f"<div{named('ad', 'ads', 'advert', 'advertisement', 'sponsored', 'promo', 'banner')}>{rng.choice((text, lambda: words(3, 12)))()}</div>",
-            lambda: f"<aside{rng.choice(('', named('sidebar', 'widget')))}><h3>{words(1, 4)}</h3>{rng.choice((links(), f'<p>{text()}</p>'))}</aside>",
-            lambda: f"<div{named('sidebar', 'related', 'widget', 'recommended')}><h3>{words(1, 3)}</h3><p>{text()}</p>{links()}</div>",
-            lambda: f"<div{named('cookie', 'cookie-notice', 'consent', 'notice', 'gdpr', 'popup', 'newsletter', 'alert')}><p>{text()}</p><button>{words(1, 2)}</button></div>",
-            lambda: f"<form action=x><label>{words(1, 4)}</label><input name=q><p>{text()}</p><button>{words(1, 2)}</button></form>",
+            lambda: f"<div{named('ad', 'ads', 'advert', 'advertisement', 'sponsored', 'promo', 'banner')}>{rng.choice((blurb, lambda: words(3, 12)))()}</div>",
+            lambda: f"<aside{rng.choice(('', named('sidebar', 'widget')))}><h3>{words(1, 4)}</h3>{rng.choice((links(), f'<p>{blurb()}</p>'))}</aside>",
+            lambda: f"<div{named('sidebar', 'related', 'widget', 'recommended')}><h3>{words(1, 3)}</h3><p>{blurb()}</p>{links()}</div>",
+            lambda: f"<div{named('cookie', 'cookie-notice', 'consent', 'notice', 'gdpr', 'popup', 'newsletter', 'alert')}><p>{blurb()}</p><button>{words(1, 2)}</button></div>",
+            lambda: f"<form action=x><label>{words(1, 4)}</label><input name=q><p>{blurb()}</p><button>{words(1, 2)}</button></form>",
             lambda: f"<div{named('share', 'social', 'tags')}>{links()}</div>",
         ))()
 
@@ -237,10 +238,12 @@ def labelled_page(rng: random.Random) -> str:
         lambda: f"<div><section data-main=1>{inner}</section></div>",
     ))()
     head = f"<header><a href=/>{words(1, 3)}</a><p>{words(2, 9)}</p></header>" * (rng.random() < 0.5)
-    foot = rng.choice((f"<footer>&copy; {words(1, 3)} &middot; {text()}</footer>", f"<div{named('footer', 'copyright', 'legal')}>{text()}</div>"))
+    foot = rng.choice((f"<footer>&copy; {words(1, 3)} &middot; {blurb()}</footer>", f"<div{named('footer', 'copyright', 'legal')}>{blurb()}</div>"))
     before, after = ("".join(beside() for _ in range(rng.randint(0, 3))) for _ in range(2))
-    return (f"<!DOCTYPE html><html><head><title>{words(2, 9)}</title><style>p{{margin:0}}</style></head><body data-main=0>{head}{before}{main}"
-            f"{comments() if rng.random() < 0.4 else ''}{after}{foot}</body></html>")
+    body = f"{head}{before}{main}{comments() if rng.random() < 0.4 else ''}{after}{foot}"
+    if rng.random() < 0.25:  # a page without its outer elements
+        return body
+    return f"<!DOCTYPE html><html><head><title>{words(2, 9)}</title><style>p{{margin:0}}</style></head><body>{body}</body></html>"
 
 
 @lru_cache(maxsize=4)

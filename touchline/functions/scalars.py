@@ -62,19 +62,49 @@ def parse_decimal(c) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(DECIMAL_POSITION))
 
 
+def _wall_clock(text: Column, middle: str, between: str) -> Column:
+    """A date and time as written, read without any time zone."""
+    exact = rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){middle}([0-9]{{2}}){between}([0-9]{{2}}){between}([0-9]{{2}})$"
+    return F.when(text.rlike(exact), F.regexp_replace(text, exact, "$1 $2:$3:$4").try_cast("timestamp_ntz"))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_date(instant) -> Column:
+    """The UTC day of a timestamp, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(_DAY_MICROS)).cast("int"))
+
+
+def utc_wall_clock(instant) -> Column:
+    """A timestamp as UTC wall-clock time, whatever the session's zone."""
+    seconds = (F.unix_micros(_col(instant)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def utc_instant(wall_clock) -> Column:
+    """The timestamp at which UTC clocks show a wall-clock time, whatever the session's zone."""
+    c = _col(wall_clock)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    micros = F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)
+    return F.timestamp_micros(
+        days * F.lit(_DAY_MICROS) + (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000) + micros.cast("long")
+    )
+
+
 def parse_iso_timestamp(c) -> Column:
     """Wall-clock value of ``yyyy-MM-ddTHH:mm:ss`` text, else null."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+    return _wall_clock(_col(c), "T", ":")
 
 
 def parse_results_timestamp(c) -> Column:
     """Wall-clock value of the results feed's ``yyyy-MM-dd HH-mm-ss`` text, else null."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd HH-mm-ss")).cast("timestamp_ntz")
+    return _wall_clock(_col(c), " ", "-")
 
 
 def parse_match_date(c) -> Column:
     """Wall-clock kick-off of ``yyyy-MM-dd HH:mm:ss`` text, else null."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return _wall_clock(_col(c), " ", ":")
 
 
 def parse_date_lenient(c) -> Column:

@@ -16,7 +16,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.scalars import parse_int, parse_iso_timestamp, parse_results_timestamp, prefix_key
+from touchline.functions.scalars import (
+    parse_int,
+    parse_iso_timestamp,
+    parse_results_timestamp,
+    prefix_key,
+    utc_instant,
+    utc_wall_clock,
+)
 from touchline.operators import f24, merge, results, squads
 from touchline.operators.validation import assess_feed, assess_parsed
 from touchline.session import checkpointed
@@ -32,7 +39,7 @@ def arrival() -> Column:
 
 def default_load_time(files: DataFrame) -> _dt.datetime:
     """A repeatable load time: the latest arrival in the landing table, as wall-clock UTC."""
-    value = files.agg(F.max("modification_time").cast("timestamp_ntz").alias("t")).first()["t"]
+    value = files.agg(utc_wall_clock(F.max("modification_time")).alias("t")).first()["t"]
     return value if value is not None else _dt.datetime(1970, 1, 1)
 
 
@@ -94,7 +101,7 @@ def parsed_once(files: DataFrame, feed: str, code: DataFrame | None = None) -> t
 
 def audit_rows(assessed: DataFrame, file_times: DataFrame, base_id: int, load_time: _dt.datetime) -> DataFrame:
     """One audit row per assessed file: ``success``, or ``fail`` with its reason as message."""
-    stamp = F.lit(load_time).cast("timestamp")
+    stamp = utc_instant(F.lit(load_time).cast("timestamp_ntz"))
     rows = assessed.join(file_times, "file_id", "left").select(
         "file_id",
         "modification_time",
@@ -432,7 +439,7 @@ def upsert_rosters(stored: DataFrame, staged: DataFrame, players: DataFrame, tea
     )
     s = stored_uids.withColumn("_stored", F.lit(True))
     j = s.join(inc.withColumnRenamed("src_player_uid", "_pu").withColumnRenamed("src_team_uid", "_tu"),
-               (s["src_player_uid"] == F.col("_pu")) & (s["src_team_uid"] == F.col("_tu")) & (s["src_season_id"] == F.col("_sid")),
+               (s["src_player_uid"] == F.col("_pu")) & (s["src_team_uid"] == F.col("_tu")) & s["src_season_id"].eqNullSafe(F.col("_sid")),
                "full_outer")
     is_new = F.col("_stored").isNull()
     changed = F.col("_stored").isNotNull() & F.col("_incoming").isNotNull() & merge.differs(
@@ -647,7 +654,7 @@ def reconcile_orphans(state: ModelState, load_time: _dt.datetime) -> Reconciliat
         "audit_id bigint, status string, start_tms timestamp_ntz, end_tms timestamp_ntz, file_tms timestamp_ntz, "
         "file_name string, message string",
     ).select(
-        "audit_id", "status", F.col("start_tms").cast("timestamp"), F.col("end_tms").cast("timestamp"),
+        "audit_id", "status", utc_instant("start_tms").alias("start_tms"), utc_instant("end_tms").alias("end_tms"),
         "file_tms", "file_name", "message",
     )
     audit_table = state["load_audit"].unionByName(audit)

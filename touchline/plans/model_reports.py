@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.scalars import utc_date
 from touchline.sources.tables import Warehouse
 
 
@@ -324,7 +325,7 @@ def load_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("end_tms").isNotNull(),
         (F.unix_micros(F.col("end_tms")) - F.unix_micros(F.col("start_tms"))) / F.lit(1.0e6),
     )
-    return audit.groupBy(F.to_date("start_tms").alias("day"), "status").agg(
+    return audit.groupBy(utc_date("start_tms").alias("day"), "status").agg(
         F.count(F.lit(1)).alias("n_loads"),
         F.count_distinct("file_name").alias("n_files"),
         _count_if(F.col("file_tms").isNull()).alias("n_reconciliations"),
@@ -498,6 +499,8 @@ def approx_position_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per player and competition season of the fixture: events, matches, types and successful actions.
 
+    A league and a cup of one season are two competition seasons.
+
     Events reach their season through the fixture's competition; events whose
     fixture or competition is unknown form a null season.
     """
@@ -508,7 +511,7 @@ def player_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return (
         ev.join(fixtures, "match_id", "left")
         .join(seasons, "competition_id", "left")
-        .groupBy("event_player_id", "season")
+        .groupBy("event_player_id", "competition_id", "season")
         .agg(
             F.count(F.lit(1)).alias("n_events"),
             F.count_distinct("match_id").alias("n_matches"),

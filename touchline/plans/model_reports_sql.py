@@ -190,11 +190,11 @@ select src_qualifier_id, rnk::int as rank, value, n_rows, n_rows / total share f
 PLAYER_SEASON_STATS_SQL = """
 with f as (select match_id, any_value(competition_id) competition_id from fixture_state group by 1),
 c as (select competition_id, any_value(season) season from competition_state group by 1)
-select e.event_player_id, c.season, count(*) n_events, count(distinct e.match_id) n_matches,
+select e.event_player_id, f.competition_id, c.season, count(*) n_events, count(distinct e.match_id) n_matches,
        count(distinct e.type_id) n_types, sum(case when e.outcome = 1 then 1 else 0 end) n_successful
 from event_state e left join f on f.match_id = e.match_id left join c on c.competition_id = f.competition_id
 where e.event_player_id is not null
-group by 1, 2
+group by 1, 2, 3
 """
 
 MATCH_TIMELINE_GAPS_SQL = """

@@ -54,7 +54,6 @@ def work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local_dir = tempfile.mkdtemp(prefix="touchline-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
     return local_dir
 
@@ -64,12 +63,18 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder.
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to the shared work folder and read back.
 
-    Used where one expensive result (a parse of the deliveries) feeds several
-    branches of a plan: the branches read the written files instead of
-    recomputing, and a lost executor costs a re-read, not a re-parse.
+    Used where one expensive result feeds several branches of a plan: each branch
+    reads only the columns it needs, and a lost executor costs a re-read, not a
+    recomputation.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``written`` for the steps of a load."""
+    return written(df, "load-steps")

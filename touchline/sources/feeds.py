@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import written
 from touchline.sources.xml_schemas import ANY_SCHEMA, CORRUPT_COLUMN, FEED_SCHEMAS, XML_OPTIONS
 
 SQUADS, RESULTS, F24 = "squads", "results", "f24"
@@ -22,11 +23,21 @@ SQUADS_SUFFIX = "-squads.xml"
 RESULTS_SUFFIX = "-results.xml"
 F24_NAME_PATTERN = r"^srml-f24-g([0-9]+)-events\.xml$"
 
+#: Character sets of one byte a character besides ISO-8859-1, by their upper-cased names.
+SINGLE_BYTE_CHARSETS = (
+    *(f"ISO-8859-{n}" for n in (2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14, 15, 16)),
+    *(f"WINDOWS-{n}" for n in range(1250, 1259)),
+    "KOI8-R", "KOI8-U",
+)
+
 #: Feed order inside one batch: dimensions first, then fixtures, then events.
 FEED_ORDER = {SQUADS: 0, RESULTS: 1, F24: 2}
 
 _DECLARED_CHARSET = r"""^\x{FEFF}?<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
-_PROLOG = r"""^\x{FEFF}?(?:\s|<\?[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)*"""
+#: What may stand before the root: white space, comments and processing instructions.
+_PROLOG = r"(?s)^((?:\s++|<!--.*?-->|<\?.*?\?>)*+)"
+_DECLARATION = r"^\x{FEFF}?(?:<\?xml\s[^>]*+>)?+"
+_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?+>"
 _NAME = r"[A-Za-z_:][A-Za-z0-9_.:-]*"
 
 
@@ -92,14 +103,17 @@ def repeated_file_ids(files: DataFrame) -> DataFrame:
 
 
 def drop_repeats(files: DataFrame) -> DataFrame:
-    """Landing rows without repeated notifications of an object already taken."""
-    return files.join(repeated_file_ids(files), "file_id", "left_anti")
+    """Landing rows without repeated notifications of an object already taken.
+
+    The repeated ids are few and written out first, so the join is planned by their
+    real size and the file contents stay where they are.
+    """
+    return files.join(written(repeated_file_ids(files), "repeats"), "file_id", "left_anti")
 
 
 def declared_charset(content: Column) -> Column:
     """Upper-cased encoding of a leading XML declaration, else ``UTF-8``."""
-    head = F.decode(F.substring(content, 1, 512), "ISO-8859-1")
-    found = F.regexp_extract(head, _DECLARED_CHARSET, 1)
+    found = F.regexp_extract(F.decode(content, "ISO-8859-1"), _DECLARED_CHARSET, 1)
     return F.when(found == F.lit(""), F.lit("UTF-8")).otherwise(F.upper(found))
 
 
@@ -107,6 +121,11 @@ def decode_text(content: Column, charset: Column) -> Column:
     """Content decoded in its charset; invalid byte sequences become U+FFFD."""
     as_utf8 = F.make_valid_utf8(content.cast("string"))
     latin1 = F.decode(content, "ISO-8859-1")
+    high = bytes(range(128, 256))
+    single_byte = F
+    for name in SINGLE_BYTE_CHARSETS:
+        letters = high.decode(name, "replace")
+        single_byte = single_byte.when(charset == F.lit(name), F.translate(latin1, high.decode("latin-1"), letters))
     return (
         F.when(charset.isin("UTF-8", "UTF8"), as_utf8)
         .when(charset.isin("ISO-8859-1", "ISO8859-1", "ISO_8859-1", "LATIN1", "LATIN-1"), latin1)
@@ -114,7 +133,7 @@ def decode_text(content: Column, charset: Column) -> Column:
         .when(charset == F.lit("UTF-16BE"), F.decode(content, "UTF-16BE"))
         .when(charset == F.lit("UTF-16LE"), F.decode(content, "UTF-16LE"))
         .when(charset == F.lit("UTF-16"), F.decode(content, "UTF-16"))
-        .otherwise(as_utf8)
+        .otherwise(F.coalesce(single_byte, as_utf8))
     )
 
 
@@ -125,36 +144,41 @@ def with_text(files: DataFrame) -> DataFrame:
     )
 
 
+def _body(text: Column) -> Column:
+    """The document without declaration and document type, which only stand at its start."""
+    return F.regexp_replace(F.regexp_replace(text, _DECLARATION, ""), _PROLOG + _DOCTYPE, "$1")
+
+
 def root_name(text: Column) -> Column:
-    """Name of the first element after the prolog, else null."""
-    found = F.regexp_extract(F.substring(text, 1, 8192), _PROLOG + "<(" + _NAME + ")", 1)
-    return F.nullif(found, F.lit(""))
+    """Name of the first element, else null."""
+    return F.nullif(F.regexp_extract(_body(text), _PROLOG + "<(" + _NAME + ")", 2), F.lit(""))
+
 
+#: An element to put around a document, so that all that stands beside its root is read too.
+_AROUND = "delivered-document"
+_BESIDE_ROOT = f"xs_any ARRAY<STRING>, _VALUE STRING, {CORRUPT_COLUMN} STRING"
 
-def _closes_root(text: Column, root: Column) -> Column:
-    tail = F.rtrim(F.right(text, F.lit(1024)))
-    closing = F.regexp_replace(tail, r"\s+>$", ">")
-    self_closed = text.rlike(_PROLOG + "<" + _NAME + r"(?:\s[^<]*)?/>\s*$")
-    return closing.endswith(F.concat(F.lit("</"), root, F.lit(">"))) | self_closed
+
+def is_one_document(text: Column) -> Column:
+    """Whether the text is one well-formed XML document: one root, and no other text beside it."""
+    around = F.concat(F.lit(f"<{_AROUND}>"), _body(text), F.lit(f"</{_AROUND}>"))
+    read = F.from_xml(around, _BESIDE_ROOT, XML_OPTIONS | {"valueTag": "_VALUE", "wildcardColName": "xs_any"})
+    one = read[CORRUPT_COLUMN].isNull() & (F.size(read["xs_any"]) == 1) & read["_VALUE"].isNull()
+    return F.coalesce(one, F.lit(False))
 
 
 def parse(files: DataFrame, schema: str = ANY_SCHEMA, doc_col: str = "doc") -> DataFrame:
     """Parses each delivery's decoded text into ``doc``, flagging well-formedness.
 
-    ``well_formed`` is false for an empty file, for text the XML reader rejects,
-    and for text whose root element is not closed at the end of the document.
-    The root's name is reported but not checked.
+    ``well_formed`` is false for an empty file and for text that is not one
+    well-formed document.  White space, comments and processing instructions may
+    follow the root.  The root's name is reported but not checked.
     """
     if "text" not in files.columns:
         files = with_text(files)
     parsed = files.withColumn(doc_col, F.from_xml(F.col("text"), schema, XML_OPTIONS))
     root = root_name(F.col("text"))
-    ok = (
-        (F.col("length") > 0)
-        & F.col(f"{doc_col}.{CORRUPT_COLUMN}").isNull()
-        & root.isNotNull()
-        & F.coalesce(_closes_root(F.col("text"), root), F.lit(False))
-    )
+    ok = (F.col("length") > 0) & F.col(f"{doc_col}.{CORRUPT_COLUMN}").isNull() & is_one_document(F.col("text"))
     return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False))).withColumn(
         "root", F.when(F.col("well_formed"), root)
     )

@@ -36,14 +36,5 @@ class Warehouse:
         return read_table(self.spark, self.root, name)
 
     def feed_files(self) -> DataFrame:
-        """The landing table.
-
-        Parsing is per file and CPU-bound, so a landing table that scans in fewer
-        splits than the cluster has cores is spread by ``file_id`` first.  A large
-        table already scans in many splits and is read as it is.
-        """
-        files = self["feed_file"]
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() < cores:
-            files = files.repartition(cores, "file_id")
-        return files
+        """The landing table, parsed where it is scanned."""
+        return self["feed_file"]

@@ -97,9 +97,10 @@ def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: flo
             F.max(F.when(F.col("upto") - F.col("size") / 2 <= F.col("part"), F.col("h"))).alias("cut"),
         )
     )
-    return sources.join(cut, same(sources, cut), "left").select(
+    # Written, so that the join with the documents is planned by its real size.
+    return written(sources.join(cut, same(sources, cut), "left").select(
         sources["source"], "source_size", "weight", "target", "whole", "cut_slice", "cut"
-    )
+    ), "mixing")
 
 
 def mix(

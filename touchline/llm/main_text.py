@@ -207,6 +207,8 @@ def labelled_page(rng: random.Random) -> str:
                 f"<ul><li>{words(2, 9)}</li><li>{text()}</li></ul>", f"<div>{text()}</div>", f"<pre>{text()}</pre>",
                 f"<table><tr><td>{words(1, 3)}<td>{words(1, 3)}</table>", f"<figure><img src=a><figcaption>{words(2, 9)}</figcaption></figure>",
             )))
+        if rng.random() < 0.15:  # verse, lists of names and the like
+            parts.extend(f"<p>{words(1, 3)}</p>" for _ in range(rng.randint(5, 60)))
         return "".join(parts)
 
     def beside() -> str:

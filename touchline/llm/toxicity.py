@@ -103,7 +103,7 @@ def severity_grades(toxic: np.ndarray, texts: list[list[int]], n_grades: int = G
     Clean is 0.  Toxic documents are split evenly into the higher grades by how many
     features they have that clean documents lack.
     """
-    clean = np.unique(np.concatenate([np.empty(0, np.int64), *[t for t, x in zip(texts, toxic) if not x]]))
+    clean = np.unique(np.concatenate([np.empty(0, np.int32), *[t for t, x in zip(texts, toxic) if not x]]))
     own = [t for t, x in zip(texts, toxic) if x]
     if not own:
         return np.zeros(len(texts), int)
@@ -131,7 +131,7 @@ def fitted_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
 
     rows = by_batch(pairs.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text"), of, "doc_id long, toxic int, slots binary").toArrow()
     rows = rows.sort_by("doc_id")
-    texts = [np.frombuffer(x, "<i4").astype(np.int64) for x in rows["slots"].to_pylist()]
+    texts = [np.frombuffer(x, "<i4") for x in rows["slots"].to_pylist()]
     return fit(texts, severity_grades(rows["toxic"].to_numpy() == 1, texts))
 
 

@@ -215,7 +215,7 @@ def test_word_ids_equal_whole_text_ids():
     from tokenizers import Tokenizer
 
     plain, own = Tokenizer.from_file(packing.default_tokenizer()), packing.WordTokenizer(packing.default_tokenizer())
-    for text in ("It's  A test x", "é ́a <|endoftext|>b <|end of", "ΑΣ Σ　日本 1234", "a\x1cb\x85c"):
+    for text in ("It's  A test x", "é ́a <|endoftext|>b <|end of", "ΑΣ Σ　日本 1234", "a\x1cb\x85c", "DON'T ...'s ÉTÉ½x²9÷ß a\xa0b"):
         assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 

@@ -12,8 +12,11 @@ still open at its end are joined and cut anew, which leaves one padded window a
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +29,71 @@ from touchline.llm.common import arrow_schema, as_bytes, table
 WINDOW = 2048
 END_ID = 1
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words and word parts whose ids a Python worker remembers.
+REMEMBERED = 1_500_000
+#: Words of ASCII and Latin-1 characters, and the parts that the vocabulary tokenises apart once they are lower-cased.
+LATIN = re.compile(r"[!-~¡-ÿ]+")
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, word by word.
 
     The vocabulary splits at white space before anything else, so a text's ids are
-    those of its words in turn, and each distinct word is tokenised once a task.
+    those of its words in turn, and each distinct word is tokenised once.  Words in Latin
+    letters are made of parts that many words share, so only new parts go through the vocabulary.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: bytes) -> bytes:
         words, known = text.split(), self.known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        try:
+            return b"".join([known[w] for w in words])
+        except KeyError:
+            new = [w for w in dict.fromkeys(words) if w not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = list(dict.fromkeys(words))
+        for word in new:
+            known[word] = self._word(word)
         return b"".join([known[w] for w in words])
 
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        # Special tokens, which start like this, are looked up before a word is split.
+        if not LATIN.fullmatch(text) or "<|" in text:
+            return self._plain(text)
+        found, parts = [], self.parts
+        for part in PARTS.findall(text.lower()):
+            ids = parts.get(part)
+            if ids is None:
+                if len(parts) >= REMEMBERED:
+                    parts.clear()
+                ids = _packed([t.id for t in self.model.tokenize(part)]) if part.isascii() else self._plain(part)
+                parts[part] = ids
+            found.append(ids)
+        return found[0] if len(found) == 1 else b"".join(found)
+
+    def _plain(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer that all tasks of a Python worker share."""
+    return WordTokenizer(path)
+
 
 class Packer:
     """Places pieces online; ``done`` collects the pieces of finished windows."""
@@ -127,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         packer = Packer(TaskContext.get().partitionId() << 40, window)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:

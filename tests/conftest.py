@@ -32,10 +32,8 @@ def table_dirs() -> list[str]:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="touchline-tests")
     session.sparkContext.setLogLevel("ERROR")
-    checkpoint = tempfile.mkdtemp(prefix="touchline-tests-")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
-        session.sparkContext.setCheckpointDir(checkpoint)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-tests-"))
     yield session
     session.stop()
 

@@ -163,9 +163,7 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
             "e_uid", *f24.EVENT_FIELDS, "q",
         ).withColumnRenamed("event_id", "event_seq")
     )
-    file_times = assessed.select("file_id").join(
-        evts.groupBy("file_id").agg(F.first("root_timestamp").alias("ts")), "file_id", "left"
-    ).select("file_id", parse_iso_timestamp(F.col("ts")).alias("file_tms"))
+    file_times = docs.select("file_id", parse_iso_timestamp(F.col("doc._timestamp")).alias("file_tms"))
     base_audit = merge.max_id(state["load_audit"], "audit_id")
     audit = checkpointed(audit_rows(assessed, file_times, base_audit, load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
@@ -333,9 +331,7 @@ def load_squads(state: ModelState, files: DataFrame, load_time: _dt.datetime) ->
     """Countries, team details, players and rosters from squads deliveries; only changed rows move."""
     assessed, docs = parsed_once(files, feeds.SQUADS)
     staged = checkpointed(squads.staged_players(docs))
-    file_times = assessed.select("file_id").join(
-        staged.groupBy("file_id").agg(F.first("root_timestamp").alias("ts")), "file_id", "left"
-    ).select("file_id", parse_iso_timestamp(F.col("ts")).alias("file_tms"))
+    file_times = docs.select("file_id", parse_iso_timestamp(F.col("doc._timestamp")).alias("file_tms"))
     audit = checkpointed(audit_rows(assessed, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
     staged = staged.join(audit_ids, "file_id", "left")

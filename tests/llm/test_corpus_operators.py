@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 import corpus_pipeline
@@ -61,6 +62,16 @@ def test_mixing_reaches_capped_targets(docs):
         assert 0 <= r.copies <= 3
 
 
+def test_mixing_makes_up_for_long_documents(spark):
+    # Invented texts: every tenth one is a hundred times as long as its neighbours.
+    rows = [(i, "word " * (3000 if i % 10 == 0 else 20 + i % 20), f"s{i % 3}") for i in range(900)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    found = mixed.collect()
+    assert len(found) == 3
+    assert all(abs(r.taken - r.target) <= 100 for r in found)
+
+
 def test_main_text_on_unseen_layouts():
     model, rng = main_text.trained_model(), random.Random(77)
     right = wrong = 0
@@ -86,8 +97,6 @@ def test_licence_sentences_and_rules(spark):
 
 
 def test_text_scores_against_plain_counts(docs):
-    from pyspark.sql import functions as F
-
     rows = language_model.score_texts(docs.select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out"))).collect()
     tokens = {i: (t or "").lower().split() + ["\n"] for i, t, *_ in invented_rows()}
     counts = Counter(w for i, ws in tokens.items() if i % 5 for w in ws)

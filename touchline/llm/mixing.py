@@ -7,7 +7,8 @@ give the final level at once, so no loop over redistributions is needed.
 
 A source then takes whole repetitions of itself, and a seeded fraction of one more:
 its documents are put in a random but repeatable order, and those before a cut are
-taken once more.  The cut lies where the wanted words are reached.
+taken once more.  The cut lies where the wanted words are reached; a few small
+documents then make up for what the document at the cut is too long or too short.
 
 Everything is built-in DataFrame functions.
 """
@@ -67,39 +68,72 @@ def _order(size: Column, id_col: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_col), size)
 
 
-def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """One row per source of ``sized (id, source, size)``: target, whole repetitions and the cut of one more."""
-    dealt = sized.withColumn("h", _order(F.col("size"), "id", seed)).withColumn("slice", F.pmod("h", F.lit(SLICES)))
+def _cuts(dealt: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``source, cut_slice, cut, reached``: where ``wanted (source, part)`` words are reached in the order of ``dealt``.
+
+    A source that holds fewer words is cut at its end.
+    """
     slices = dealt.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    slices = written(slices, "mixing")
-    sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
-    sources = water_fill(cycled_weights(sources, weights), max_epochs)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    sources = (
-        sources.withColumn("whole", F.floor(rate))
-        .withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
-    sources = written(sources, "mixing")
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    reached = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    wanted = sources.select("source", "part")
-    at = reached.join(wanted, same(reached, wanted)).where(
+    summed = slices.withColumn("before", F.coalesce(F.sum("slice_size").over(before), F.lit(0))).withColumn(
+        "all", F.sum("slice_size").over(Window.partitionBy("source"))
+    )
+    at = summed.join(wanted, _same(summed, wanted)).withColumn("part", F.least("part", F.col("all").cast("double"))).where(
         (F.col("before") < F.col("part")) & (F.col("before") + F.col("slice_size") >= F.col("part"))
-    ).select(reached["source"], "slice", "before", "part")
-    inner = dealt.join(at, same(dealt, at) & (dealt["slice"] == at["slice"])).select(dealt["source"], "h", "size", "before", "part", at["slice"])
+    ).select(summed["source"].alias("at_source"), F.col("slice").alias("at_slice"), "before", "part")
+    inner = dealt.join(at, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("slice") == F.col("at_slice")))
     upto = Window.partitionBy("source").orderBy("h").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # A document is in when more than half of it lies before the wanted number of words.
-    cut = (
-        inner.withColumn("upto", F.col("before") + F.sum("size").over(upto))
-        .groupBy("source").agg(
-            F.first("slice").alias("cut_slice"),
-            F.max(F.when(F.col("upto") - F.col("size") / 2 <= F.col("part"), F.col("h"))).alias("cut"),
-        )
+    taken = F.col("upto") - F.col("size") / 2 <= F.col("part")
+    return inner.withColumn("upto", F.col("before") + F.sum("size").over(upto)).groupBy("source").agg(
+        F.first("slice").alias("cut_slice"),
+        F.max(F.when(taken, F.col("h"))).alias("cut"),
+        F.coalesce(F.max(F.when(taken, F.col("upto"))), F.first("before")).alias("reached"),
+    )
+
+
+def _same(a: DataFrame, b: DataFrame) -> Column:
+    return a["source"].eqNullSafe(b["source"])
+
+
+def _upto(cut_slice: str, cut: str) -> Column:
+    """Whether a row of ``slice, h`` lies at or before a cut; false without one."""
+    place = (F.col("slice") < F.col(cut_slice)) | ((F.col("slice") == F.col(cut_slice)) & (F.col("h") <= F.col(cut)))
+    return F.coalesce(place, F.lit(False))
+
+
+def _small() -> Column:
+    """Documents that are small beside what a source's cut leaves missing or takes too much."""
+    return (F.col("size") > 0) & (F.col("size") * 2 <= F.abs("missing"))
+
+
+def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+    """One row per source of ``sized (id, source, size)``: target, whole repetitions and the cuts of one more.
+
+    The first cut misses the target by up to half a document, which may be a long one.
+    The second makes up for it with small documents: those before it are put in if
+    words are ``missing``, and left out if there are too many.
+    """
+    dealt = sized.withColumn("h", _order(F.col("size"), "id", seed)).withColumn("slice", F.pmod("h", F.lit(SLICES)))
+    sources = dealt.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = water_fill(cycled_weights(written(sources, "mixing"), weights), max_epochs)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    sources = written(
+        sources.withColumn("whole", F.floor(rate)).withColumn("part", F.col("target") - F.col("whole") * F.col("source_size")), "mixing"
     )
-    # Written, so that the join with the documents is planned by its real size.
-    return written(sources.join(cut, same(sources, cut), "left").select(
-        sources["source"], "source_size", "weight", "target", "whole", "cut_slice", "cut"
+    first = _cuts(dealt, sources.select("source", "part"))
+    # Written, so that joins with the documents are planned by its real size.
+    sources = written(sources.join(first, _same(sources, first), "left").select(
+        sources["source"], "source_size", "weight", "target", "whole", "cut_slice", "cut",
+        F.coalesce(F.col("part") - F.col("reached"), F.lit(0.0)).alias("missing"),
+    ), "mixing")
+    own = sources.select(F.col("source").alias("own_source"), "cut_slice", "cut", "missing")
+    movable = dealt.join(own, dealt["source"].eqNullSafe(own["own_source"])).where(
+        _small() & (_upto("cut_slice", "cut") != (F.col("missing") > 0))
+    ).select("source", "size", "h", "slice")
+    second = _cuts(movable, sources.select("source", F.abs("missing").alias("part")))
+    return written(sources.join(second, _same(sources, second), "left").select(
+        *[sources[c] for c in sources.columns], second["cut_slice"].alias("small_slice"), second["cut"].alias("small_cut")
     ), "mixing")
 
 
@@ -121,13 +155,12 @@ def mix(
 def decide(sized: DataFrame, sources: DataFrame, seed: int = SEED) -> DataFrame:
     """Adds each row's source figures and ``copies``; a row's copies depend on the row and its source alone."""
     own = sources.withColumnRenamed("source", "own_source")
-    h = _order(F.col("size"), "id", seed)
-    slice_ = F.pmod(h, F.lit(SLICES))
-    more = (slice_ < F.col("cut_slice")) | ((slice_ == F.col("cut_slice")) & (h <= F.col("cut")))
+    placed = sized.withColumn("h", _order(F.col("size"), "id", seed)).withColumn("slice", F.pmod("h", F.lit(SLICES)))
+    more = F.when(_small() & _upto("small_slice", "small_cut"), F.col("missing") > 0).otherwise(_upto("cut_slice", "cut"))
     return (
-        sized.join(own, sized["source"].eqNullSafe(own["own_source"]), "left")
-        .withColumn("copies", F.col("whole") + F.coalesce(more, F.lit(False)).cast("long"))
-        .drop("own_source", "whole", "cut_slice", "cut")
+        placed.join(own, placed["source"].eqNullSafe(own["own_source"]), "left")
+        .withColumn("copies", F.col("whole") + more.cast("long"))
+        .drop("own_source", "whole", "cut_slice", "cut", "small_slice", "small_cut", "missing", "h", "slice")
     )
 
 

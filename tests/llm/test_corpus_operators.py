@@ -145,6 +145,18 @@ def test_nearest_vectors_against_all(spark):
     assert {r.query_id for r in found} == set(range(0, 900, 20)) and {r["rank"] for r in found} == set(range(1, 11))
 
 
+def test_nearest_vectors_among_many_copies(spark):
+    points = np.random.default_rng(2).standard_normal((3000, 16))
+    points[::3] = 3 * points[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(points)] + [(6, points[6].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.search(table, table.where("vec_id in (0, 9, 2997)"), 10).collect()
+    ids = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 9, 2997)}
+    assert ids[0] == [3, 6, 6, 9, 12, 15, 18, 21, 24, 27]
+    assert ids[9] == [0, 3, 6, 6, 12, 15, 18, 21, 24, 27]
+    assert ids[2997] == [0, 3, 6, 6, 9, 12, 15, 18, 21, 24]
+
+
 def test_simhash_components_against_all_pairs(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == 60

@@ -1,10 +1,12 @@
 """Nearest vectors by a permutation index.
 
-A vector is known by the order of its nearest pivots.  Pivots are drawn from the table
-by a hash of the id.  Each index part holds inverted files: for every pivot, the
+A vector is known by the order of its nearest pivots.  The index holds every distinct
+vector once, with the smallest ids it has, so copies neither crowd out other vectors nor
+each other.  Pivots are drawn from the distinct vectors by a hash.  Each index part holds inverted files: for every pivot, the
 vectors that have it among their nearest, with its rank there.  A query reads the files
 of its own nearest pivots, which adds up the footrule distance between the two orders;
-the closest share of the part is then ranked by the true inner product.
+the closest share of the part, with all that tie with its last, is then ranked by the
+true inner product.
 
 Queries come in blocks and index parts have a fixed size, so a task holds one of each.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import table, written
@@ -23,6 +25,8 @@ PIVOTS, PREFIX = 512, 96
 RERANKED, LEAST_RERANKED = 0.2, 400
 PART_ROWS, BLOCK_ROWS = 8192, 2048
 NEAREST = 20
+#: Groups in which the ids of one vector are first compared, so that no task gets all of a common one.
+ID_GROUPS = 16
 
 
 def usable(vector: Column) -> Column:
@@ -68,6 +72,22 @@ class InvertedFiles:
         return total
 
 
+def distinct_vectors(rows: DataFrame, kept: int) -> DataFrame:
+    """``key, v, ids`` of ``rows (id, v)``: each vector once, with its ``kept`` smallest ids in order.
+
+    An id that occurs several times with the vector is listed as often, up to ``kept`` times.
+    The key is a 128-bit hash of the vector.
+    """
+    keyed = rows.withColumn("key", F.struct(*(F.xxhash64(F.lit(seed), "v").alias(f"h{seed}") for seed in (1, 2))))
+    ids = keyed.groupBy("key", "id").agg(F.least(F.count("*"), F.lit(kept)).cast("int").alias("n"))
+    for group in (("key", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))), ("key",)):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= kept).drop("place")
+    ids = ids.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("ids"))
+    listed = F.flatten(F.transform("ids", lambda i: F.array_repeat(i["id"], i["n"])))
+    return keyed.groupBy("key").agg(F.first("v").alias("v")).join(ids, "key").select("key", "v", listed.alias("ids"))
+
+
 def search(
     vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: str = "vec_id", vector_col: str = "embedding",
     reranked: float = RERANKED,
@@ -79,32 +99,40 @@ def search(
     """
     pick = lambda df: df.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    rows = written(pick(vectors), "nearest")
+    rows = written(distinct_vectors(pick(vectors), k + 1), "nearest")
     asked = pick(queries)
-    sample = rows.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(PIVOTS).collect()
+    sample = rows.orderBy(F.xxhash64("key"), "key").limit(PIVOTS).collect()
     width = max((len(r["v"]) for r in sample), key=[len(r["v"]) for r in sample].count, default=0)
     pivots = np.array([r["v"] for r in sample if len(r["v"]) == width], np.float64).reshape(-1, width)
     pivots = directions(pivots)
     parts, blocks = rows.count() // PART_ROWS + 1, asked.count() // BLOCK_ROWS + 1
-    spread = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
+    spread = lambda n, by: F.pmod(F.xxhash64(by, F.lit(2)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    held = rows.where(F.size("v") == width).withColumn("part", spread(parts, 2)).withColumn("block", every(blocks))
-    asking = asked.where(F.size("v") == width).withColumn("block", spread(blocks, 3)).withColumn("part", every(parts))
+    held = rows.where(F.size("v") == width).withColumn("part", spread(parts, "key")).withColumn("block", every(blocks))
+    asking = asked.where(F.size("v") == width).withColumn("block", spread(blocks, "id")).withColumn("part", every(parts))
 
     def nearest(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(own) and len(asked):
-            ids, points = own["id"].to_numpy(), np.stack(own["v"].to_numpy())
+            ids, points = own["ids"].to_numpy(), np.stack(own["v"].to_numpy())
+            listed = np.array([len(i) for i in ids])
+            every_id, owner = np.concatenate(ids), np.repeat(np.arange(len(ids)), listed)
             files = InvertedFiles(points, pivots)
             many = min(len(ids), max(int(reranked * len(ids)), LEAST_RERANKED))
             points_asked = np.stack(asked["v"].to_numpy())
             for query, v, ranks in zip(asked["id"].to_numpy(), points_asked, pivot_ranks(points_asked, pivots)):
                 close = files.closeness(ranks)
-                at = np.argpartition(-close, many - 1)[:many]
-                at = at[ids[at] != query]
+                others = listed - np.bincount(owner[every_id == query], minlength=len(ids))
+                at = np.flatnonzero((close >= np.partition(close, -many)[-many]) & (others > 0))
                 score = np.einsum("ij,j->i", points[at], v)
-                best = np.lexsort((ids[at], -score))[:k]
-                out.append((np.full(len(best), query), ids[at][best], score[best]))
+                if len(at) > k:
+                    top = score >= np.partition(score, -k)[-k]
+                    at, score = at[top], score[top]
+                found = np.concatenate([every_id[:0], *ids[at]])
+                score = np.repeat(score, listed[at])[found != query]
+                found = found[found != query]
+                best = np.lexsort((found, -score))[:k]
+                out.append((np.full(len(best), query), found[best], score[best]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 

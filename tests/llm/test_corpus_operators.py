@@ -87,6 +87,15 @@ def test_main_text_on_unseen_layouts():
     assert main_text.main_text("", model) == ""
 
 
+@pytest.mark.parametrize("head", ["<head><title>T</title>", "<html><head><meta charset=utf-8><noscript><img src=a></noscript><title>T</title>\n"])
+def test_main_text_after_an_open_head(head):
+    article = f"<article><h1>Stone</h1><p>{'The river is long and cold. ' * 8}</p></article>"
+    whole = main_text.main_text(f"{head}</head><body>{article}</body>", main_text.trained_model())
+    assert whole.startswith("Stone The river")
+    assert main_text.main_text(head + article, main_text.trained_model()) == whole
+    assert "Plain text" in [t.strip() for n in main_text.read_page(f"{head}Plain text") for _, t in n.pieces]
+
+
 def test_licence_sentences_and_rules(spark):
     texts = [
         "Intro.\nLicensed under the Apache License, Version 2.0.\nMore.", "Released under the MIT License.", None, "", "No licence is named here.",

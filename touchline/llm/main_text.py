@@ -26,6 +26,8 @@ from touchline.llm.common import by_batch, table
 
 #: Elements without text of their own to show.
 HIDDEN = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "canvas", "math"}
+#: What may stand in a page's head; any other tag, and text, starts the body.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run inside a block and do not end it.
 INLINE = {
@@ -62,7 +64,7 @@ class PageReader(HTMLParser):
         self.links = self.hidden = self.place = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "body" and self.hidden:
+        if self.hidden and (tag == "body" or tag not in IN_HEAD and self.open[-1][0] == "head"):
             self._end("head")
         if tag in VOID:
             if tag in ("br", "hr", "img"):
@@ -112,6 +114,8 @@ class PageReader(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end("head")
         if not self.hidden:
             self._text(data)
 

@@ -105,6 +105,31 @@ def test_licence_sentences_and_rules(spark):
     assert [r.licenses for r in found] == [["Apache-2.0"], ["MIT"], [], [], [], ["GPL-3.0-only"], ["CC-BY-NC", "All-rights-reserved"]]
 
 
+def test_common_licence_notices(spark):
+    gpl = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful. See the
+ * GNU General Public License for more details."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    cc = "Distributed under the Creative Commons {} 4.0 International License, which permits use."
+    expected = {
+        gpl: ["GPL-2.0-or-later"], gpl.replace("GNU General", "GNU Lesser General"): ["LGPL"], mpl: ["MPL-2.0"],
+        gpl.replace("Foundation; either version 2", "Foundation, either version 3"): ["GPL-3.0-or-later"],
+        cc.format("Attribution"): ["CC-BY"], cc.format("Attribution-NonCommercial"): ["CC-BY-NC"],
+        cc.format("Attribution-NonCommercial-ShareAlike"): ["CC-BY-NC-SA"], cc.format("Attribution-NonCommercial-NoDerivatives"): ["CC-BY-NC-ND"],
+        "Published under CC BY 4.0, which permits use.": ["CC-BY"], "Send it to me in cc by Monday.": [],
+        "// SPDX-License-Identifier: MIT\nint main;": ["MIT"], "# SPDX-License-Identifier: GPL-2.0+ OR Apache-2.0": ["Apache-2.0", "GPL-2.0-or-later"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA"],
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(expected)), "id int, text string")).orderBy("id").collect()
+    assert {r.text: r.licenses for r in rows} == expected
+
+
 def test_text_scores_against_plain_counts(docs):
     rows = language_model.score_texts(docs.select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out"))).collect()
     tokens = {i: (t or "").lower().split() + ["\n"] for i, t, *_ in invented_rows()}

@@ -143,6 +143,17 @@ def test_text_scores_against_plain_counts(docs):
         assert r.n_known == sum(counts[w] > 0 for w in words) and r.score < 0
 
 
+def test_scores_learn_word_order_of_many_words(spark):
+    rng = random.Random(8)
+    # Invented words: each of 6,000 words is always followed by one ending, of two that are equally frequent.
+    follow = {f"w{i}x": f"{rng.randrange(10**6)}{rng.choice(('ing', 'ous'))}" for i in range(6000)}
+    lines = [" ".join(f"{w} {follow[w]}" for w in rng.sample(sorted(follow), 300)) for _ in range(600)]
+    docs = spark.createDataFrame([(i, t, i % 10 == 0) for i, t in enumerate(lines)], "doc_id long, text string, held_out boolean")
+    rows = language_model.score_texts(docs).where("held_out").collect()
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert gain > 0.06
+
+
 def test_class_probabilities_sum_to_one():
     weights = np.random.default_rng(0).standard_normal((language_model.FEATURES * language_model.SLOTS, language_model.CLASSES)).astype("f4")
     slots = language_model.history_slots(np.arange(50) * 977, np.array([20, 30]))

@@ -7,14 +7,19 @@ endings by the words they follow, so a word never seen has one too.
 
 Word counts cover the whole training part and are kept as a table.  Words frequent
 enough that there can be at most ``HEAD`` of them are sent to every task; the counts of
-all others are joined.  Weights are trained in rounds: tasks take gradient steps on
-their own documents, and the steps are averaged for the next round.
+all others are joined.  There are as many feature slots as distinct words or word pairs,
+so the weights grow with the input.  They are a table of blocks of slots.  Texts are cut
+into pieces of a fixed size, and a piece is given the weights of its own slots only.
+Weights are trained in rounds: each piece takes gradient steps, and the steps are averaged
+for the next round.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +28,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import as_bytes, table, written
+from touchline.llm.common import as_bytes, runs, table, written
+from touchline.session import new_run_dir
 
 SHAPES, CONTEXTS, CLASSES = 2048, 128, 24
-SLOTS = 1 << 12
+#: Least slots of a feature, slots in a block of weights, and tokens in a piece of text.
+SLOTS, BLOCK, PIECE = 1 << 12, 1 << 16, 1 << 20
+#: One in so many distinct word pairs is counted.
+PAIRS_COUNTED = 64
 FEATURES = 3
 #: Tokens of one gradient step, and distinct words that a task remembers.
 STEP, MOST_WORDS = 16384, 600_000
 ROUNDS = 2
 HEAD = 1 << 19
-BLOCKS = 32
 SMOOTH = 0.1
 END = b"\n"
 
@@ -136,12 +144,12 @@ def shape_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12) -
     return np.argmax(points @ centres.T, axis=1)
 
 
-def history_slots(word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def history_slots(word: np.ndarray, lengths: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """For each token of some texts the slots of its history: last word, last two, and the second last alone."""
     place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     one, two = (np.where(place >= k, np.roll(word, k), 0) for k in (1, 2))
     mixed = one * 31 + two * 7919
-    return np.stack([x % 4093 + i * SLOTS for i, x in enumerate((one, mixed, two))])
+    return np.stack([x % (slots - 3) + i * slots for i, x in enumerate((one, mixed, two))])
 
 
 def class_scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -154,49 +162,152 @@ def class_scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return z
 
 
-def train_round(docs: DataFrame, weights: np.ndarray, class_of: np.ndarray) -> np.ndarray:
-    """One pass over ``docs (text)`` from ``weights``; returns the tasks' average, by how often each slot was used."""
-    rows = len(weights)
+PIECES = ("piece long, round int, doc_id array<long>, held_out array<boolean>, lengths binary, words binary, "
+          "keys binary, hashes binary, shapes binary, pairs array<long>")
+WEIGHTS = "block int, piece long, at binary, weights binary, used binary"
+
+
+def _written_apart(df: DataFrame, schema: str, rows: int, purpose: str) -> DataFrame:
+    """``written`` with few ``rows`` a file, as a reader holds thousands of a file's rows at once and these are large."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.option("maxRecordsPerFile", rows).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def text_pieces(docs: DataFrame, number: int) -> DataFrame:
+    """``docs (doc_id, held_out, text)`` as word numbers, about PIECE tokens a row, with what is known of each word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, held, sizes, rows, piece = WordIds(), [], [], [], TaskContext.get().partitionId() << 20
+
+        def flush() -> pa.RecordBatch:
+            words, lengths = np.concatenate(held), np.concatenate(sizes)
+            pair = history_slots(ids.hash[words], lengths, 1 << 50)[1]
+            pairs = np.unique(pair[pair % PAIRS_COUNTED == 0])
+            columns = [lengths, words.astype(np.int32), np.array([word_key(w) for w in ids.words], np.int64), ids.hash, ids.shape]
+            ids.forget()
+            return pa.RecordBatch.from_arrays([
+                pa.array([piece], pa.int64()), pa.array([number], pa.int32()),
+                pa.array([[d for r in rows for d in r.column(0).to_pylist()]], pa.list_(pa.int64())),
+                pa.array([[h for r in rows for h in r.column(1).to_pylist()]], pa.list_(pa.bool_())),
+                *(pa.array([c.tobytes()], pa.binary()) for c in columns), pa.array([pairs], pa.list_(pa.int64())),
+            ], [f.split()[0] for f in PIECES.split(", ")])
+
+        for found, lengths, batch in _chunks(batches, ids, 2):
+            held.append(found)
+            sizes.append(lengths)
+            rows.append(batch.select([0, 1]))
+            if sum(map(len, held)) >= PIECE or len(ids.words) > MOST_WORDS // 2:
+                yield flush()
+                held, sizes, rows, piece = [], [], [], piece + 1
+        if held:
+            yield flush()
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, PIECES)
+
+
+def _piece_slots(row: dict, slots: int) -> tuple[np.ndarray, ...]:
+    """Word numbers, text lengths and history slots of a piece."""
+    words, lengths = np.frombuffer(row["words"], np.int32), np.frombuffer(row["lengths"], np.int64)
+    return words, lengths, history_slots(np.frombuffer(row["hashes"], np.int64)[words], lengths, slots)
+
+
+def _weight_rows(rows: list[tuple]) -> pa.Table:
+    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["block", "piece", "at", "weights", "used"])
+
+
+def _by_block(rows: DataFrame, function) -> DataFrame:
+    """``function`` on the stream of ``rows`` of each block, those of no piece (the weights so far) first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, used = weights.copy(), np.zeros(rows, np.float32)
-        ids = WordIds()
-        for found, lengths, _ in _chunks(batches, ids):
-            slots, classes = history_slots(ids.hash[found], lengths), class_of[ids.shape[found]]
-            for at in range(0, len(found), STEP):
-                part = slots[:, at : at + STEP]
+        each = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for block, own in groupby(each, key=lambda row: row[0]):
+            for made in function(block, own):
+                yield from _weight_rows([made]).to_batches()
+
+    return rows.repartition("block").sortWithinPartitions("block", F.col("piece").asc_nulls_first()).mapInArrow(run, WEIGHTS)
+
+
+def piece_weights(pieces: DataFrame, weights: DataFrame, slots: int) -> DataFrame:
+    """The trained weights of the slots that each piece uses."""
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = np.unique(_piece_slots(row, slots)[2])
+                cuts = zip(*runs(own // BLOCK))
+                yield from _weight_rows([
+                    (own[a] // BLOCK, row["piece"], (own[a:b] % BLOCK).astype(np.uint16).tobytes(), None, None) for a, b in cuts
+                ]).to_batches()
+
+    def give(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        known, values = np.zeros(BLOCK, bool), np.zeros((BLOCK, CLASSES), np.float16)
+        for _, piece, at, own, _ in rows:
+            at = np.frombuffer(at, np.uint16)
+            if piece is None:
+                known[at], values[at] = True, np.frombuffer(own, np.float32).reshape(-1, CLASSES)
+            elif len(at := at[known[at]]):
+                yield block, piece, at.tobytes(), values[at].tobytes(), None
+
+    asked = pieces.select("piece", "words", "lengths", "hashes").mapInArrow(used, WEIGHTS)
+    return _by_block(asked.unionByName(weights), give)
+
+
+def _own_weights(slots_used: np.ndarray, given: pa.Table, prior: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct slots of a piece, the place of each token's slots among them, and their weights."""
+    distinct, place = np.unique(slots_used, return_inverse=True)
+    own = np.zeros((len(distinct), CLASSES), np.float32)
+    own[distinct < slots] = prior
+    for row in given.to_pylist():
+        at = np.frombuffer(row["at"], np.uint16).astype(np.int64) + row["block"] * BLOCK
+        own[np.searchsorted(distinct, at)] = np.frombuffer(row["weights"], np.float16).reshape(-1, CLASSES)
+    return distinct, place.reshape(slots_used.shape), own
+
+
+def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, prior: np.ndarray, slots: int) -> DataFrame:
+    """One pass over ``pieces`` from ``weights``; returns the pieces' average, by how often each slot was used."""
+
+    def learn(piece: pa.Table, given: pa.Table) -> pa.Table:
+        rows = []
+        for row in piece.to_pylist():
+            words, _, found = _piece_slots(row, slots)
+            classes = class_of[np.frombuffer(row["shapes"], np.int64)[words]]
+            distinct, place, own = _own_weights(found, given, prior, slots)
+            used = np.zeros(len(distinct), np.float32)
+            for at in range(0, len(words), STEP):
+                part = place[:, at : at + STEP]
                 error = -np.exp(class_scores(own, part))
                 error[np.arange(part.shape[1]), classes[at : at + STEP]] += 1
-                by_class = np.ascontiguousarray(error.T, np.float64)
-                for f, row in enumerate(part):
-                    block = slice(f * SLOTS, (f + 1) * SLOTS)
-                    row = row - f * SLOTS
-                    used[block] += np.bincount(row, minlength=SLOTS)
-                    push = np.stack([np.bincount(row, e, SLOTS) for e in by_class], axis=1)
-                    own[block] += push / (2 * FEATURES * np.sqrt(used[block] + 10)[:, None])
-        own *= used[:, None]
-        size = rows // BLOCKS
-        cut = lambda a: [a[i * size : (i + 1) * size].tobytes() for i in range(BLOCKS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(cut(own)), pa.array(cut(used))], ["block", "own", "used"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for block, own, used in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = [np.frombuffer(own, np.float32), np.frombuffer(used, np.float32)]
-                total[block] = [a + b for a, b in zip(total[block], parts)] if block in total else parts
-        yield pa.RecordBatch.from_arrays([
-            pa.array(list(total), pa.int32()), pa.array([v[0].tobytes() for v in total.values()], pa.binary()),
-            pa.array([v[1].tobytes() for v in total.values()], pa.binary()),
-        ], ["block", "own", "used"])
-
-    schema = "block int, own binary, used binary"
-    sums = sorted(docs.select("text").mapInArrow(run, schema).repartition(BLOCKS, "block").mapInArrow(add, schema).collect())
-    if not sums:
-        return weights
-    own = np.frombuffer(b"".join(s["own"] for s in sums), np.float32).reshape(rows, -1)
-    used = np.frombuffer(b"".join(s["used"] for s in sums), np.float32)[:, None]
-    return np.where(used > 0, own / np.maximum(used, 1), weights).astype(np.float32)
+                for f in part:
+                    order = np.argsort(f, kind="stable")
+                    starts, ends = runs(f[order])
+                    slot = f[order[starts]]
+                    used[slot] += ends - starts
+                    own[slot] += np.add.reduceat(error[order], starts, axis=0) / (2 * FEATURES * np.sqrt(used[slot] + 10)[:, None])
+            own = own.astype(np.float16)
+            for a, b in zip(*runs(distinct // BLOCK)):
+                at = (distinct[a:b] % BLOCK).astype(np.uint16)
+                rows.append((distinct[a] // BLOCK, row["piece"], at.tobytes(), own[a:b].tobytes(), used[a:b].tobytes()))
+        return _weight_rows(rows)
+
+    def average(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        total, times, before = np.zeros((BLOCK, CLASSES), np.float32), np.zeros(BLOCK, np.float32), np.zeros(BLOCK, bool)
+        for _, piece, at, own, used in rows:
+            at = np.frombuffer(at, np.uint16)
+            if piece is None:
+                total[at], before[at] = np.frombuffer(own, np.float32).reshape(-1, CLASSES), True
+                continue
+            used = np.frombuffer(used, np.float32)
+            total[at[before[at]]], before[at] = 0, False
+            total[at] += np.frombuffer(own, np.float16).reshape(-1, CLASSES) * used[:, None]
+            times[at] += used
+        at = np.flatnonzero(before | (times > 0))
+        yield block, None, at.astype(np.uint16).tobytes(), (total[at] / np.maximum(times[at], 1)[:, None]).tobytes(), None
+
+    given = piece_weights(pieces, weights, slots)
+    steps = pieces.select("piece", "words", "lengths", "hashes", "shapes").groupBy("piece").cogroup(given.groupBy("piece")).applyInArrow(learn, WEIGHTS)
+    return _written_apart(_by_block(steps.unionByName(weights), average), WEIGHTS, 4, "text-weights")
 
 
 def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -221,14 +332,19 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     head = words.where(F.col("n") >= F.lit(float(least))).select("key", "n").toArrow().sort_by("key")
     head_keys, head_counts = head["key"].to_numpy(), head["n"].to_numpy()
 
-    weights = np.zeros((FEATURES * SLOTS, CLASSES), np.float32)
-    weights[:SLOTS] = np.log((in_class[:, 0] + 1) / (total + CLASSES))
+    turn = F.when(F.col("held_out"), rounds).otherwise(F.pmod(F.xxhash64("text"), F.lit(rounds)))
+    cut = [text_pieces(docs.where(F.coalesce(turn, F.lit(rounds)) == r), r) for r in range(rounds + 1)]
+    pieces = _written_apart(reduce(DataFrame.unionByName, cut), PIECES, 1, "text-pieces")
+    seen = pieces.where(F.col("round") < rounds).select(F.explode("pairs").alias("pair")).distinct().count() * PAIRS_COUNTED
+    slots = max(SLOTS, 1 << int(max(seen, distinct)).bit_length())
+    prior = np.log((in_class[:, 0] + 1) / (total + CLASSES)).astype(np.float32)
+    weights = docs.sparkSession.createDataFrame([], WEIGHTS)
     for r in range(rounds):
-        weights = train_round(learn.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == r), weights, class_of)
+        weights = train_round(pieces.where(F.col("round") == r), weights, class_of, prior, slots)
 
     class_size = np.log10(in_class[:, 0] + SMOOTH * (in_class[:, 1] + 1))
     base_size = float(np.log10(total + SMOOTH * (distinct + 1)))
-    parts = written(_scored_parts(docs, weights, class_of, class_size, head_keys, head_counts), "text-scores")
+    parts = written(_scored_parts(pieces, piece_weights(pieces, weights, slots), class_of, prior, slots, class_size, head_keys, head_counts), "text-scores")
     rare = parts.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select("row", "w.keys", "w.times")
     known = rare.join(words.where(F.col("n") < F.lit(float(least))).select(F.col("key").alias("keys"), "n"), "keys", "left")
     log_count = F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))
@@ -245,7 +361,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     )
 
 
-def _scored_parts(docs, weights, class_of, class_size, head_keys, head_counts) -> DataFrame:
+def _scored_parts(pieces, given, class_of, prior, slots, class_size, head_keys, head_counts) -> DataFrame:
     """Per document what its frequent words and its classes add, and its other words with their numbers."""
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "
               "class_log double, keys array<long>, times array<int>")
@@ -253,36 +369,34 @@ def _scored_parts(docs, weights, class_of, class_size, head_keys, head_counts) -
     kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
     names = ("row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "class_log", "keys", "times")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, ids = TaskContext.get().partitionId() << 40, WordIds()
-        keys, logs = np.empty(0, np.int64), np.empty(0)  # by word number; a rare word's log is NaN
-        for found, lengths, rows in _chunks(batches, ids, 2):
-            if len(keys) > len(ids.words):
-                keys, logs = keys[:0], logs[:0]
-            if new := ids.words[len(keys) :]:
-                own = np.array([word_key(w) for w in new], np.int64)
-                at = np.minimum(np.searchsorted(head_keys, own), max(len(head_keys) - 1, 0))
-                head = head_keys[at] == own if len(head_keys) else np.zeros(len(own), bool)
-                keys = np.r_[keys, own]
-                logs = np.r_[logs, np.where(head, np.log10(head_counts[at] + SMOOTH), np.nan) if len(head_keys) else np.full(len(own), np.nan)]
-            slots, classes = history_slots(ids.hash[found], lengths), class_of[ids.shape[found]]
+    def score(piece: pa.Table, given: pa.Table) -> pa.Table:
+        tables = []
+        for row in piece.to_pylist():
+            words, lengths, found = _piece_slots(row, slots)
+            keys = np.frombuffer(row["keys"], np.int64)
+            logs = np.full(len(keys), np.nan)  # a rare word's log is NaN
+            if len(head_keys):
+                at = np.minimum(np.searchsorted(head_keys, keys), len(head_keys) - 1)
+                logs = np.where(head_keys[at] == keys, np.log10(head_counts[at] + SMOOTH), np.nan)
+            classes = class_of[np.frombuffer(row["shapes"], np.int64)[words]]
+            _, place, own = _own_weights(found, given, prior, slots)
             class_log = -class_size[classes]
-            for at in range(0, len(found), STEP):
-                own = classes[at : at + STEP]
-                class_log[at : at + STEP] += class_scores(weights, slots[:, at : at + STEP])[np.arange(len(own)), own] / np.log(10)
+            for at in range(0, len(words), STEP):
+                true = classes[at : at + STEP]
+                class_log[at : at + STEP] += class_scores(own, place[:, at : at + STEP])[np.arange(len(true)), true] / np.log(10)
             starts = np.cumsum(lengths) - lengths
-            log = logs[found]
+            log = logs[words]
             frequent = np.isfinite(log)
-            rare = [np.unique(f[~k], return_counts=True) for f, k in zip(np.split(found, starts[1:]), np.split(frequent, starts[1:]))]
+            rare = [np.unique(w[~k], return_counts=True) for w, k in zip(np.split(words, starts[1:]), np.split(frequent, starts[1:]))]
             columns = (
-                np.arange(row, row + len(lengths)), rows.column(0), rows.column(1), lengths, np.add.reduceat(frequent, starts, dtype=np.int64),
-                np.add.reduceat(np.where(frequent, log, 0.0), starts), np.add.reduceat(class_log, starts),
-                [keys[r] for r, _ in rare], [n for _, n in rare],
+                (row["piece"] << 22) + np.arange(len(lengths)), row["doc_id"], row["held_out"], lengths,
+                np.add.reduceat(frequent, starts, dtype=np.int64), np.add.reduceat(np.where(frequent, log, 0.0), starts),
+                np.add.reduceat(class_log, starts), [keys[w] for w, _ in rare], [n for _, n in rare],
             )
-            row += len(lengths)
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            tables.append(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names))
+        return pa.concat_tables(tables)
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema)
+    return pieces.drop("round", "pairs").groupBy("piece").cogroup(given.groupBy("piece")).applyInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,6 +202,17 @@ def test_nearest_vectors_among_many_copies(spark):
     assert ids[2997] == [0, 3, 6, 6, 9, 12, 15, 18, 21, 24]
 
 
+def test_nearest_vectors_of_two_lengths(spark):
+    draw = np.random.default_rng(4).standard_normal
+    points = [draw(8 if i % 4 else 5) for i in range(200)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest.search(table, table.where("vec_id in (4, 5)"), 3).collect()
+    for q in (4, 5):
+        same = [i for i, v in enumerate(points) if len(v) == len(points[q]) and i != q]
+        best = sorted(same, key=lambda i: -(points[i] @ points[q]))[:3]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
+
+
 def test_simhash_components_against_all_pairs(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == 60

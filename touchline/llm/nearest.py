@@ -94,22 +94,25 @@ def search(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each query row, itself left out.
 
-    Unusable vectors take no part, nor do those of another length than most pivots have.
+    Unusable vectors take no part.  Vectors are compared with those of their own length,
+    which has its own pivots.
     Equal scores are ordered by id.  Rows that repeat an id are found as often as they occur.
     """
     pick = lambda df: df.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     rows = written(distinct_vectors(pick(vectors), k + 1), "nearest")
     asked = pick(queries)
-    sample = rows.orderBy(F.xxhash64("key"), "key").limit(PIVOTS).collect()
-    width = max((len(r["v"]) for r in sample), key=[len(r["v"]) for r in sample].count, default=0)
-    pivots = np.array([r["v"] for r in sample if len(r["v"]) == width], np.float64).reshape(-1, width)
-    pivots = directions(pivots)
+    place = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("key"), "key"))
+    sample = rows.withColumn("width", F.size("v")).withColumn("place", place).where(F.col("place") <= PIVOTS).select("width", "v").collect()
+    drawn: dict[int, list] = {}
+    for r in sample:
+        drawn.setdefault(r["width"], []).append(r["v"])
+    pivots_of = {width: directions(np.array(own, np.float64)) for width, own in drawn.items()}
     parts, blocks = rows.count() // PART_ROWS + 1, asked.count() // BLOCK_ROWS + 1
     spread = lambda n, by: F.pmod(F.xxhash64(by, F.lit(2)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    held = rows.where(F.size("v") == width).withColumn("part", spread(parts, "key")).withColumn("block", every(blocks))
-    asking = asked.where(F.size("v") == width).withColumn("block", spread(blocks, "id")).withColumn("part", every(parts))
+    held = rows.withColumn("width", F.size("v")).withColumn("part", spread(parts, "key")).withColumn("block", every(blocks))
+    asking = asked.withColumn("width", F.size("v")).withColumn("block", spread(blocks, "id")).withColumn("part", every(parts))
 
     def nearest(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -117,6 +120,7 @@ def search(
             ids, points = own["ids"].to_numpy(), np.stack(own["v"].to_numpy())
             listed = np.array([len(i) for i in ids])
             every_id, owner = np.concatenate(ids), np.repeat(np.arange(len(ids)), listed)
+            pivots = pivots_of[points.shape[1]]
             files = InvertedFiles(points, pivots)
             many = min(len(ids), max(int(reranked * len(ids)), LEAST_RERANKED))
             points_asked = np.stack(asked["v"].to_numpy())
@@ -136,7 +140,7 @@ def search(
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    found = held.groupBy("part", "block").cogroup(asking.groupBy("part", "block")).applyInPandas(
+    found = held.groupBy("width", "part", "block").cogroup(asking.groupBy("width", "part", "block")).applyInPandas(
         nearest, "query_id long, vec_id long, score double")
     # Of each query only its best few per part come here.
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(

@@ -33,7 +33,7 @@ def other_form():
 
 def plain_groups(text: str) -> list[tuple]:
     """Tokens as the vocabularies' own libraries give them, cut wherever both end."""
-    first, known = other_form(), ta.vocabularies(FOLDER)
+    first, known = other_form(), ta.word_aligner(FOLDER).known
     a, b = first.encode(" " + text, add_special_tokens=False).ids, known.second.encode(text)
     bytes_of = lambda i: known.first.decode_single_token_bytes(i)
     if not text or b"".join(map(bytes_of, a)) != (" " + text).encode() or b"".join(known.second_bytes[i] for i in b) != (" " + text).encode():
@@ -79,7 +79,24 @@ def test_galloping_finds_all_common_values(a, b):
     assert [a[i] for i in in_a] == [b[i] for i in in_b] == sorted(set(a) & set(b))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=" \n\t\x1c\xa0ab'sé1.▁漢<>|", max_size=40) | st.text(max_size=40), st.sampled_from([3, 1 << 20]))
+def test_word_by_word_equals_whole_texts(text, piece):
+    aligner, size = ta.WordAligner(ta.word_aligner(FOLDER).known), ta.PIECE
+    ta.PIECE = piece
+    try:
+        found, links = aligner.document(text)
+    finally:
+        ta.PIECE = size
+    groups = plain_groups(text)
+    shown = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+    assert found["groups_sha256"] == (hashlib.sha256(shown.encode()).hexdigest() if groups else "")
+    pairs = Counter(x << 32 | y for a, b in groups for x in a for y in b)
+    assert dict(zip(links.links.tolist(), links.times.tolist())) == pairs
+    assert (found["n_groups"], found["n_links"]) == (len(groups), sum(pairs.values()))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(max_size=60))
 def test_both_forms_of_the_first_vocabulary_agree(text):
-    assert ta.vocabularies(FOLDER).first.encode_ordinary(text) == other_form().encode(text, add_special_tokens=False).ids
+    assert ta.word_aligner(FOLDER).known.first.encode_ordinary(text) == other_form().encode(text, add_special_tokens=False).ids

@@ -8,7 +8,8 @@ repeated passage, and every later document loses the words of its paths.
 
 Most edges occur once, so they are not shuffled.  Of each edge, the four words with the
 smallest hash are its anchor.  Equal edges have equal anchors, neighbours mostly share
-theirs, and only edges whose anchor lies in several documents are compared.
+theirs, and only edges whose anchor lies in several texts are compared.  A text given
+several times is a single path from its first edge to its last, so its edges are sent once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import as_bytes, table
+from touchline.llm.common import as_bytes, table, written
 
 WINDOW, ANCHOR = 13, 4
 #: Odd multipliers of the two independent word hashes, and of the hash over several words.
@@ -126,7 +127,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def make(doc, copy, text, shared):
+    def make(doc, copy, _, text, shared):
         raw = as_bytes(text)
         words = word_hashes(raw, BASES[0])
         open_ = np.flatnonzero(np.isin(anchors(words), shared.values.to_numpy().view(np.uint64)))
@@ -148,16 +149,27 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(doc, F.lit(0)).alias("doc"), F.xxhash64(doc.isNull(), text).alias("copy"), doc.alias("id"), text.alias("text"))
 
 
-def repeated_edges(texts: DataFrame) -> DataFrame:
-    """Edges that start in an earlier document too: ``doc, copy, at, times`` and their source ``from_doc, from_at``."""
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc, copy`` of every text that an earlier document has word for word."""
+    digests = texts.where("id is not null").select("doc", "copy", F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return digests.join(first, "digest").where("doc > first").select("doc", "copy")
+
+
+def repeated_edges(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Edges that start in an earlier document too: ``doc, copy, at, times`` and their source ``from_doc, from_at``.
+
+    The texts of ``copies`` are left out.
+    """
     known = texts.where("id is not null").select("doc", "copy", "text")
     by_anchor = Window.partitionBy("anchor")
     shared = (
         known.mapInArrow(_anchor_rows, "doc long, copy long, anchor long")
-        .withColumn("several", F.min("doc").over(by_anchor) < F.max("doc").over(by_anchor)).where("several")
+        .withColumn("several", F.min("copy").over(by_anchor) < F.max("copy").over(by_anchor)).where("several")
         .groupBy("doc", "copy").agg(F.collect_list("anchor").alias("shared"))
+        .join(copies, ["doc", "copy"], "left_anti")
     )
-    edges = texts.select("doc", "copy", "text").join(shared, ["doc", "copy"]).mapInArrow(
+    edges = texts.join(shared, ["doc", "copy"]).mapInArrow(
         _edge_rows, "doc long, copy long, at long, times long, edge long, check long"
     )
     first = Window.partitionBy("edge").orderBy("doc", "at")
@@ -190,7 +202,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text, spans in zip(*batch.columns):
             words = as_bytes(text).split()
             gone = np.zeros(len(words), bool)
-            for span in spans.as_py() or ():
+            for span in (spans.as_py() or ()) if len(words) >= WINDOW else ():
                 gone[span["at"] : span["at"] + span["words"]] = True
             left = [words[i] for i in np.flatnonzero(~gone)] if gone.any() else words
             out.append((doc.as_py(), len(words), len(words) - len(left), b" ".join(left).decode()))
@@ -208,7 +220,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the order, so they neither lose words nor make others lose any.  Further columns are ignored.
     """
     texts = _texts(docs, id_col, text_col)
-    spans = passages(repeated_edges(texts)).groupBy("doc", "copy").agg(F.collect_list(F.struct("at", "words")).alias("spans"))
+    copies = written(later_copies(texts), "text-copies")
+    whole = copies.select("doc", "copy", F.lit(0).cast("long").alias("at"), F.lit(1 << 62).alias("words"))
+    found = passages(repeated_edges(texts, copies)).select(*whole.columns).unionByName(whole)
+    spans = found.groupBy("doc", "copy").agg(F.collect_set(F.struct("at", "words")).alias("spans"))
     return texts.join(spans, ["doc", "copy"], "left").select("id", "text", "spans").mapInArrow(
         _kept, "id long, n_words long, n_removed long, kept string"
     )

@@ -39,7 +39,7 @@ def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow schema of a flat DDL string."""
     kinds = {
         "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
-        "boolean": pa.bool_(), "binary": pa.binary(),
+        "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
     }
     fields = [f.strip().rsplit(" ", 1) for f in schema.split(",")]
     return pa.schema([(name.strip("`"), kinds[kind]) for name, kind in fields])

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import as_bytes, by_batch, table
+from touchline.llm.common import as_bytes, by_batch, table, written
 
 SAMPLE = 8000
 GRADES = 4
@@ -68,7 +68,7 @@ def fit(texts: list[list[int]], grades: np.ndarray, n_grades: int = GRADES, roun
 
     Without rows every severity is near zero.
     """
-    if not len(texts) or not np.any(grades):
+    if not any(map(len, texts)) or not np.any(grades):
         return OrdinalModel({}, np.full(n_grades - 1, 20.0))
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     slots, columns = np.unique(np.concatenate(texts), return_inverse=True)
@@ -125,16 +125,38 @@ def fitted_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Or
     )
     pairs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def of(batch: dict) -> dict:
+    def features(batch: dict) -> dict:
         found = [sorted({f for w in distinct_words(as_bytes(t)) for f in word_features(w)}) for t in batch["text"]]
-        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "slots": [np.array(f, "<i4").tobytes() for f in found]}
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "slots": found}
 
-    rows = by_batch(pairs.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text"), of, "doc_id long, toxic int, slots binary").toArrow()
-    rows = rows.sort_by("doc_id")
-    texts = [np.frombuffer(x, "<i4") for x in rows["slots"].to_pylist()]
+    schema = "doc_id long, toxic int, slots array<int>"
+    narrow = pairs.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+    found = written(by_batch(narrow, features, schema), "toxicity-features")
+    wanted = telling_slots(found)
+
+    def telling(batch: dict) -> dict:
+        slots = [x.values.to_numpy() for x in batch["slots"]]
+        return batch | {"slots": [x[np.isin(x, wanted)] for x in slots]}
+
+    rows = by_batch(found, telling, schema).toArrow().sort_by("doc_id")
+    texts = [np.array(x, np.int64) for x in rows["slots"].to_pylist()]
     return fit(texts, severity_grades(rows["toxic"].to_numpy() == 1, texts))
 
 
+def telling_slots(found: DataFrame) -> np.ndarray:
+    """Slots whose rates in toxic and clean documents differ clearly, and those that clean documents lack.
+
+    The others get no weight.  They are told apart in Spark, so that the driver holds at
+    most ``SLOTS`` numbers and each document's telling slots.
+    """
+    rate = found.agg(F.avg("toxic")).first()[0] or 0.0
+    n, hits = F.col("n"), F.col("hits")
+    away = F.abs(hits - F.lit(rate) * n) > 3 * F.sqrt(n * F.lit(rate * (1 - rate))) + 0.5
+    counted = found.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    kept = counted.where((n >= LEAST) & (away | (hits == n))).select("slot")
+    return kept.toArrow()["slot"].to_numpy()
+
+
 def severities(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``severity`` of every row; null and empty texts get the grade of a text without words."""
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -17,6 +17,8 @@ DOCUMENTS = {
     f"<!--{'- x' * 5000}--><Feed/>": True,
     "<!DOCTYPE Feed [<!ELEMENT Feed ANY>]><Feed/>": True,
     "<Feed/>" + " " * 5000: True,
+    "<!DOCTYPE Feed [<!ENTITY b 'x'><!ENTITY a \"&b;y\">]><Feed t='&a;'>&b;</Feed>": True,
+    "<!DOCTYPE Feed [<!ENTITY a 'x'>]><Feed>&c;</Feed>": False,
     "<Feed/><Feed/>": False,
     "<Feed/><Other/>": False,
     "<Feed/>text": False,
@@ -32,10 +34,31 @@ def test_one_well_formed_document(spark):
     assert found == {i: (ok, "Feed" if ok else None) for i, ok in enumerate(DOCUMENTS.values())}
 
 
-def test_single_byte_charset(spark):
-    text = '<?xml version="1.0" encoding="windows-1252"?><Feed>€ “é”</Feed>'
-    row = feeds.with_text(spark.createDataFrame([(text.encode("cp1252"),)], "content binary")).first()
-    assert row.text == text
+#: Made-up contents in many charsets, some deliberately mislabelled or broken, and their right text.
+DECLARED = '<?xml version="1.0" encoding="{}"?><Feed>{}</Feed>'
+CONTENTS = [
+    (DECLARED.format(name, letters).encode(codec), DECLARED.format(name, letters))
+    for name, codec, letters in [
+        ("windows-1252", "cp1252", "€ “é”"), ("ISO-8859-1", "latin-1", "é"), ("koi8-r", "koi8-r", "Мяч"),
+        ("UTF-8", "utf-8", "é漢🙂"), ("UTF-16LE", "utf-16-le", "é漢🙂"), ("UTF-16BE", "utf-16-be", "é漢🙂"),
+        ("UTF-16", "utf-16", "é漢🙂"),
+    ]
+] + [
+    (DECLARED.format("UTF-16", "not wide").encode(), DECLARED.format("UTF-16", "not wide")),
+    (DECLARED.format("us-ascii", "é").encode("latin-1"), DECLARED.format("us-ascii", "\ufffd")),
+    (b"\xfe\xff\0<\0a\xd8\x00\0/\0>\xdc\x00\0", "<a\ufffd/>\ufffd\ufffd"),
+    (b"<Feed>\xe9</Feed>", "<Feed>\ufffd</Feed>"),
+    (DECLARED.format("Shift_JIS", "漢").encode("shift-jis"), None),
+]
+
+
+def test_charsets(spark):
+    rows = [(i, content, len(content)) for i, (content, _) in enumerate(CONTENTS)]
+    files = spark.createDataFrame(rows, "file_id int, content binary, length int")
+    found = feeds.parse(files, "_VALUE string, _corrupt_record string").orderBy("file_id").collect()
+    assert [r.text for r in found] == [text for _, text in CONTENTS]
+    assert [r.well_formed for r in found] == [i not in (9, 11) for i in range(len(CONTENTS))]
+    assert found[0].doc["_VALUE"] == "€ “é”"
 
 
 def test_times_do_not_follow_the_session_zone(spark):

@@ -99,7 +99,7 @@ def player_rows(listed: DataFrame) -> DataFrame:
         F.struct("d_pos", "section", "pc_pos", "t_pos", "p_pos").alias("pos"),
         F.col("player._uID").alias("p_id"),
         team_field(t["_uID"]).alias("t_id"),
-        team_field(F.coalesce(last_text(t["Name"]), t["_Name"])).alias("team_name"),
+        team_field(F.coalesce(F.nullif(last_text(t["Name"]), F.lit("")), t["_Name"])).alias("team_name"),
         team_field(t["_official_club_name"]).alias("official_club_name"),
         team_field(t["_short_club_name"]).alias("short_club_name"),
         team_field(last_text(t["SYMID"])).alias("symid"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,12 +85,20 @@ def reconcile_match_feeds(spark: SparkSession, root: str) -> DataFrame:
     ))
 
 
+def element_tree(text: str) -> ElementTree.Element:
+    """The root element, with names as written: a prefix needs no declaration."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.Parse(text.lstrip("\ufeff").encode(), True)
+    return builder.close()
+
+
 def match_attributes(text: str) -> Iterator[tuple[str | None, str, str, str]]:
     """``g_id, name, value, source`` of every attribute that each MatchInfo has or inherits.
 
     Where a name occurs on several levels, the outermost element's value holds.
     """
-    for document in ElementTree.fromstring(text.lstrip("\ufeff")).findall("SoccerDocument"):
+    for document in element_tree(text).findall("SoccerDocument"):
         for match in document.findall("MatchData"):
             for info in match.findall("MatchInfo"):
                 held = {n: (v, e.tag) for e in (info, match, document) for n, v in e.attrib.items()}

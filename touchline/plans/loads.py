@@ -11,6 +11,7 @@ changes nothing, while the others load.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from touchline.functions.scalars import (
 )
 from touchline.operators import f24, merge, results, squads
 from touchline.operators.validation import assess_feed, assess_parsed
+from touchline.plans import event_parts
 from touchline.session import checkpointed
 from touchline.sources import feeds
 from touchline.sources.tables import MODEL_TABLES, Warehouse
@@ -33,8 +35,12 @@ from touchline.sources.tables import MODEL_TABLES, Warehouse
 RECONCILIATION = "orphan key reconciliation"
 
 
+#: What orders deliveries by arrival.
+ARRIVAL = ("modification_time", "path", "file_id")
+
+
 def arrival() -> Column:
-    return F.struct("modification_time", "path", "file_id")
+    return F.struct(*ARRIVAL)
 
 
 def default_load_time(files: DataFrame) -> _dt.datetime:
@@ -49,6 +55,8 @@ class ModelState:
 
     tables: dict[str, DataFrame]
     audit_rows: list[DataFrame] = field(default_factory=list)
+    #: Parts of the event tables that loads changed, where these are stored in parts.
+    touched: frozenset[int] = frozenset()
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "ModelState":
@@ -70,7 +78,7 @@ class ModelState:
     def replace(self, **tables: DataFrame) -> "ModelState":
         merged = dict(self.tables)
         merged.update(tables)
-        return ModelState(merged, list(self.audit_rows))
+        return ModelState(merged, list(self.audit_rows), self.touched)
 
 
 # ---------------------------------------------------------------------------
@@ -189,8 +197,15 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
         .join(fixtures, "match_uid", "left")
         .join(audit_ids, "file_id", "left")
     )
-    stored = state["event_state"]
-    numbered = merge.assign_surrogate_keys(resolved, ["e_uid"], "event_id", merge.max_id(stored, "event_id"))
+    stored, stored_q = state["event_state"], state["qualifier_state"]
+    q_rows = f24.qualifiers(evts).withColumnRenamed("qualifier_id", "q_type")
+    mentioned_events = keyed.select(F.col("e_uid").alias("_uid")).distinct()
+    mentioned_q = q_rows.where(F.col("q_uid").isNotNull()).select(F.col("q_uid").alias("_quid")).distinct()
+    # Tables in parts: only the parts that deliveries mention are read in full and replaced.
+    touched = event_parts.touched_by(stored, stored_q, keyed, mentioned_events, mentioned_q)
+    untouched, stored = event_parts.split(stored, touched)
+    untouched_q, stored_q = event_parts.split(stored_q, touched)
+    numbered = merge.assign_surrogate_keys(resolved, ["e_uid"], "event_id", merge.max_id(state["event_state"], "event_id"))
     new_events = checkpointed(numbered.select(
         "event_id",
         F.col("code_id").alias("type_id"),
@@ -210,7 +225,7 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
         F.lit(None).cast("timestamp_ntz").alias("update_tms"),
         F.col("load_audit_id").alias("insert_audit_id"),
         F.lit(None).cast("bigint").alias("update_audit_id"),
-        "file_id", "team_uid", "player_uid", "match_uid",
+        "file_id", "team_uid", "player_uid", "match_uid", event_parts.part_of(F.col("match_uid")).alias(event_parts.PART),
     ))
     reloaded = new_events.select(F.col("src_event_uid").alias("_uid"))
     kept_events = stored.join(reloaded, stored["src_event_uid"] == reloaded["_uid"], "left_anti")
@@ -219,10 +234,6 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
     # Qualifiers: a stored one stays only if no loading file mentions its event or
     # its own id; a delivered one is inserted only from the file that is last to
     # mention both its event and its own id.
-    q_rows = f24.qualifiers(evts).withColumnRenamed("qualifier_id", "q_type")
-    mentioned_events = keyed.select(F.col("e_uid").alias("_uid")).distinct()
-    mentioned_q = q_rows.where(F.col("q_uid").isNotNull()).select(F.col("q_uid").alias("_quid")).distinct()
-    stored_q = state["qualifier_state"]
     # Only the stored events being resent are looked up, not the whole event table.
     purged_events = stored.join(mentioned_events, stored["src_event_uid"] == mentioned_events["_uid"], "left_semi").select(
         F.col("event_id").alias("_purged_eid")
@@ -232,22 +243,23 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
     ).join(mentioned_q, stored_q["src_qualifier_uid"] == mentioned_q["_quid"], "left_anti")
     last_q_file = q_rows.where(F.col("q_uid").isNotNull()).groupBy("q_uid").agg(F.max(arrival()).alias("_q_last"))
     last_e = new_events.select(
-        F.col("src_event_uid").alias("e_uid"), F.col("file_id").alias("_e_file"), F.col("event_id").alias("_new_eid")
+        F.col("src_event_uid").alias("e_uid"), F.col("file_id").alias("_e_file"), F.col("event_id").alias("_new_eid"),
+        event_parts.PART,
     )
     q_codes = _first_code(code, "qualifier_type").withColumnRenamed("source_id", "_q_num")
     fresh_q = (
-        q_rows.where(F.col("q_uid").isNotNull() & F.col("q_type").isNotNull())
+        q_rows.where(F.col("q_uid").isNotNull())
         .join(last_q_file, "q_uid")
         .join(last_e, "e_uid")
         .where((F.col("_q_last") == arrival()) & (F.col("_e_file") == F.col("file_id")))
         .groupBy("q_uid")
-        .agg(F.min_by(F.struct("e_uid", "q_type", "value", "_new_eid", "file_id"), F.struct("e_pos", "q_pos")).alias("v"))
+        .agg(F.min_by(F.struct("e_uid", "q_type", "value", "_new_eid", "file_id", event_parts.PART), F.struct("e_pos", "q_pos")).alias("v"))
         .select("q_uid", "v.*")
         .withColumn("_q_num", parse_int(F.col("q_type")))
         .join(q_codes, "_q_num", "left")
         .join(audit_ids, "file_id", "left")
     )
-    fresh_q = merge.assign_surrogate_keys(fresh_q, ["q_uid"], "qualifier_id", merge.max_id(stored_q, "qualifier_id")).select(
+    fresh_q = merge.assign_surrogate_keys(fresh_q, ["q_uid"], "qualifier_id", merge.max_id(state["qualifier_state"], "qualifier_id")).select(
         "qualifier_id",
         F.col("code_id").alias("qualifier_code_id"),
         "value",
@@ -258,6 +270,7 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
         F.lit(None).cast("timestamp_ntz").alias("update_tms"),
         F.col("load_audit_id").alias("insert_audit_id"),
         F.lit(None).cast("bigint").alias("update_audit_id"),
+        event_parts.PART,
     )
     qualifier_table = surviving_q.select(*stored_q.columns).unionByName(fresh_q.select(*stored_q.columns))
 
@@ -274,10 +287,13 @@ def load_f24(state: ModelState, files: DataFrame, load_time: _dt.datetime, check
         )
         orphan_table = orphan_table.unionByName(part)
 
+    if touched is not None:
+        event_table, qualifier_table = untouched.unionByName(event_table), untouched_q.unionByName(qualifier_table)
     audit_table = state["load_audit"].unionByName(_audit_table(audit))
     new_state = state.replace(
         event_state=event_table, qualifier_state=qualifier_table, orphan_key=orphan_table, load_audit=audit_table
     )
+    new_state.touched = state.touched | set(touched or ())
     return F24Load(event_table, qualifier_table, orphan_table, audit, new_state)
 
 
@@ -496,17 +512,15 @@ def load_results(state: ModelState, files: DataFrame, load_time: _dt.datetime) -
     """Competitions, team names and fixtures from results deliveries; only changed rows move."""
     assessed, docs = parsed_once(files, feeds.RESULTS)
     m = checkpointed(results.decoded_matches(docs))
-    with_match = F.filter(
-        F.col("doc.SoccerDocument"),
-        lambda sd: F.exists(F.coalesce(sd["MatchData"], F.array()), lambda md: F.coalesce(F.size(md["MatchInfo"]), F.lit(0)) > 0),
-    )
     file_times = assessed.select("file_id").join(
-        docs.select("file_id", parse_results_timestamp(F.try_element_at(with_match, F.lit(1))["_timestamp"]).alias("file_tms")),
+        docs.select("file_id", parse_results_timestamp(F.try_element_at(F.col("doc.SoccerDocument"), F.lit(1))["_timestamp"]).alias("file_tms")),
         "file_id", "left",
     )
     audit = checkpointed(audit_rows(assessed, file_times, merge.max_id(state["load_audit"], "audit_id"), load_time))
     audit_ids = audit.select("file_id", F.col("audit_id").alias("load_audit_id"))
-    order = F.struct(arrival(), F.col("d_pos"), F.col("m_pos"), F.col("i_pos"))
+    order = F.struct(arrival(), F.col("d_pos"), F.col("m_pos"), F.col("i_pos"),
+                     # Of several names for one timing id, the last in the alphabet is kept.
+                     "timing_detail_type", "timestamp_accuracy_type", "timing_type")
     m = m.join(audit_ids, "file_id", "left")
 
     # Competitions: each document holding match data names a (code, season).
@@ -604,44 +618,38 @@ def reconcile_orphans(state: ModelState, load_time: _dt.datetime) -> Reconciliat
     resolvable = (
         ledger.where(F.col("table") == "event")
         .join(dims, (ledger["column"] == dims["column"]) & (ledger["raw_value"] == dims["dim_uid"]))
-        .select(ledger["pk_value"], ledger["column"], "dim")
+        .select(ledger["pk_value"], ledger["column"], ledger["raw_value"], "dim")
     )
     per_event = resolvable.groupBy(F.col("pk_value").alias("_uid")).agg(
         *[F.max(F.when(F.col("column") == c, F.col("dim"))).alias(f"_fill_{c}") for c in ("match_id", "player_id", "team_id")]
     )
-    joined = events.join(per_event, events["src_event_uid"] == per_event["_uid"], "left")
+    # Only the events that the ledger can repair are taken out of the event table.
+    named = events.join(per_event, events["src_event_uid"] == per_event["_uid"])
     key_of = {"match_id": "match_id", "player_id": "event_player_id", "team_id": "event_team_id"}
-    filled_any = F.lit(False)
-    cols = {}
+    filled_any, cols = F.lit(False), {}
     for column, key in key_of.items():
         fill = F.col(key).isNull() & F.col(f"_fill_{column}").isNotNull()
         filled_any = filled_any | fill
         cols[key] = F.when(fill, F.col(f"_fill_{column}")).otherwise(F.col(key))
-    marked = joined.withColumn("_filled", filled_any)
-    for key, expr in cols.items():
-        marked = marked.withColumn(key, expr)
-    marked = (
-        marked.withColumn("update_tms", F.when(F.col("_filled"), stamp).otherwise(F.col("update_tms")))
-        .withColumn("update_audit_id", F.when(F.col("_filled"), F.lit(audit_id).cast("bigint")).otherwise(F.col("update_audit_id")))
-    )
-    event_table = checkpointed(marked.select(*events.columns, "_filled"))
-    repaired = event_table.where("_filled").select(
-        "src_event_uid", "event_id", "match_id", "event_player_id", "event_team_id", "update_tms"
-    )
+    marked = named.select("*", filled_any.alias("_filled")).withColumns(cols).withColumns({
+        "update_tms": F.when(F.col("_filled"), stamp).otherwise(F.col("update_tms")),
+        "update_audit_id": F.when(F.col("_filled"), F.lit(audit_id).cast("bigint")).otherwise(F.col("update_audit_id")),
+    })
+    marked = checkpointed(marked.select(*events.columns, "_filled"))
+    changed = marked.where("_filled").drop("_filled")
+    repaired = changed.select("src_event_uid", "event_id", "match_id", "event_player_id", "event_team_id", "update_tms")
+    touched = event_parts.parts_in(changed)
+    untouched, rewritten = event_parts.split(events, touched)
+    table = rewritten.join(changed.select(F.col("event_id").alias("_done")), F.col("event_id") == F.col("_done"), "left_anti").unionByName(changed)
+    if touched is not None:
+        table = untouched.unionByName(table)
     # Retire ledger rows whose event now points at the named dimension row.
-    pointing = None
-    for column, key in key_of.items():
-        part = event_table.where(F.col(key).isNotNull() & F.col("src_event_uid").isNotNull()).select(
-            F.col("src_event_uid").alias("pk_value"), F.lit(column).alias("column"), F.col(key).alias("dim")
-        )
-        pointing = part if pointing is None else pointing.unionByName(part)
+    pointing = marked.select(F.col("src_event_uid").alias("pk_value"), F.explode(F.array(*[
+        F.struct(F.lit(column).alias("column"), F.col(key).alias("dim")) for column, key in key_of.items()
+    ])).alias("k")).select("pk_value", "k.column", "k.dim").where("dim is not null")
     resolved_rows = (
-        ledger.where(F.col("table") == "event")
-        .join(dims, (ledger["column"] == dims["column"]) & (ledger["raw_value"] == dims["dim_uid"]))
-        .select(ledger["table"], ledger["column"], ledger["raw_value"], ledger["pk_value"], "dim")
-        .join(pointing, ["pk_value", "column", "dim"], "left_semi")
-        .select("table", "column", "raw_value", "pk_value")
-        .distinct()
+        resolvable.join(pointing, ["pk_value", "column", "dim"], "left_semi")
+        .select(F.lit("event").alias("table"), "column", "raw_value", "pk_value").distinct()
     )
     orphans = ledger.join(resolved_rows, ["table", "column", "raw_value", "pk_value"], "left_anti")
     spark = events.sparkSession
@@ -654,8 +662,8 @@ def reconcile_orphans(state: ModelState, load_time: _dt.datetime) -> Reconciliat
         "file_tms", "file_name", "message",
     )
     audit_table = state["load_audit"].unionByName(audit)
-    table = event_table.drop("_filled")
     new_state = state.replace(event_state=table, orphan_key=orphans, load_audit=audit_table)
+    new_state.touched = state.touched | set(touched or ())
     return Reconciliation(repaired, table, orphans, audit, new_state)
 
 
@@ -698,14 +706,23 @@ def empty_state(state: ModelState) -> ModelState:
     return ModelState({name: (df if name == "code_value" else df.limit(0)) for name, df in state.tables.items()})
 
 
-def publish(state: ModelState, out_dir: str, tables: list[str] | None = None) -> None:
+def publish(
+    state: ModelState, out_dir: str, tables: list[str] | None = None, check: Callable[[], None] | None = None
+) -> None:
     """Writes model tables under ``out_dir`` (all, or the given ones), the audit log last.
 
+    ``check`` runs once the other tables are written; if it raises, nothing is published.
+
     A reader takes the folder as complete once ``load_audit`` exists in it, so a
     failure part-way leaves nothing that looks published; a rerun writes the same
     folder again.
     """
     names = [n for n in (tables or MODEL_TABLES) if n != "load_audit"]
     for name in names:
-        state[name].write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
+        if event_parts.PART in state[name].columns:
+            event_parts.write(state[name], state.touched, f"{out_dir}/{name}.parquet")
+        else:
+            state[name].write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
+    if check:
+        check()
     state["load_audit"].write.mode("overwrite").parquet(f"{out_dir}/load_audit.parquet")

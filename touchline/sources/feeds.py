@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import n_items
 from touchline.session import written
 from touchline.sources.xml_schemas import ANY_SCHEMA, CORRUPT_COLUMN, FEED_SCHEMAS, XML_OPTIONS
 
@@ -23,21 +24,29 @@ SQUADS_SUFFIX = "-squads.xml"
 RESULTS_SUFFIX = "-results.xml"
 F24_NAME_PATTERN = r"^srml-f24-g([0-9]+)-events\.xml$"
 
-#: Character sets of one byte a character besides ISO-8859-1, by their upper-cased names.
+#: Character sets of one byte a character, by their upper-cased names.
 SINGLE_BYTE_CHARSETS = (
-    *(f"ISO-8859-{n}" for n in (2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14, 15, 16)),
+    *(f"ISO-8859-{n}" for n in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14, 15, 16)),
     *(f"WINDOWS-{n}" for n in range(1250, 1259)),
-    "KOI8-R", "KOI8-U",
+    "KOI8-R", "KOI8-U", "US-ASCII", "ASCII", "ISO8859-1", "ISO_8859-1", "LATIN1", "LATIN-1",
 )
+#: The characters U+0080 to U+00FF, and what the same bytes mean in each of those sets.
+HIGH = bytes(range(128, 256))
+HIGH_LETTERS = {name: HIGH.decode(name, "replace") for name in SINGLE_BYTE_CHARSETS}
 
 #: Feed order inside one batch: dimensions first, then fixtures, then events.
 FEED_ORDER = {SQUADS: 0, RESULTS: 1, F24: 2}
 
-_DECLARED_CHARSET = r"""^\x{FEFF}?<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
+_DECLARED_CHARSET = r"""^(?:\x{EF}\x{BB}\x{BF}|\x{FE}\x{FF}|\x{FF}\x{FE})?<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
+#: First bytes of a text in two-byte units: a mark, or a zero byte beside ``<``.
+_WIDE = {"big": r"^(?:\x{FE}\x{FF}|\x{00}<)", "little": r"^(?:\x{FF}\x{FE}|<\x{00})"}
+#: Half of a character that needs two units, without its other half, and a last odd byte.
+_BROKEN_UNIT = r"(?<!D[89AB].. )\bD[C-F].. |\bD[89AB].. (?!D[C-F])|\b..$"
 #: What may stand before the root: white space, comments and processing instructions.
 _PROLOG = r"(?s)^((?:\s++|<!--.*?-->|<\?.*?\?>)*+)"
 _DECLARATION = r"^\x{FEFF}?(?:<\?xml\s[^>]*+>)?+"
 _DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?+>"
+_ENTITY = r"""<!ENTITY\s+([^\s%"']+)\s+(?:"([^"]*)"|'([^']*)')\s*>"""
 _NAME = r"[A-Za-z_:][A-Za-z0-9_.:-]*"
 
 
@@ -111,29 +120,35 @@ def drop_repeats(files: DataFrame) -> DataFrame:
     return files.join(written(repeated_file_ids(files), "repeats"), "file_id", "left_anti")
 
 
+def _head(content: Column) -> Column:
+    return F.decode(F.substring(content, 1, 1024), "ISO-8859-1")
+
+
 def declared_charset(content: Column) -> Column:
     """Upper-cased encoding of a leading XML declaration, else ``UTF-8``."""
-    found = F.regexp_extract(F.decode(content, "ISO-8859-1"), _DECLARED_CHARSET, 1)
+    found = F.regexp_extract(F.translate(_head(content), "\0", ""), _DECLARED_CHARSET, 1)
     return F.when(found == F.lit(""), F.lit("UTF-8")).otherwise(F.upper(found))
 
 
+def _wide_text(content: Column, little: Column) -> Column:
+    """Text of two-byte units; broken units become U+FFFD."""
+    units = F.regexp_replace(F.hex(content), "(..)(..)", F.when(little, F.lit("$2$1 ")).otherwise(F.lit("$1$2 ")))
+    mended = F.regexp_replace(F.regexp_replace(units, _BROKEN_UNIT, "FFFD "), "^FEFF | ", "")
+    return F.decode(F.unhex(mended), "UTF-16BE")
+
+
 def decode_text(content: Column, charset: Column) -> Column:
-    """Content decoded in its charset; invalid byte sequences become U+FFFD."""
-    as_utf8 = F.make_valid_utf8(content.cast("string"))
-    latin1 = F.decode(content, "ISO-8859-1")
-    high = bytes(range(128, 256))
-    single_byte = F
-    for name in SINGLE_BYTE_CHARSETS:
-        letters = high.decode(name, "replace")
-        single_byte = single_byte.when(charset == F.lit(name), F.translate(latin1, high.decode("latin-1"), letters))
+    """Content decoded in its charset; invalid byte sequences become U+FFFD.
+
+    Content in two-byte units is known by its first bytes; content that only claims to be
+    is read as UTF-8.  In a charset that is not known here the text is null.
+    """
+    letters = F.create_map(*[F.lit(x) for pair in HIGH_LETTERS.items() for x in pair])[charset]
+    little = _head(content).rlike(_WIDE["little"])
     return (
-        F.when(charset.isin("UTF-8", "UTF8"), as_utf8)
-        .when(charset.isin("ISO-8859-1", "ISO8859-1", "ISO_8859-1", "LATIN1", "LATIN-1"), latin1)
-        .when(charset.isin("US-ASCII", "ASCII"), F.regexp_replace(latin1, r"[\x{80}-\x{FF}]", "�"))
-        .when(charset == F.lit("UTF-16BE"), F.decode(content, "UTF-16BE"))
-        .when(charset == F.lit("UTF-16LE"), F.decode(content, "UTF-16LE"))
-        .when(charset == F.lit("UTF-16"), F.decode(content, "UTF-16"))
-        .otherwise(F.coalesce(single_byte, as_utf8))
+        F.when(little | _head(content).rlike(_WIDE["big"]), _wide_text(content, little))
+        .when(charset.isin("UTF-8", "UTF8") | charset.startswith("UTF-16"), F.make_valid_utf8(content.cast("string")))
+        .otherwise(F.call_function("translate", F.decode(content, "ISO-8859-1"), F.lit(HIGH.decode("latin-1")), letters))
     )
 
 
@@ -145,26 +160,22 @@ def with_text(files: DataFrame) -> DataFrame:
 
 
 def _body(text: Column) -> Column:
-    """The document without declaration and document type, which only stand at its start."""
-    return F.regexp_replace(F.regexp_replace(text, _DECLARATION, ""), _PROLOG + _DOCTYPE, "$1")
-
-
-def root_name(text: Column) -> Column:
-    """Name of the first element, else null."""
-    return F.nullif(F.regexp_extract(_body(text), _PROLOG + "<(" + _NAME + ")", 2), F.lit(""))
+    """The document without declaration and document type, whose own entities are put in."""
+    plain = F.regexp_replace(text, _DECLARATION, "")
+    body = F.regexp_replace(plain, _PROLOG + _DOCTYPE, "$1")
+    # The last definition first, as it may use earlier ones.
+    entities = F.reverse(F.regexp_extract_all(F.regexp_substr(plain, F.lit(_DOCTYPE)), F.lit(_ENTITY), F.lit(0)))
+    part = lambda e, i: F.regexp_extract(e, _ENTITY, i)
+    put_in = F.aggregate(
+        entities, body, lambda t, e: F.replace(t, F.concat(F.lit("&"), part(e, 1), F.lit(";")), F.concat(part(e, 2), part(e, 3)))
+    )
+    return F.when(text.contains("<!ENTITY"), F.coalesce(put_in, body)).otherwise(body)
 
 
 #: An element to put around a document, so that all that stands beside its root is read too.
 _AROUND = "delivered-document"
-_BESIDE_ROOT = f"xs_any ARRAY<STRING>, _VALUE STRING, {CORRUPT_COLUMN} STRING"
-
-
-def is_one_document(text: Column) -> Column:
-    """Whether the text is one well-formed XML document: one root, and no other text beside it."""
-    around = F.concat(F.lit(f"<{_AROUND}>"), _body(text), F.lit(f"</{_AROUND}>"))
-    read = F.from_xml(around, _BESIDE_ROOT, XML_OPTIONS | {"valueTag": "_VALUE", "wildcardColName": "xs_any"})
-    one = read[CORRUPT_COLUMN].isNull() & (F.size(read["xs_any"]) == 1) & read["_VALUE"].isNull()
-    return F.coalesce(one, F.lit(False))
+#: The root element of all feeds.
+ROOT = "Feed"
 
 
 def parse(files: DataFrame, schema: str = ANY_SCHEMA, doc_col: str = "doc") -> DataFrame:
@@ -176,11 +187,23 @@ def parse(files: DataFrame, schema: str = ANY_SCHEMA, doc_col: str = "doc") -> D
     """
     if "text" not in files.columns:
         files = with_text(files)
-    parsed = files.withColumn(doc_col, F.from_xml(F.col("text"), schema, XML_OPTIONS))
-    root = root_name(F.col("text"))
-    ok = (F.col("length") > 0) & F.col(f"{doc_col}.{CORRUPT_COLUMN}").isNull() & is_one_document(F.col("text"))
-    return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False))).withColumn(
-        "root", F.when(F.col("well_formed"), root)
+    # One pass reads the fields of a feed and whatever else stands at the top.
+    top = f"{ROOT} ARRAY<STRUCT<{schema}>>, xs_any ARRAY<STRING>, _VALUE STRING, {CORRUPT_COLUMN} STRING"
+    around = F.concat(F.lit(f"<{_AROUND}>"), _body(F.col("text")), F.lit(f"</{_AROUND}>"))
+    read = F.from_xml(around, top, XML_OPTIONS | {"valueTag": "_VALUE", "wildcardColName": "xs_any"})
+    # The generator keeps the optimizer from copying the parse into every later use.
+    parsed = files.select("*", F.explode(F.array(read)).alias("_read"))
+    feed, other = F.col(f"_read.{ROOT}"), F.col("_read.xs_any")
+    ok = (
+        (F.col("length") > 0) & F.col(f"_read.{CORRUPT_COLUMN}").isNull() & F.col("_read._VALUE").isNull()
+        & (n_items(feed) + n_items(other) == 1)
+    )
+    other_name = F.regexp_extract(F.element_at(other, 1), _PROLOG + "<(" + _NAME + ")", 2)
+    return parsed.select(
+        *files.columns,
+        F.when(n_items(feed) > 0, feed[0]).when(n_items(other) > 0, F.from_xml(other[0], schema, XML_OPTIONS)).alias(doc_col),
+        F.coalesce(ok, F.lit(False)).alias("well_formed"),
+        F.when(ok, F.when(n_items(feed) > 0, F.lit(ROOT)).otherwise(other_name)).alias("root"),
     )
 
 

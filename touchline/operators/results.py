@@ -25,14 +25,14 @@ TIMING_LISTS = (
 )
 
 
-def documents(docs: DataFrame) -> DataFrame:
-    """One row per ``SoccerDocument`` with its position ``d_pos`` and struct ``sd``."""
-    return docs.select(*FILE_COLS, F.posexplode("doc.SoccerDocument").alias("d_pos", "sd"))
+def documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``SoccerDocument`` with its position ``d_pos`` and struct ``sd``; ``keep`` names further columns to keep."""
+    return docs.select(*FILE_COLS, *keep, F.posexplode("doc.SoccerDocument").alias("d_pos", "sd"))
 
 
-def match_data(docs: DataFrame) -> DataFrame:
+def match_data(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per ``SoccerDocument/MatchData`` with document context."""
-    return documents(docs).select(*FILE_COLS, "d_pos", "sd", F.posexplode("sd.MatchData").alias("m_pos", "md"))
+    return documents(docs, *keep).select(*FILE_COLS, *keep, "d_pos", "sd", F.posexplode("sd.MatchData").alias("m_pos", "md"))
 
 
 def side_ref(team_data, side: str):
@@ -40,11 +40,12 @@ def side_ref(team_data, side: str):
     return last_where(team_data, lambda t: F.lower(t["_Side"]) == F.lit(side))["_TeamRef"]
 
 
-def matches(docs: DataFrame) -> DataFrame:
+def matches(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per ``MatchInfo`` with document, fixture and side context (timing ids raw)."""
-    md = match_data(docs).select("*", F.posexplode("md.MatchInfo").alias("i_pos", "mi"))
+    md = match_data(docs, *keep).select("*", F.posexplode("md.MatchInfo").alias("i_pos", "mi"))
     return md.select(
         *FILE_COLS,
+        *keep,
         "d_pos",
         "m_pos",
         "i_pos",
@@ -79,45 +80,44 @@ def matches(docs: DataFrame) -> DataFrame:
     )
 
 
+def _timing_entries(documents_in_file):
+    """The entries of a file's timing code lists, with their place, as one array."""
+
+    def entries(sd, d_pos):
+        lists = [
+            F.coalesce(F.transform(sd["TimingTypes"][outer][inner], lambda e, pos: F.struct(
+                d_pos.alias("d_pos"), pos.alias("pos"), F.lit(tag).alias("type"), e[id_attr].alias("id"), e["_name"].alias("name")
+            )), F.array())
+            for tag, (outer, inner), id_attr in TIMING_LISTS
+        ]
+        return F.concat(*lists)
+
+    return F.flatten(F.transform(documents_in_file, entries))
+
+
 def timing_types(docs: DataFrame) -> DataFrame:
     """Each file's three timing code lists as one tagged lookup: file_id, type, id, name."""
-    sd = documents(docs)
-    out = None
-    for tag, (outer, inner), id_attr in TIMING_LISTS:
-        entries = sd.select(
-            "file_id", "d_pos", F.posexplode(F.col("sd.TimingTypes")[outer][inner]).alias("pos", "e")
-        ).select(
-            "file_id",
-            "d_pos",
-            "pos",
-            F.lit(tag).alias("type"),
-            F.col("e")[id_attr].alias("id"),
-            F.col("e._name").alias("name"),
-        )
-        out = entries if out is None else out.unionByName(entries)
-    return out
+    return docs.select("file_id", F.explode(_timing_entries(F.col("doc.SoccerDocument"))).alias("e")).select("file_id", "e.*")
 
 
 def decoded_matches(docs: DataFrame) -> DataFrame:
     """Matches with their file's timing names; each matching list entry yields its own row.
 
     Ids match as text (an absent id matches an absent one, as in a frame merge),
-    and empty ids become null afterwards.
+    and empty ids become null afterwards.  A file brings its own lists, so names are
+    looked up within the row.
     """
-    m = matches(docs)
-    lookup = timing_types(docs)
+    m = matches(docs.withColumn("timing", _timing_entries(F.col("doc.SoccerDocument"))), "timing")
     for tag, col, name in (
         ("detail", "detail_id", "timing_detail_type"),
         ("timestamp_accuracy", "timestamp_accuracy_id", "timestamp_accuracy_type"),
         ("timing", "timing_id", "timing_type"),
     ):
-        part = lookup.where(F.col("type") == F.lit(tag)).select(
-            F.col("file_id").alias("_f"), F.col("id").alias("_id"), F.col("name").alias(name)
-        )
-        m = m.join(part, (m["file_id"] == part["_f"]) & m[col].eqNullSafe(part["_id"]), "left").drop("_f", "_id")
-    for col in ("detail_id", "timestamp_accuracy_id", "timing_id"):
-        m = m.withColumn(col, F.nullif(F.col(col), F.lit("")))
-    return m
+        hits = F.filter("timing", lambda e: (e["type"] == F.lit(tag)) & e["id"].eqNullSafe(F.col(col)))
+        m = m.select("*", F.explode_outer(F.transform(hits, lambda e: e["name"])).alias(name))
+    return m.drop("timing").withColumns({
+        col: F.nullif(F.col(col), F.lit("")) for col in ("detail_id", "timestamp_accuracy_id", "timing_id")
+    })
 
 
 def teams(docs: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ endings by the words they follow, so a word never seen has one too.
 
 Word counts cover the whole training part and are kept as a table.  Words frequent
 enough that there can be at most ``HEAD`` of them are sent to every task; the counts of
-all others are joined.  There are as many feature slots as distinct words or word pairs,
-so the weights grow with the input.  They are a table of blocks of slots.  Texts are cut
-into pieces of a fixed size, and a piece is given the weights of its own slots only.
+all others are joined.  There are as many feature slots as distinct words or word pairs.
+A history seen ``LEAST_USES`` times or more has weights of its own, so these grow with the
+input; rarer ones share the weights of their words' classes.  The weights are a table of
+blocks of slots.  Texts are cut into pieces of a fixed size, and a piece is given the
+weights of its own slots only.
 Weights are trained in rounds: each piece takes gradient steps, and the steps are averaged
 for the next round.
 """
@@ -37,6 +39,8 @@ SLOTS, BLOCK, PIECE = 1 << 12, 1 << 16, 1 << 20
 #: One in so many distinct word pairs is counted.
 PAIRS_COUNTED = 64
 FEATURES = 3
+#: A history used less often than this has no weights of its own.
+LEAST_USES = 16
 #: Tokens of one gradient step, and distinct words that a task remembers.
 STEP, MOST_WORDS = 16384, 600_000
 ROUNDS = 2
@@ -184,7 +188,7 @@ def text_pieces(docs: DataFrame, number: int) -> DataFrame:
             words, lengths = np.concatenate(held), np.concatenate(sizes)
             pair = history_slots(ids.hash[words], lengths, 1 << 50)[1]
             pairs = np.unique(pair[pair % PAIRS_COUNTED == 0])
-            columns = [lengths, words.astype(np.int32), np.array([word_key(w) for w in ids.words], np.int64), ids.hash, ids.shape]
+            columns = [lengths, words.astype(np.int32), np.array([word_key(w) for w in ids.words], np.int64), ids.hash.astype(np.uint32), ids.shape.astype(np.int16)]
             ids.forget()
             return pa.RecordBatch.from_arrays([
                 pa.array([piece], pa.int64()), pa.array([number], pa.int32()),
@@ -206,10 +210,12 @@ def text_pieces(docs: DataFrame, number: int) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, PIECES)
 
 
-def _piece_slots(row: dict, slots: int) -> tuple[np.ndarray, ...]:
-    """Word numbers, text lengths and history slots of a piece."""
+def _piece_slots(row: dict, slots: int, class_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Classes of a piece's words, the slots of their histories, and the slots that histories of the same classes share."""
     words, lengths = np.frombuffer(row["words"], np.int32), np.frombuffer(row["lengths"], np.int64)
-    return words, lengths, history_slots(np.frombuffer(row["hashes"], np.int64)[words], lengths, slots)
+    classes = class_of[np.frombuffer(row["shapes"], np.int16)][words]
+    own = history_slots(np.frombuffer(row["hashes"], np.uint32).astype(np.int64)[words], lengths, slots)
+    return classes, own, history_slots((classes + 1) * 0x9E3779B1, lengths, slots)
 
 
 def _weight_rows(rows: list[tuple]) -> pa.Table:
@@ -229,40 +235,70 @@ def _by_block(rows: DataFrame, function) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block", F.col("piece").asc_nulls_first()).mapInArrow(run, WEIGHTS)
 
 
-def piece_weights(pieces: DataFrame, weights: DataFrame, slots: int) -> DataFrame:
-    """The trained weights of the slots that each piece uses."""
+def _used_slots(pieces: DataFrame, slots: int, class_of: np.ndarray, counted: bool = False) -> DataFrame:
+    """The slots that each piece uses and, if ``counted``, how often (255 at most), one row a block."""
 
-    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                own = np.unique(_piece_slots(row, slots)[2])
-                cuts = zip(*runs(own // BLOCK))
+                used = np.sort(np.concatenate(_piece_slots(row, slots, class_of)[1:]), axis=None)
+                starts, ends = runs(used)
+                own, times = used[starts], np.minimum(ends - starts, 255).astype(np.uint8)
                 yield from _weight_rows([
-                    (own[a] // BLOCK, row["piece"], (own[a:b] % BLOCK).astype(np.uint16).tobytes(), None, None) for a, b in cuts
+                    (own[a] // BLOCK, row["piece"], (own[a:b] % BLOCK).astype(np.uint16).tobytes(), None, times[a:b].tobytes() if counted else None)
+                    for a, b in zip(*runs(own // BLOCK))
                 ]).to_batches()
 
+    return pieces.select("piece", "words", "lengths", "hashes", "shapes").mapInArrow(run, WEIGHTS)
+
+
+def first_weights(pieces: DataFrame, class_of: np.ndarray, prior: np.ndarray, slots: int, least: int = LEAST_USES) -> DataFrame:
+    """Untrained weights of all slots that ``pieces`` use ``least`` times or more."""
+
+    def keep(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        total = np.zeros(BLOCK, np.int64)
+        for _, _, at, _, times in rows:
+            total[np.frombuffer(at, np.uint16)] += np.frombuffer(times, np.uint8)
+        at = np.flatnonzero(total >= least)
+        own = np.zeros((len(at), CLASSES), np.float16)
+        own[at + block * BLOCK < slots] = prior
+        yield block, None, at.astype(np.uint16).tobytes(), own.tobytes(), None
+
+    return _written_apart(_by_block(_used_slots(pieces, slots, class_of, True), keep), WEIGHTS, 4, "text-weights")
+
+
+def piece_weights(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, slots: int) -> DataFrame:
+    """The weights of those slots of each piece that have any."""
+
     def give(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         known, values = np.zeros(BLOCK, bool), np.zeros((BLOCK, CLASSES), np.float16)
         for _, piece, at, own, _ in rows:
             at = np.frombuffer(at, np.uint16)
             if piece is None:
-                known[at], values[at] = True, np.frombuffer(own, np.float32).reshape(-1, CLASSES)
+                known[at], values[at] = True, np.frombuffer(own, np.float16).reshape(-1, CLASSES)
             elif len(at := at[known[at]]):
                 yield block, piece, at.tobytes(), values[at].tobytes(), None
 
-    asked = pieces.select("piece", "words", "lengths", "hashes").mapInArrow(used, WEIGHTS)
-    return _by_block(asked.unionByName(weights), give)
+    return _by_block(_used_slots(pieces, slots, class_of).unionByName(weights), give)
 
 
-def _own_weights(slots_used: np.ndarray, given: pa.Table, prior: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct slots of a piece, the place of each token's slots among them, and their weights."""
-    distinct, place = np.unique(slots_used, return_inverse=True)
-    own = np.zeros((len(distinct), CLASSES), np.float32)
-    own[distinct < slots] = prior
-    for row in given.to_pylist():
-        at = np.frombuffer(row["at"], np.uint16).astype(np.int64) + row["block"] * BLOCK
-        own[np.searchsorted(distinct, at)] = np.frombuffer(row["weights"], np.float16).reshape(-1, CLASSES)
-    return distinct, place.reshape(slots_used.shape), own
+def _own_weights(own_slots: np.ndarray, shared: np.ndarray, given: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots given to a piece, the place of each token's features among them, and their weights.
+
+    A feature without weights takes its classes' shared ones, and where these are
+    missing too, one of two more rows: the classes' frequencies for the last word, else zeros.
+    """
+    rows = sorted(given.select(["block", "at", "weights"]).to_pylist(), key=lambda row: row["block"])
+    distinct = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r["at"], np.uint16) + np.int64(r["block"] * BLOCK) for r in rows)])
+    values = [np.frombuffer(r["weights"], np.float16).reshape(-1, CLASSES) for r in rows]
+    weights = np.concatenate([*values, prior[None], np.zeros((1, CLASSES))]).astype(np.float32)
+    ends = np.append(distinct, np.iinfo(np.int64).max)
+    place = np.searchsorted(ends, own_slots)
+    rare = ends[place] != own_slots
+    instead = shared[rare]
+    found = np.searchsorted(ends, instead)
+    place[rare] = np.where(ends[found] == instead, found, len(distinct) + (np.nonzero(rare)[0] > 0))
+    return distinct, place, weights
 
 
 def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, prior: np.ndarray, slots: int) -> DataFrame:
@@ -271,11 +307,10 @@ def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, pri
     def learn(piece: pa.Table, given: pa.Table) -> pa.Table:
         rows = []
         for row in piece.to_pylist():
-            words, _, found = _piece_slots(row, slots)
-            classes = class_of[np.frombuffer(row["shapes"], np.int64)[words]]
-            distinct, place, own = _own_weights(found, given, prior, slots)
-            used = np.zeros(len(distinct), np.float32)
-            for at in range(0, len(words), STEP):
+            classes, found, shared = _piece_slots(row, slots, class_of)
+            distinct, place, own = _own_weights(found, shared, given, prior)
+            used = np.zeros(len(own), np.float32)
+            for at in range(0, len(classes), STEP):
                 part = place[:, at : at + STEP]
                 error = -np.exp(class_scores(own, part))
                 error[np.arange(part.shape[1]), classes[at : at + STEP]] += 1
@@ -286,6 +321,8 @@ def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, pri
                     used[slot] += ends - starts
                     own[slot] += np.add.reduceat(error[order], starts, axis=0) / (2 * FEATURES * np.sqrt(used[slot] + 10)[:, None])
             own = own.astype(np.float16)
+            changed = np.flatnonzero(used[: len(distinct)])
+            distinct, own, used = distinct[changed], own[changed], used[changed]
             for a, b in zip(*runs(distinct // BLOCK)):
                 at = (distinct[a:b] % BLOCK).astype(np.uint16)
                 rows.append((distinct[a] // BLOCK, row["piece"], at.tobytes(), own[a:b].tobytes(), used[a:b].tobytes()))
@@ -296,16 +333,16 @@ def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, pri
         for _, piece, at, own, used in rows:
             at = np.frombuffer(at, np.uint16)
             if piece is None:
-                total[at], before[at] = np.frombuffer(own, np.float32).reshape(-1, CLASSES), True
+                total[at], before[at] = np.frombuffer(own, np.float16).reshape(-1, CLASSES), True
                 continue
             used = np.frombuffer(used, np.float32)
             total[at[before[at]]], before[at] = 0, False
             total[at] += np.frombuffer(own, np.float16).reshape(-1, CLASSES) * used[:, None]
             times[at] += used
         at = np.flatnonzero(before | (times > 0))
-        yield block, None, at.astype(np.uint16).tobytes(), (total[at] / np.maximum(times[at], 1)[:, None]).tobytes(), None
+        yield block, None, at.astype(np.uint16).tobytes(), (total[at] / np.maximum(times[at], 1)[:, None]).astype(np.float16).tobytes(), None
 
-    given = piece_weights(pieces, weights, slots)
+    given = piece_weights(pieces, weights, class_of, slots)
     steps = pieces.select("piece", "words", "lengths", "hashes", "shapes").groupBy("piece").cogroup(given.groupBy("piece")).applyInArrow(learn, WEIGHTS)
     return _written_apart(_by_block(steps.unionByName(weights), average), WEIGHTS, 4, "text-weights")
 
@@ -338,13 +375,13 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     seen = pieces.where(F.col("round") < rounds).select(F.explode("pairs").alias("pair")).distinct().count() * PAIRS_COUNTED
     slots = max(SLOTS, 1 << int(max(seen, distinct)).bit_length())
     prior = np.log((in_class[:, 0] + 1) / (total + CLASSES)).astype(np.float32)
-    weights = docs.sparkSession.createDataFrame([], WEIGHTS)
+    weights = first_weights(pieces.where(F.col("round") < rounds), class_of, prior, slots)
     for r in range(rounds):
         weights = train_round(pieces.where(F.col("round") == r), weights, class_of, prior, slots)
 
     class_size = np.log10(in_class[:, 0] + SMOOTH * (in_class[:, 1] + 1))
     base_size = float(np.log10(total + SMOOTH * (distinct + 1)))
-    parts = written(_scored_parts(pieces, piece_weights(pieces, weights, slots), class_of, prior, slots, class_size, head_keys, head_counts), "text-scores")
+    parts = written(_scored_parts(pieces, piece_weights(pieces, weights, class_of, slots), class_of, prior, slots, class_size, head_keys, head_counts), "text-scores")
     rare = parts.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select("row", "w.keys", "w.times")
     known = rare.join(words.where(F.col("n") < F.lit(float(least))).select(F.col("key").alias("keys"), "n"), "keys", "left")
     log_count = F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))
@@ -372,14 +409,14 @@ def _scored_parts(pieces, given, class_of, prior, slots, class_size, head_keys,
     def score(piece: pa.Table, given: pa.Table) -> pa.Table:
         tables = []
         for row in piece.to_pylist():
-            words, lengths, found = _piece_slots(row, slots)
+            words, lengths = np.frombuffer(row["words"], np.int32), np.frombuffer(row["lengths"], np.int64)
             keys = np.frombuffer(row["keys"], np.int64)
             logs = np.full(len(keys), np.nan)  # a rare word's log is NaN
             if len(head_keys):
                 at = np.minimum(np.searchsorted(head_keys, keys), len(head_keys) - 1)
                 logs = np.where(head_keys[at] == keys, np.log10(head_counts[at] + SMOOTH), np.nan)
-            classes = class_of[np.frombuffer(row["shapes"], np.int64)[words]]
-            _, place, own = _own_weights(found, given, prior, slots)
+            classes, found, shared = _piece_slots(row, slots, class_of)
+            _, place, own = _own_weights(found, shared, given, prior)
             class_log = -class_size[classes]
             for at in range(0, len(words), STEP):
                 true = classes[at : at + STEP]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from collections import Counter
@@ -87,6 +88,50 @@ def test_main_text_on_unseen_layouts():
     assert main_text.main_text("", model) == ""
 
 
+def test_main_text_of_short_and_unnamed_pages():
+    model, long = main_text.trained_model(), "The river is long and cold in the winter months. " * 5
+    menu, footer = "<nav><a href=/>Home</a><a href=/n>News</a></nav>", "<footer>All rights reserved</footer>"
+    for page, expected in (
+        (f"{menu}<article><p>The shop is closed on Monday.</p></article>{footer}", "The shop is closed on Monday."),
+        (f"<html><body>{menu}<article>The shop is closed.</article>{footer}</body></html>", "The shop is closed."),
+        (f"<div id=wrap><p>{long}</p><p>{long}</p></div>", f"{long}{long}".strip()),
+        (f"<html><body><div id=wrap><p>{long}</p><p>{long}</p></div></body></html>", f"{long}{long}".strip()),
+        ("<p>Hello there.</p>", "Hello there."),
+        (f"{menu}{footer}", ""),
+    ):
+        assert main_text.main_text(page, model) == expected
+
+
+def test_exact_main_text_of_unseen_pages():
+    model, rng, exact = main_text.trained_model(), random.Random(78), 0
+    for _ in range(200):
+        page = main_text.labelled_page(rng)
+        nodes = main_text.read_page(page)
+        truth = sorted((place, text) for n in nodes if n.truth for place, text in n.pieces)
+        kept = main_text.main_nodes(nodes, model)
+        exact += "".join(t for _, t in truth).split() == "".join(
+            t for _, t in sorted((place, text) for n, k in zip(nodes, kept) if k for place, text in n.pieces)).split()
+    assert exact / 200 > 0.75
+
+
+def test_tree_marginals_against_all_states():
+    model = main_text.TreeModel()
+    model.edge = np.array([[0.7, -0.4], [-1.1, 0.9]])
+    parents, evidence = [-1, 0, 0, 1, 1, 2], [0.3, -0.8, 0.5, 1.2, -0.1, -0.6]
+    model.weights |= {f"f{i}": e for i, e in enumerate(evidence)}
+    weight = np.zeros((6, 2))
+    for states in itertools.product((0, 1), repeat=6):
+        w = np.exp(sum(e * s for e, s in zip(evidence, states)) + sum(model.edge[states[parents[i]], states[i]] for i in range(1, 6)))
+        weight[range(6), states] += w
+    found, _ = model.marginals([main_text.Node(p, "div", []) for p in parents], [[f"f{i}"] for i in range(6)])
+    assert np.allclose(found, weight[:, 1] / weight.sum(axis=1))
+
+
+def test_deeply_nested_pages():
+    page = "<div>" * 100_000 + "</p>" * 100_000 + "x"
+    assert len(main_text.read_page(page)) == 100_001
+
+
 @pytest.mark.parametrize("head", ["<head><title>T</title>", "<html><head><meta charset=utf-8><noscript><img src=a></noscript><title>T</title>\n"])
 def test_main_text_after_an_open_head(head):
     article = f"<article><h1>Stone</h1><p>{'The river is long and cold. ' * 8}</p></article>"

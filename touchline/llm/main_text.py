@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -34,12 +35,16 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements that say what their whole content is.
+SECTIONS = {"article", "main", "nav", "header", "footer", "aside", "form"}
 #: Starting one of these ends an open one of the same group.
 ENDS = {t: {"p"} for t in ("p", "div", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "table", "blockquote", "pre", "section", "article",
                            "aside", "nav", "header", "footer", "form", "main", "figure", "hr", "dl", "address", "fieldset", "details")}
 ENDS |= {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An end tag or an implied end does not reach beyond these.
 WALLS = {"li": {"ul", "ol"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}, "dd": {"dl"}, "dt": {"dl"}}
+#: Evidence that settles a node's state, and the least chance of a page's only main block.
+GIVEN, DOUBT = "given", 0.02
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -61,6 +66,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "page", [])]
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.counts: Counter[str] = Counter()
         self.links = self.hidden = self.place = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -89,6 +95,7 @@ class PageReader(HTMLParser):
             at = len(self.nodes) - 1
             self.place += 1
         self.open.append((tag, at))
+        self.counts[tag] += 1
         self.links += tag == "a"
         self.hidden += tag in HIDDEN
 
@@ -99,6 +106,8 @@ class PageReader(HTMLParser):
         self._end(tag)
 
     def _end(self, tag: str) -> None:
+        if not self.counts[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self._cut(i)
@@ -108,6 +117,7 @@ class PageReader(HTMLParser):
 
     def _cut(self, i: int) -> None:
         for tag, _ in self.open[i:]:
+            self.counts[tag] -= 1
             self.links -= tag == "a"
             self.hidden -= tag in HIDDEN
             self.place += tag not in INLINE
@@ -135,16 +145,21 @@ def read_page(html: str) -> list[Node]:
 
 
 def node_features(nodes: list[Node]) -> list[list[str]]:
-    """Evidence of each node: names, text length and link share of its whole subtree and of its own text."""
+    """Evidence of each node: its names, its section, text length, and its whole subtree's length, links and share of the page."""
     own = [sum(len(t.strip()) for _, t in n.pieces) for n in nodes]
     size, linked = own[:], [n.linked for n in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         size[nodes[i].parent] += size[i]
         linked[nodes[i].parent] += linked[i]
-    out = []
+    marked = "beside an article: " if any(n.tag in ("article", "main") for n in nodes) else "no article: "
+    out, section = [], []
     for i, n in enumerate(nodes):
         found = ["any", f"tag={n.tag}", f"own={min(own[i], 4095).bit_length() // 2}", f"size={min(size[i], 65535).bit_length() // 2}"]
         found.append(f"links={round(4 * linked[i] / size[i]) if size[i] else 'none'}")
+        found.append(f"share={round(4 * size[i] / size[0]) if size[0] else 'none'}")
+        found.append(f"{marked}{n.tag}")
+        section.append(n.tag if n.tag in SECTIONS or not i else section[n.parent])
+        found.append(f"within={section[i]}")
         found.extend(f"name={w}" for w in set(n.names))
         out.append(found)
     return out
@@ -154,7 +169,7 @@ class TreeModel:
     """Weights of node evidence and of the four parent-child states."""
 
     def __init__(self) -> None:
-        self.weights: dict[str, float] = {}
+        self.weights: dict[str, float] = {GIVEN: 30.0}
         self.edge = np.zeros((2, 2))
 
     def marginals(self, nodes: list[Node], features: list[list[str]]) -> tuple[list[float], np.ndarray]:
@@ -200,6 +215,7 @@ def labelled_page(rng: random.Random) -> str:
     text = lambda: ". ".join(words(1, 25).capitalize() for _ in range(rng.choice((1, 1, 2, 3, 5, 8, 40)))) + rng.choice((".", ".", "!", ",", "", ""))
     blurb = lambda: ". ".join(words(1, 20).capitalize() for _ in range(rng.randint(1, 3))) + rng.choice((".", "!", ""))
     links = lambda: "<ul>" + "".join(f'<li><a href="/{word()}">{words(1, 4)}</a></li>' for _ in range(rng.randint(2, 8))) + "</ul>"
+    few = lambda: " | ".join(f"<a href=/{word()}>{words(1, 2)}</a>" for _ in range(rng.randint(1, 5)))
     named = lambda *names: f' {rng.choice(("class", "id"))}="{rng.choice(names)}"'
 
     def prose() -> str:
@@ -217,7 +233,7 @@ def labelled_page(rng: random.Random) -> str:
 
     def beside() -> str:
         return rng.choice((
-            lambda: f"<nav>{links()}</nav>", lambda: f"<div{named('menu', 'navbar', 'nav', 'breadcrumb', 'navigation')}>{links()}</div>",
+            lambda: f"<nav>{links()}</nav>", lambda: f"<nav>{few()}</nav>", lambda: f"<div{named('menu', 'nav', 'topbar')}>{few()}</div>", lambda: f"<div{named('menu', 'navbar', 'nav', 'breadcrumb', 'navigation')}>{links()}</div>",
             lambda: f"<div{named('ad', 'ads', 'advert', 'advertisement', 'sponsored', 'promo', 'banner')}>{rng.choice((blurb, lambda: words(3, 12)))()}</div>",
             lambda: f"<aside{rng.choice(('', named('sidebar', 'widget')))}><h3>{words(1, 4)}</h3>{rng.choice((links(), f'<p>{blurb()}</p>'))}</aside>",
             lambda: f"<div{named('sidebar', 'related', 'widget', 'recommended')}><h3>{words(1, 3)}</h3><p>{blurb()}</p>{links()}</div>",
@@ -231,25 +247,39 @@ def labelled_page(rng: random.Random) -> str:
         tag = rng.choice(("section", "div", "ol"))
         return f"<{tag}{named('comments', 'comment-list', 'responses', 'discussion')} data-main=0><h3>{words(1, 3)}</h3>{''.join(each() for _ in range(rng.randint(1, 6)))}</{tag}>"
 
-    inner = f"<h1>{words(2, 14)}</h1>" * (rng.random() < 0.8) + prose()
-    if rng.random() < 0.3:
-        inner += beside().replace(">", " data-main=0>", 1)
-        inner += prose()
-    if rng.random() < 0.2:
-        inner += comments()
+    apart = lambda part: part.replace(">", " data-main=0>", 1)
+    if rng.random() < 0.25:  # a note of a sentence or two
+        inner = f"<h1>{words(1, 6)}</h1>" * (rng.random() < 0.4) + rng.choice((f"<p>{blurb()}</p>", f"<p>{blurb()}</p><p>{blurb()}</p>", blurb()))
+    else:
+        inner = f"<h1>{words(2, 14)}</h1>" * (rng.random() < 0.8) + prose()
+        if rng.random() < 0.3:
+            inner += apart(beside()) + prose()
+        if rng.random() < 0.2:
+            inner += comments()
     main = rng.choice((
         lambda: f"<article data-main=1>{inner}</article>", lambda: f"<article data-main=1>{inner}</article>", lambda: f"<main data-main=1>{inner}</main>",
         lambda: f"<main><article data-main=1>{inner}</article></main>",
         lambda: f"<div{named('content', 'post', 'entry', 'article', 'story', 'main', 'post-body', 'article-body', 'text')} data-main=1>{inner}</div>",
         lambda: f"<div><section data-main=1>{inner}</section></div>",
+        lambda: f"<div{rng.choice(('', named('wrap', 'wrapper', 'page', 'container', 'outer', word())))} data-main=1>{inner}</div>",
     ))()
     head = f"<header><a href=/>{words(1, 3)}</a><p>{words(2, 9)}</p></header>" * (rng.random() < 0.5)
-    foot = rng.choice((f"<footer>&copy; {words(1, 3)} &middot; {blurb()}</footer>", f"<div{named('footer', 'copyright', 'legal')}>{blurb()}</div>"))
-    before, after = ("".join(beside() for _ in range(rng.randint(0, 3))) for _ in range(2))
-    body = f"{head}{before}{main}{comments() if rng.random() < 0.4 else ''}{after}{foot}"
-    if rng.random() < 0.25:  # a page without its outer elements
+    foot = rng.choice((
+        f"<footer>&copy; {words(1, 3)} &middot; {blurb()}</footer>", f"<footer>{rng.choice(('', '&copy; '))}{words(1, 3)}</footer>",
+        f"<footer><p>{words(1, 9)}</p></footer>", f"<div{named('footer', 'copyright', 'legal')}>{blurb()}</div>", "",
+    ))
+    before, after = ("".join(beside() for _ in range(rng.choice((0, 0, 1, 1, 2, 3)))) for _ in range(2))
+    said = comments() if rng.random() < 0.3 else ""
+    body = f"{head}{before}{main}{said}{after}{foot}"
+    kind = rng.random()
+    if kind < 0.25:  # a page without its outer elements
         return body
-    return f"<!DOCTYPE html><html><head><title>{words(2, 9)}</title><style>p{{margin:0}}</style></head><body>{body}</body></html>"
+    start = f"<!DOCTYPE html><html><head><title>{words(2, 9)}</title><style>p{{margin:0}}</style></head>"
+    if kind < 0.4:  # one container, or the body itself, holds the text and all that stands around it
+        around = [apart(part) if part else "" for part in (head, beside() if before else "", beside() if after else "", foot)]
+        held = f"{around[0]}{around[1]}{inner}{said}{around[2]}{around[3]}"
+        return f"{start}<body data-main=1>{held}</body></html>" if kind < 0.32 else f"{start}<body><div{named('wrap', 'page', 'container')} data-main=1>{held}</div></body></html>"
+    return f"{start}<body>{body}</body></html>"
 
 
 @lru_cache(maxsize=4)
@@ -263,13 +293,29 @@ def trained_model(pages: int = 500, rounds: int = 4, seed: int = 11) -> TreeMode
     return model
 
 
+def main_nodes(nodes: list[Node], model: TreeModel, doubt: float = DOUBT) -> list[bool]:
+    """Which nodes belong to the main text.
+
+    Few pages have none, so where no text is more likely main than not, the likeliest
+    block is taken as given, if its chance is above ``doubt``, and the others are judged anew.
+    """
+    features = node_features(nodes)
+    found, _ = model.marginals(nodes, features)
+    filled = [i for i, n in enumerate(nodes) if any(t.strip() for _, t in n.pieces)]
+    if filled and max(found[i] for i in filled) <= 0.5:
+        best = max(filled, key=found.__getitem__)
+        if found[best] > doubt:
+            features[best] = [*features[best], GIVEN]
+            found, _ = model.marginals(nodes, features)
+    return [p > 0.5 for p in found]
+
+
 def main_text(html: str, model: TreeModel) -> str:
     """The page's main text: blocks in page order, joined by one space."""
     nodes = read_page(html)
-    found, _ = model.marginals(nodes, node_features(nodes))
     blocks: dict[int, list[str]] = {}
-    for node, p in zip(nodes, found):
-        if p > 0.5:
+    for node, kept in zip(nodes, main_nodes(nodes, model)):
+        if kept:
             for place, text in node.pieces:
                 blocks.setdefault(place, []).append(text)
     return " ".join(filter(None, (" ".join("".join(b).split()) for _, b in sorted(blocks.items()))))

@@ -625,3 +625,20 @@ def test_team_details_upsert_matches_plain_reading(spark, scale):
         row = got[uid]
         assert (row.name, row.official_name, row.short_name, row.symid, row.founded_year, row.region,
                 names.get(row.country_id)) == vals, uid
+
+
+def test_recorded_deliveries_are_not_loaded_again(spark, tmp_path):
+    from touchline.plans import tracked_loads
+    from touchline.plans.load_queries import load_f24_deliveries
+
+    root, first, after = str(data_root() / "sf0.001"), str(tmp_path / "run"), str(tmp_path / "warehouse")
+    files = spark.read.parquet(f"{root}/feed_file.parquet")
+    none = tracked_loads.taken_deliveries(spark, root)
+    state, taken = tracked_loads.load_new_events(loads.ModelState.read(spark, root), files, none, LOAD_TIME, first)
+    assert none.count() == 0 and taken.count() > 0
+    loads.publish(state, after)
+    taken.write.parquet(f"{after}/{tracked_loads.TAKEN}.parquet")
+    files.write.parquet(f"{after}/feed_file.parquet")
+    again = load_f24_deliveries(spark, after).select("src_event_uid", "event_id")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(
+        map(tuple, state["event_state"].select("src_event_uid", "event_id").collect()), key=str)

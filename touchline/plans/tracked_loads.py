@@ -12,7 +12,7 @@ from touchline.operators import merge
 from touchline.plans import loads
 from touchline.session import new_run_dir
 from touchline.sources import feeds
-from touchline.sources.tables import Warehouse, read_table
+from touchline.sources.tables import Warehouse, path_exists, read_table
 
 #: Deliveries taken so far: the run that took each, and its audit row.
 TAKEN_SCHEMA = "file_id bigint, run int, audit_id bigint"
@@ -20,6 +20,13 @@ TAKEN = "taken_delivery"
 FEED_LOADS = ((feeds.SQUADS, loads.load_squads), (feeds.RESULTS, loads.load_results), (feeds.F24, loads.load_f24))
 
 
+def taken_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries that earlier runs recorded in ``folder``; none where no run has written there."""
+    if path_exists(spark, f"{folder}/{TAKEN}.parquet"):
+        return read_table(spark, folder, TAKEN)
+    return spark.createDataFrame([], TAKEN_SCHEMA)
+
+
 def load_new_events(
     state: loads.ModelState, files: DataFrame, taken: DataFrame, load_time: _dt.datetime, out_dir: str
 ) -> tuple[loads.ModelState, DataFrame]:

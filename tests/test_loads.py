@@ -656,3 +656,8 @@ def _first_load(spark):
 
 def test_event_ids_are_not_sent_to_every_task(spark):
     assert "BroadcastHashJoin" not in _plan(_first_load(spark)["event_state"])
+
+
+def test_key_checks_send_no_table_to_every_task(spark):
+    state = _first_load(spark)
+    assert "BroadcastHashJoin" not in _plan(broken_keys(state.tables, ["team_state", "roster_state", "fixture_state"], 0))

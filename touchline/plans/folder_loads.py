@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import f24, results, squads
+from touchline.operators import f24, merge, results, squads
 from touchline.plans import loads
 from touchline.session import new_run_dir
 from touchline.sources import feeds
@@ -51,6 +51,6 @@ def delivered_ids(files: DataFrame, sink: ingest.DeliveryIngest) -> DataFrame:
     for kind, (table, uid, key) in KINDS.items():
         last = uids[kind].where("src_uid is not null").groupBy("src_uid").agg(F.max_by("file_id", F.struct(*loads.ARRIVAL)).alias("file_id"))
         known = state[table].groupBy(F.col(uid).alias("src_uid")).agg(F.min(key).alias("model_id"))
-        rows = last.join(known, "src_uid", "left").select(F.lit(kind).alias("kind"), "src_uid", "file_id", "model_id")
+        rows = last.join(merge.shuffled(known), "src_uid", "left").select(F.lit(kind).alias("kind"), "src_uid", "file_id", "model_id")
         found = rows if found is None else found.unionByName(rows)
     return found

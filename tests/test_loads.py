@@ -661,3 +661,10 @@ def test_event_ids_are_not_sent_to_every_task(spark):
 def test_key_checks_send_no_table_to_every_task(spark):
     state = _first_load(spark)
     assert "BroadcastHashJoin" not in _plan(broken_keys(state.tables, ["team_state", "roster_state", "fixture_state"], 0))
+
+
+def test_repaired_events_are_not_sent_to_every_task(spark):
+    later = _warehouse(spark, [(1, "srml-nl1-2024-squads.xml", 5, SQUADS)])
+    state = loads.load_squads(_first_load(spark), Warehouse(spark, later).feed_files(), LOAD_TIME).state
+    stored = state["event_state"].localCheckpoint()
+    assert "BroadcastHashJoin" not in _plan(loads.reconcile_orphans(state.replace(event_state=stored), LOAD_TIME).events)

@@ -668,3 +668,7 @@ def test_repaired_events_are_not_sent_to_every_task(spark):
     state = loads.load_squads(_first_load(spark), Warehouse(spark, later).feed_files(), LOAD_TIME).state
     stored = state["event_state"].localCheckpoint()
     assert "BroadcastHashJoin" not in _plan(loads.reconcile_orphans(state.replace(event_state=stored), LOAD_TIME).events)
+
+
+def test_delivered_qualifiers_are_unpacked_once(spark):
+    assert "Generate" not in _plan(_first_load(spark)["qualifier_state"])

@@ -672,3 +672,11 @@ def test_repaired_events_are_not_sent_to_every_task(spark):
 
 def test_delivered_qualifiers_are_unpacked_once(spark):
     assert "Generate" not in _plan(_first_load(spark)["qualifier_state"])
+
+
+def test_events_are_resolved_once_before_numbering(spark, monkeypatch):
+    plans = []
+    number = loads.merge.assign_surrogate_keys
+    monkeypatch.setattr(loads.merge, "assign_surrogate_keys", lambda rows, *a: plans.append((a[1], _plan(rows))) or number(rows, *a))
+    _first_load(spark)
+    assert [name for name, plan in plans if name == "event_id" and "Join" not in plan] == ["event_id"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -205,6 +206,16 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(language_model.class_scores(weights, slots)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_near_duplicates_hold_few_variants_at_once():
+    lower = [np.array(simhash.masks(simhash.LOWER, 2 - k), np.uint64) for k in range(3)]
+    prints = np.random.default_rng(4).integers(0, 2**64, simhash.HELD // len(lower[0]), np.uint64)
+    tracemalloc.start()
+    simhash._meetings(prints, prints * 0, np.zeros(len(prints), np.int64), lower, simhash.MAX_BITS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64e6
+
+
 def test_personal_data_patterns_and_segments():
     text = "mail a.b@c.example.org, ip 10.0.0.255 not 10.0.0.256; card 4242-4242-4242-4242; call +1 (555) 010-9999."  # made-up values
     spans = personal_data.pattern_spans(text)

@@ -27,7 +27,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 UPPER, LOWER = 16, 48
 #: Rows of upper variants that one task sorts, and variants that it holds at once.
-TASK_ROWS, HELD = 4_000_000, 3_000_000
+TASK_ROWS, HELD = 4_000_000, 500_000
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:

@@ -97,13 +97,15 @@ def match_attributes(text: str) -> Iterator[tuple[str | None, str, str, str]]:
     """``g_id, name, value, source`` of every attribute that each MatchInfo has or inherits.
 
     Where a name occurs on several levels, the outermost element's value holds.
+    Namespace declarations are no attributes.
     """
     for document in element_tree(text).findall("SoccerDocument"):
         for match in document.findall("MatchData"):
             for info in match.findall("MatchInfo"):
                 held = {n: (v, e.tag) for e in (info, match, document) for n, v in e.attrib.items()}
                 for name, (value, source) in held.items():
-                    yield match.get("uID"), name, value, source
+                    if name.split(":")[0] != "xmlns":
+                        yield match.get("uID"), name, value, source
 
 
 def inherit_match_attributes(spark: SparkSession, root: str) -> DataFrame:

@@ -216,6 +216,25 @@ def test_near_duplicates_hold_few_variants_at_once():
     assert peak < 64e6
 
 
+def test_few_rows_are_joined_with_near_duplicates_to_drop(spark):
+    ids = spark.range(0, 200_000, 10)
+    doubtful = spark.range(-5, 200_000).where(simhash.maybe_among(ids)(F.col("id")))
+    assert doubtful.join(ids, "id").count() == 20_000
+    assert doubtful.count() < 30_000
+    assert spark.range(50).where(simhash.maybe_among(ids.limit(0))(F.col("id"))).count() == 0
+
+
+def test_tokenizer_memory_is_bounded_and_keeps_frequent_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 1000)
+    words = packing.WordTokenizer(packing.default_tokenizer())
+    text = " ".join(f"{a}{b}" for a, b in itertools.product("river stone cloud".split(), range(1200))).encode()
+    first = words.ids(b"green house")
+    for at in range(0, len(text), 2000):
+        words.ids(text[at : at + 2000])
+    assert b"green" in words.known and words.ids(b"green house") == first
+    assert len(words.known) <= 1000 and len(words.parts) <= 1000
+
+
 def test_personal_data_patterns_and_segments():
     text = "mail a.b@c.example.org, ip 10.0.0.255 not 10.0.0.256; card 4242-4242-4242-4242; call +1 (555) 010-9999."  # made-up values
     spans = personal_data.pattern_spans(text)

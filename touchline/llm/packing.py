@@ -17,6 +17,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from touchline.llm.common import arrow_schema, as_bytes, table
 WINDOW = 2048
 END_ID = 1
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-#: Words and word parts whose ids a Python worker remembers.
-REMEMBERED = 1_500_000
+#: Words, and as many word parts, whose ids a Python worker remembers.
+REMEMBERED = 500_000
 #: Words of ASCII and Latin-1 characters, and the parts that the vocabulary tokenises apart once they are lower-cased.
 LATIN = re.compile(r"[!-~¡-ÿ]+")
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
@@ -59,8 +60,8 @@ class WordTokenizer:
         except KeyError:
             new = [w for w in dict.fromkeys(words) if w not in known]
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(dict.fromkeys(words))
+            known = self.known = _older_half(known)
+            new = [w for w in dict.fromkeys(words) if w not in known]
         for word in new:
             known[word] = self._word(word)
         return b"".join([known[w] for w in words])
@@ -75,7 +76,7 @@ class WordTokenizer:
             ids = parts.get(part)
             if ids is None:
                 if len(parts) >= REMEMBERED:
-                    parts.clear()
+                    parts = self.parts = _older_half(parts)
                 ids = _packed([t.id for t in self.model.tokenize(part)]) if part.isascii() else self._plain(part)
                 parts[part] = ids
             found.append(ids)
@@ -85,6 +86,11 @@ class WordTokenizer:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _older_half(known: dict) -> dict:
+    """The half that was met first, which holds nearly all frequent words."""
+    return dict(islice(known.items(), len(known) // 2))
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -12,13 +12,14 @@ moves about a fifteenth of the variants and gives the same meetings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import as_bytes, by_batch, components, local_roots, runs, table, written
@@ -28,6 +29,8 @@ MAX_BITS = 4
 UPPER, LOWER = 16, 48
 #: Rows of upper variants that one task sorts, and variants that it holds at once.
 TASK_ROWS, HELD = 4_000_000, 500_000
+#: Most bits (8 MB) of the filter that tells which rows can be near duplicates to drop.
+FILTER_BITS = 1 << 26
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
@@ -141,20 +144,45 @@ def near_duplicates(
     return prints.join(grouped.join(smallest, "root").select("fp", "component_id"), "fp", "left")
 
 
+def maybe_among(ids: DataFrame, most_bits: int = FILTER_BITS) -> Callable[[Column], Column]:
+    """A test that is true for every value of ``ids (id)`` and for few others.
+
+    It looks a value's hash up in a bitmap, which has 32 bits for each id but never more than ``most_bits``.
+    """
+    bits = min(most_bits, max(1 << 15, 1 << (32 * ids.count()).bit_length()))
+    place = lambda value: F.pmod(F.xxhash64(value.cast("long")), F.lit(bits))
+    parts = ids.select((place(F.col("id")) + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    marks = np.zeros(bits // 8, np.uint8)
+    for row in parts.collect():
+        marks[(row["part"] - 1) * 4096 :][:4096] = np.frombuffer(row["bits"], np.uint8)
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda value: marked(place(value))
+
+
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each group, the row with the smallest id stays.
 
     An id names one document, so of several rows with one id a single one stays.  Rows
-    without an id have nothing to be told apart by, and all of them stay.
+    without an id have nothing to be told apart by, and all of them stay.  Only rows that
+    may have to go are joined with the ids to drop, so most texts are never shuffled.
     """
     groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    groups = written(groups.groupBy("id").agg((F.max("component_id") < F.col("id")).alias("away"), F.count("*").alias("times")), "near-duplicates")
+    groups = groups.groupBy("id").agg((F.max("component_id") < F.col("id")).alias("away"), F.count("*").alias("times"))
+    groups = written(groups.where("away or times > 1"), "near-duplicates")
     without = lambda df, ids, how: df.join(ids.select(F.col("id").alias("_marked")), F.col(id_col) == F.col("_marked"), how)
-    rest = without(docs, groups.where("away"), "left_anti")
-    again = groups.where("times > 1 and not away")
-    if again.isEmpty():
-        return rest
-    return without(rest, again, "left_anti").unionByName(without(rest, again, "left_semi").dropDuplicates([id_col]))
+    doubtful = maybe_among(groups)(F.col(id_col))
+    sure, rest = docs.where(~doubtful), without(docs.where(doubtful), groups.where("away"), "left_anti")
+    again = groups.where("not away")
+    if not again.isEmpty():
+        rest = without(rest, again, "left_anti").unionByName(without(rest, again, "left_semi").dropDuplicates([id_col]))
+    return sure.unionByName(rest)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -26,6 +27,7 @@ from touchline.llm import (
     toxicity,
     vector_duplicates,
 )
+from touchline.session import work_dir
 
 WORDS = "alpha beta gamma delta river stone cloud paper light house green table".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -200,6 +202,24 @@ def test_scores_learn_word_order_of_many_words(spark):
     assert gain > 0.06
 
 
+def test_rare_words_are_scored_by_what_follows_them_without_sending_weights(spark):
+    rng = random.Random(9)
+    # Invented words: each of 3,000 words is always followed by one ending, of two that are equally frequent.
+    follow = {f"v{i}x": f"{rng.randrange(10**6)}{rng.choice(('ing', 'ous'))}" for i in range(3000)}
+    lines = [" ".join(f"{w} {follow[w]}" for w in rng.sample(sorted(follow), 300)) for _ in range(400)] + [" ", "V1x\x0bnew\x85word "]
+    docs = spark.createDataFrame([(i, t, i % 10 == 0) for i, t in enumerate(lines)], "doc_id long, text string, held_out boolean")
+    files = Path(work_dir(spark).removeprefix("file:"))
+    before = sum(f.stat().st_size for f in files.rglob("*.parquet"))
+    all_frequent = language_model.score_texts(docs).collect()
+    assert sum(f.stat().st_size for f in files.rglob("*.parquet")) - before < sum(map(len, lines)) / 10
+    rows = language_model.score_texts(docs, head=50).collect()
+    held_out = [r for r in rows if r.held_out]
+    assert sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out) > 0.06
+    counts = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, pytest.approx(r.base_score, rel=1e-9)) for r in all_frequent}
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows} == counts
+    assert counts[400][0] == 1 and counts[401][0] == 3
+
+
 def test_class_probabilities_sum_to_one():
     weights = np.random.default_rng(0).standard_normal((language_model.FEATURES * language_model.SLOTS, language_model.CLASSES)).astype("f4")
     slots = language_model.history_slots(np.arange(50) * 977, np.array([20, 30]))

@@ -1,105 +1,79 @@
-"""How likely a text is, by a hashed maximum-entropy model with word classes.
+"""How likely a text is, by a maximum-entropy model with word classes.
 
 ``P(word | history) = P(class | history) * P(word | class)``.  The first factor is a
-softmax over hashed features of the history: the last word, the last two as a pair,
-and the second last with the last one skipped.  The second is a word's smoothed share of its class.  Classes group word
-endings by the words they follow, so a word never seen has one too.
-
-Word counts cover the whole training part and are kept as a table.  Words frequent
-enough that there can be at most ``HEAD`` of them are sent to every task; the counts of
-all others are joined.  There are as many feature slots as distinct words or word pairs.
-A history seen ``LEAST_USES`` times or more has weights of its own, so these grow with the
-input; rarer ones share the weights of their words' classes.  The weights are a table of
-blocks of slots.  Texts are cut into pieces of a fixed size, and a piece is given the
-weights of its own slots only.
-Weights are trained in rounds: each piece takes gradient steps, and the steps are averaged
-for the next round.
+softmax over features of the history: the last word, the last two as a pair, and the
+second last with the last one skipped.  The second is a word's smoothed share of its
+class.  Classes group word endings by the words they follow, so a word never seen has one too.
+
+The ``HEAD`` most frequent words have weights that every task gets; they are trained in
+rounds of gradient steps, averaged after each round.  All other words, and every pair of
+words, have weights of their own too, and these grow with the input.  They never travel:
+each token is sent once to the block of words or pairs that its history belongs to.  There
+a history's weights are set so that the model expects the classes that were seen after it,
+and only sums per text come back.  A rare word's count is found in the same place.
+Pairs of the ``COMMON`` most frequent words would make blocks too large; they are counted
+while training, and every task gets their scores.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import as_bytes, runs, table, written
-from touchline.session import new_run_dir
+from touchline.llm.common import runs, table, written
 
 SHAPES, CONTEXTS, CLASSES = 2048, 128, 24
-#: Least slots of a feature, slots in a block of weights, and tokens in a piece of text.
-SLOTS, BLOCK, PIECE = 1 << 12, 1 << 16, 1 << 20
-#: One in so many distinct word pairs is counted.
-PAIRS_COUNTED = 64
+#: Least slots of a feature, slots in a block of weights, and bytes of text numbered at once.
+SLOTS, BLOCK, PIECE = 1 << 12, 1 << 10, 1 << 23
 FEATURES = 3
-#: A history used less often than this has no weights of its own.
-LEAST_USES = 16
-#: Tokens of one gradient step, and distinct words that a task remembers.
-STEP, MOST_WORDS = 16384, 600_000
+#: Tokens of one gradient step, and of the histories that are scored in one group.
+STEP, GROUP = 16384, 1 << 21
 ROUNDS = 2
-HEAD = 1 << 19
+#: Words with weights in every task (with the classes they fit 16 bits), and those whose pairs have too.
+HEAD, COMMON = 65_000, 256
 SMOOTH = 0.1
-END = b"\n"
+#: What the weights of a word or a pair are smoothed by: so many tokens as the other features expect them.
+WORD_PRIOR, PAIR_PRIOR = 8.0, 8.0
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-cased words, then the end of the text."""
-    words = text.lower().split()
-    words.append(END)
-    return words
-
-
-def word_key(word: bytes) -> int:
-    """A word's 64-bit hash as a signed number; two words in a billion rarely share one."""
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-class WordIds(dict):
-    """Numbers a task's distinct words in turn; arrays by that number hold what is known of each word."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.words: list[bytes] = []
-        self.hash, self.shape = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append(word)
-        return number
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        if new := self.words[len(self.hash) :]:
-            self.hash = np.r_[self.hash, np.array([zlib.crc32(w) for w in new], np.int64)]
-            self.shape = np.r_[self.shape, np.array([zlib.crc32(w[-3:]) % SHAPES for w in new], np.int64)]
-        return found
+def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole rows, about PIECE bytes of ``text`` and 65,536 rows at most at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 32):
+            held.append(batch.slice(at, 32))
+            size += 32 * (PIECE >> 16) + (pc.sum(pc.binary_length(held[-1].column("text"))).as_py() or 0)
+            if size >= PIECE:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
-    def forget(self) -> None:
-        """Starts anew, so that the words of a long task do not fill the memory."""
-        self.clear()
-        self.__init__()
 
+def numbered_words(piece: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of the texts as numbers, each text's length, and every distinct token's 64-bit key and shape.
 
-def _chunks(batches: Iterator[pa.RecordBatch], ids: WordIds, column: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
-    """Word numbers of whole texts, at least STEP tokens at a time, each text's length, and the rows."""
-    for batch in batches:
-        at, held, lengths = 0, [], []
-        for i, text in enumerate(batch.column(column)):
-            own = tokens(as_bytes(text))
-            held += own
-            lengths.append(len(own))
-            if len(held) >= STEP or i == batch.num_rows - 1:
-                if len(ids) > MOST_WORDS:
-                    ids.forget()
-                yield ids.of(held), np.array(lengths), batch.slice(at, len(lengths))
-                at, held, lengths = i + 1, [], []
+    Tokens are lower-cased words and, after each text, the empty word for its end.
+    """
+    texts = pc.ascii_ltrim_whitespace(pc.fill_null(piece["text"].combine_chunks(), ""))
+    cut = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), " ", ""))
+    coded = cut.flatten().dictionary_encode()
+    lengths = cut.value_lengths().to_numpy().astype(np.int64)
+    # A blank text is cut into two empty words.
+    blank = pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    words = np.delete(coded.indices.to_numpy(), (np.cumsum(lengths) - lengths)[blank])
+    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+    keys = np.array([xxhash.xxh64_intdigest(w) for w in distinct], np.uint64).view(np.int64)
+    return words, lengths - blank, keys, np.array([zlib.crc32(w[-3:]) % SHAPES for w in distinct], np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -107,27 +81,12 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(SHAPES * CONTEXTS, np.int64)
-        ids, held, size = WordIds(), [], 0
-
-        def flush() -> pa.RecordBatch:
-            counts = np.bincount(np.concatenate(held), minlength=len(ids)) if held else np.empty(0, np.int64)
-            rows = [pa.array([word_key(w) for w in ids.words], pa.int64()), pa.array(ids.shape, pa.int32()), pa.array(counts, pa.int64())]
-            ids.forget()
-            return pa.RecordBatch.from_arrays(rows, ["key", "shape", "n"])
-
-        for found, _, _ in _chunks(batches, ids):
-            if len(ids.words) > MOST_WORDS // 2 or size > 8_000_000:
-                # The last chunk's words are numbered already, so it belongs to this count.
-                held.append(found)
-                shape = ids.shape[found]
-                yield flush()
-                held, size = [], 0
-            else:
-                held.append(found.astype(np.int32))
-                size += len(found)
-                shape = ids.shape[found]
+        for piece in text_pieces(batches):
+            words, _, keys, shapes = numbered_words(piece)
+            shape = shapes[words]
             pairs += np.bincount(shape[1:] * CONTEXTS + shape[:-1] % CONTEXTS, minlength=len(pairs))
-        yield flush()
+            counts = np.bincount(words, minlength=len(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(shapes, pa.int32()), pa.array(counts, pa.int64())], ["key", "shape", "n"])
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.nulls(len(seen), pa.int32()), pa.array(pairs[seen])], ["key", "shape", "n"])
 
@@ -148,206 +107,279 @@ def shape_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 12) -
     return np.argmax(points @ centres.T, axis=1)
 
 
-def history_slots(word: np.ndarray, lengths: np.ndarray, slots: int = SLOTS) -> np.ndarray:
-    """For each token of some texts the slots of its history: last word, last two, and the second last alone."""
+def histories(word: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last and the second last word before each token of some texts; 0 where there is none."""
     place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    one, two = (np.where(place >= k, np.roll(word, k), 0) for k in (1, 2))
-    mixed = one * 31 + two * 7919
-    return np.stack([x % (slots - 3) + i * slots for i, x in enumerate((one, mixed, two))])
+    return tuple(np.where(place >= k, np.roll(word, k), 0) for k in (1, 2))
+
+
+def feature_slots(one: np.ndarray, two: np.ndarray, slots: int, groups: np.ndarray | None = None) -> np.ndarray:
+    """The slots of the last word, of the last two (or their ``groups``) as a pair, and of the second last alone."""
+    a, b = (one, two) if groups is None else (groups[one], groups[two])
+    return np.stack([x % slots + i * slots for i, x in enumerate((one, a * 31 + b * 7919, two))])
+
+
+def history_slots(word: np.ndarray, lengths: np.ndarray, slots: int = SLOTS) -> np.ndarray:
+    """For each token of some texts the slots of its history."""
+    return feature_slots(*histories(word, lengths), slots)
 
 
 def class_scores(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Log-probabilities of all classes, one row a token."""
-    z = weights[slots[0]]
+    z = weights.take(slots[0], axis=0)
     for row in slots[1:]:
-        z += weights[row]
-    z -= z.max(axis=1, keepdims=True)
-    z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
+        z += weights.take(row, axis=0)
+    # Within these bounds no sum of exponentials overflows or vanishes.
+    np.clip(z, -40, 40, out=z)
+    z -= np.log(np.einsum("ij->i", np.exp(z)))[:, None]
     return z
 
 
-PIECES = ("piece long, round int, doc_id array<long>, held_out array<boolean>, lengths binary, words binary, "
-          "keys binary, hashes binary, shapes binary, pairs array<long>")
-WEIGHTS = "block int, piece long, at binary, weights binary, used binary"
-
-
-def _written_apart(df: DataFrame, schema: str, rows: int, purpose: str) -> DataFrame:
-    """``written`` with few ``rows`` a file, as a reader holds thousands of a file's rows at once and these are large."""
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.option("maxRecordsPerFile", rows).parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+class Vocabulary(NamedTuple):
+    """The frequent words.  Their numbers start at 1, most frequent first; other words are numbered by their classes."""
+
+    keys: np.ndarray
+    order: np.ndarray
+    counts: np.ndarray
+    class_of: np.ndarray
+    #: Class of each number; 0, for no word, has one of its own.
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Table, class_of: np.ndarray) -> Vocabulary:
+        """From ``key, shape, n``, most frequent first."""
+        keys = words["key"].to_numpy()
+        order = np.argsort(keys)
+        groups = np.concatenate([[CLASSES], class_of[words["shape"].to_numpy()], np.arange(CLASSES)]).astype(np.int64)
+        return cls(keys[order], order + 1, words["n"].to_numpy(), class_of, groups)
+
+    @property
+    def slots(self) -> int:
+        return max(SLOTS, len(self.groups))
+
+    @property
+    def common(self) -> int:
+        return min(COMMON, len(self.keys))
+
+    def numbers(self, keys: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        numbers = self.class_of[shapes] + len(self.keys) + 1
+        at = np.searchsorted(self.keys, keys)
+        found = np.flatnonzero(at < len(self.keys))
+        found = found[self.keys[at[found]] == keys[found]]
+        numbers[found] = self.order[at[found]]
+        return numbers
+
+
+def train_round(docs: DataFrame, words: Vocabulary, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over ``docs (text)`` from ``weights``: the tasks' average, by how often each slot was used,
+    and how often each class follows each pair of common words."""
+    schema = "block int, weights binary, used binary"
+    names = ["block", "weights", "used"]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, used = weights.astype(np.float32), np.zeros(len(weights), np.float32)
+        common = np.zeros((COMMON + 1) ** 2 * CLASSES, np.uint32)
+        for piece in text_pieces(batches):
+            found, lengths, keys, shapes = numbered_words(piece)
+            numbers = words.numbers(keys, shapes)[found]
+            classes = words.groups[numbers]
+            one, two = histories(numbers, lengths)
+            near = np.maximum(one, two) <= words.common
+            common += np.bincount(((one * (COMMON + 1) + two) * CLASSES + classes)[near], minlength=len(common)).astype(np.uint32)
+            slots = feature_slots(one, two, words.slots, words.groups)
+            for at in range(0, len(classes), STEP):
+                part = slots[:, at : at + STEP]
+                error = -np.exp(class_scores(own, part))
+                error[np.arange(part.shape[1]), classes[at : at + STEP]] += 1
+                for i, f in enumerate(part):
+                    order = np.argsort((f - i * words.slots).astype(np.uint16), kind="stable")
+                    starts, ends = runs(f[order])
+                    slot = f[order[starts]]
+                    used[slot] += ends - starts
+                    own[slot] += np.add.reduceat(error.take(order, axis=0), starts, axis=0) / (2 * FEATURES * np.sqrt(used[slot] + 10)[:, None])
+        if used.any():
+            own = np.where(used[:, None] > 0, own, 0).astype(np.float16)
+            rows = [(at // BLOCK, own[at : at + BLOCK].tobytes(), used[at : at + BLOCK].tobytes()) for at in range(0, len(own), BLOCK)]
+            rows += [(-1 - at // (BLOCK * CLASSES), None, common[at : at + BLOCK * CLASSES].tobytes()) for at in range(0, len(common), BLOCK * CLASSES)]
+            kinds = (pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def average(given: pa.Table) -> pa.Table:
+        block, total, times = given["block"][0].as_py(), 0, 0
+        for own, used in zip(given["weights"], given["used"]):
+            if block < 0:
+                times = times + np.frombuffer(used.as_buffer(), np.uint32).astype(np.float64)
+            else:
+                used = np.frombuffer(used.as_buffer(), np.float32)
+                total = total + np.frombuffer(own.as_buffer(), np.float16).reshape(-1, CLASSES) * used[:, None]
+                times = times + used
+        mean = None if block < 0 else (total / np.maximum(times, 1)[:, None]).astype(np.float16).tobytes()
+        return pa.table([pa.array([block], pa.int32()), pa.array([mean], pa.binary()), pa.array([times.tobytes()], pa.binary())], names)
 
+    weights, common = weights.copy(), np.zeros((COMMON + 1) ** 2 * CLASSES)
+    for row in docs.select("text").mapInArrow(learn, schema).groupBy("block").applyInArrow(average, schema).toArrow().to_pylist():
+        if row["weights"] is None:
+            times, at = np.frombuffer(row["used"], np.float64), (-1 - row["block"]) * BLOCK * CLASSES
+            common[at : at + len(times)] = times
+        else:
+            used = np.flatnonzero(np.frombuffer(row["used"], np.float32))
+            weights[row["block"] * BLOCK + used] = np.frombuffer(row["weights"], np.float16).reshape(-1, CLASSES)[used]
+    return weights, common.reshape(-1, CLASSES)
 
-def text_pieces(docs: DataFrame, number: int) -> DataFrame:
-    """``docs (doc_id, held_out, text)`` as word numbers, about PIECE tokens a row, with what is known of each word."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, held, sizes, rows, piece = WordIds(), [], [], [], TaskContext.get().partitionId() << 20
-
-        def flush() -> pa.RecordBatch:
-            words, lengths = np.concatenate(held), np.concatenate(sizes)
-            pair = history_slots(ids.hash[words], lengths, 1 << 50)[1]
-            pairs = np.unique(pair[pair % PAIRS_COUNTED == 0])
-            columns = [lengths, words.astype(np.int32), np.array([word_key(w) for w in ids.words], np.int64), ids.hash.astype(np.uint32), ids.shape.astype(np.int16)]
-            ids.forget()
-            return pa.RecordBatch.from_arrays([
-                pa.array([piece], pa.int64()), pa.array([number], pa.int32()),
-                pa.array([[d for r in rows for d in r.column(0).to_pylist()]], pa.list_(pa.int64())),
-                pa.array([[h for r in rows for h in r.column(1).to_pylist()]], pa.list_(pa.bool_())),
-                *(pa.array([c.tobytes()], pa.binary()) for c in columns), pa.array([pairs], pa.list_(pa.int64())),
-            ], [f.split()[0] for f in PIECES.split(", ")])
-
-        for found, lengths, batch in _chunks(batches, ids, 2):
-            held.append(found)
-            sizes.append(lengths)
-            rows.append(batch.select([0, 1]))
-            if sum(map(len, held)) >= PIECE or len(ids.words) > MOST_WORDS // 2:
-                yield flush()
-                held, sizes, rows, piece = [], [], [], piece + 1
-        if held:
-            yield flush()
-
-    return docs.select("doc_id", "held_out", "text").mapInArrow(run, PIECES)
-
-
-def _piece_slots(row: dict, slots: int, class_of: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Classes of a piece's words, the slots of their histories, and the slots that histories of the same classes share."""
-    words, lengths = np.frombuffer(row["words"], np.int32), np.frombuffer(row["lengths"], np.int64)
-    classes = class_of[np.frombuffer(row["shapes"], np.int16)][words]
-    own = history_slots(np.frombuffer(row["hashes"], np.uint32).astype(np.int64)[words], lengths, slots)
-    return classes, own, history_slots((classes + 1) * 0x9E3779B1, lengths, slots)
-
-
-def _weight_rows(rows: list[tuple]) -> pa.Table:
-    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["block", "piece", "at", "weights", "used"])
-
-
-def _by_block(rows: DataFrame, function) -> DataFrame:
-    """``function`` on the stream of ``rows`` of each block, those of no piece (the weights so far) first."""
+ASKED = ("block int, piece long, doc_id array<long>, held_out array<boolean>, totals binary, "
+         "keys binary, one binary, two binary, classes binary, docs binary")
+ANSWERED = "piece long, doc_id array<long>, held_out array<boolean>, totals binary, sum int, docs binary"
+#: Sums of a text: its tokens, those known, and the logarithms of its words' counts and of its classes.
+TOKENS, KNOWN, WORD_LOG, CLASS_LOG = range(4)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for block, own in groupby(each, key=lambda row: row[0]):
-            for made in function(block, own):
-                yield from _weight_rows([made]).to_batches()
 
-    return rows.repartition("block").sortWithinPartitions("block", F.col("piece").asc_nulls_first()).mapInArrow(run, WEIGHTS)
+def _rows(rows: list[dict], schema: str) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.table([pa.array([r.get(name) for r in rows], kinds[kind]) for name, kind in fields], [name for name, _ in fields])
 
 
-def _used_slots(pieces: DataFrame, slots: int, class_of: np.ndarray, counted: bool = False) -> DataFrame:
-    """The slots that each piece uses and, if ``counted``, how often (255 at most), one row a block."""
+def ask_histories(docs: DataFrame, words: Vocabulary, common: np.ndarray, class_size: np.ndarray, blocks: int) -> DataFrame:
+    """What tasks know of ``docs (doc_id, held_out, text)``, and per block the tokens whose histories belong there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                used = np.sort(np.concatenate(_piece_slots(row, slots, class_of)[1:]), axis=None)
-                starts, ends = runs(used)
-                own, times = used[starts], np.minimum(ends - starts, 255).astype(np.uint8)
-                yield from _weight_rows([
-                    (own[a] // BLOCK, row["piece"], (own[a:b] % BLOCK).astype(np.uint16).tobytes(), None, times[a:b].tobytes() if counted else None)
-                    for a, b in zip(*runs(own // BLOCK))
-                ]).to_batches()
-
-    return pieces.select("piece", "words", "lengths", "hashes", "shapes").mapInArrow(run, WEIGHTS)
-
-
-def first_weights(pieces: DataFrame, class_of: np.ndarray, prior: np.ndarray, slots: int, least: int = LEAST_USES) -> DataFrame:
-    """Untrained weights of all slots that ``pieces`` use ``least`` times or more."""
-
-    def keep(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        total = np.zeros(BLOCK, np.int64)
-        for _, _, at, _, times in rows:
-            total[np.frombuffer(at, np.uint16)] += np.frombuffer(times, np.uint8)
-        at = np.flatnonzero(total >= least)
-        own = np.zeros((len(at), CLASSES), np.float16)
-        own[at + block * BLOCK < slots] = prior
-        yield block, None, at.astype(np.uint16).tobytes(), own.tobytes(), None
-
-    return _written_apart(_by_block(_used_slots(pieces, slots, class_of, True), keep), WEIGHTS, 4, "text-weights")
-
-
-def piece_weights(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, slots: int) -> DataFrame:
-    """The weights of those slots of each piece that have any."""
-
-    def give(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        known, values = np.zeros(BLOCK, bool), np.zeros((BLOCK, CLASSES), np.float16)
-        for _, piece, at, own, _ in rows:
-            at = np.frombuffer(at, np.uint16)
-            if piece is None:
-                known[at], values[at] = True, np.frombuffer(own, np.float16).reshape(-1, CLASSES)
-            elif len(at := at[known[at]]):
-                yield block, piece, at.tobytes(), values[at].tobytes(), None
-
-    return _by_block(_used_slots(pieces, slots, class_of).unionByName(weights), give)
-
-
-def _own_weights(own_slots: np.ndarray, shared: np.ndarray, given: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots given to a piece, the place of each token's features among them, and their weights.
-
-    A feature without weights takes its classes' shared ones, and where these are
-    missing too, one of two more rows: the classes' frequencies for the last word, else zeros.
+        head, log_count = len(words.keys), np.r_[0, np.log10(words.counts + SMOOTH), np.zeros(CLASSES)]
+        for number, piece in enumerate(text_pieces(batches), TaskContext.get().partitionId() << 20):
+            found, lengths, keys, shapes = numbered_words(piece)
+            numbers = words.numbers(keys, shapes)[found]
+            classes = words.groups[numbers]
+            one, two = histories(numbers, lengths)
+            doc = np.repeat(np.arange(len(lengths)), lengths)
+            near = np.maximum(one, two) <= words.common
+            log = -class_size[classes]
+            log[near] += common[one[near] * (COMMON + 1) + two[near], classes[near]]
+            totals = np.stack([lengths, *(np.bincount(doc, x, len(lengths)) for x in (numbers <= head, log_count[numbers], log))])
+            held_out = piece["held_out"].to_pylist()
+            yield from _rows([{
+                "block": number % blocks, "piece": number, "doc_id": piece["doc_id"].to_pylist(), "held_out": held_out, "totals": totals.tobytes(),
+            }], ASKED).to_batches()
+
+            far = np.flatnonzero(~near)
+            one, two = one[far], two[far]
+            # A rare word's key is even where it comes last, and odd where it is followed by a frequent one.
+            last, skipped = one > head, (one <= head) & (two > head)
+            key = np.zeros(len(far), np.int64)
+            key[last] = keys[found[far[last] - 1]] & ~1
+            key[skipped] = keys[found[far[skipped] - 2]] | 1
+            pair = one << 16 | two
+            block = np.where(key != 0, key >> 1, pair * 0x9E3779B1 >> 16) % blocks
+            order = np.argsort(np.where(key != 0, key, pair))
+            part = (2 * block + (key != 0)).astype(np.min_scalar_type(2 * blocks))
+            order = order[np.argsort(part[order], kind="stable")]
+            learnt = ~np.array(held_out, bool)[doc[far]]
+            columns = {
+                "one": one.astype(np.uint16), "two": two.astype(np.uint16), "docs": doc[far].astype(np.uint16),
+                "classes": (classes[far] + 32 * learnt).astype(np.uint8), "keys": key,
+            }
+            columns = {name: c[order] for name, c in columns.items()}
+            rows = []
+            for a, b in zip(*runs(block[order])):
+                own = {name: c[a:b] for name, c in columns.items()}
+                own["keys"] = own["keys"][own["keys"] != 0]
+                rows.append({"block": block[order[a]], "piece": number} | {name: c.tobytes() for name, c in own.items()})
+            yield from _rows(rows, ASKED).to_batches()
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, ASKED)
+
+
+def history_logs(key, one, two, classes, learnt, words: Vocabulary, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 P(class | history) of tokens sorted by history and class, and how often their keys' words were learnt from.
+
+    A rare word's weights make the model expect the classes seen after it (one step of
+    iterative scaling), then a pair's weights do so for the pair.
     """
-    rows = sorted(given.select(["block", "at", "weights"]).to_pylist(), key=lambda row: row["block"])
-    distinct = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r["at"], np.uint16) + np.int64(r["block"] * BLOCK) for r in rows)])
-    values = [np.frombuffer(r["weights"], np.float16).reshape(-1, CLASSES) for r in rows]
-    weights = np.concatenate([*values, prior[None], np.zeros((1, CLASSES))]).astype(np.float32)
-    ends = np.append(distinct, np.iinfo(np.int64).max)
-    place = np.searchsorted(ends, own_slots)
-    rare = ends[place] != own_slots
-    instead = shared[rare]
-    found = np.searchsorted(ends, instead)
-    place[rare] = np.where(ends[found] == instead, found, len(distinct) + (np.nonzero(rare)[0] > 0))
-    return distinct, place, weights
-
-
-def train_round(pieces: DataFrame, weights: DataFrame, class_of: np.ndarray, prior: np.ndarray, slots: int) -> DataFrame:
-    """One pass over ``pieces`` from ``weights``; returns the pieces' average, by how often each slot was used."""
-
-    def learn(piece: pa.Table, given: pa.Table) -> pa.Table:
-        rows = []
-        for row in piece.to_pylist():
-            classes, found, shared = _piece_slots(row, slots, class_of)
-            distinct, place, own = _own_weights(found, shared, given, prior)
-            used = np.zeros(len(own), np.float32)
-            for at in range(0, len(classes), STEP):
-                part = place[:, at : at + STEP]
-                error = -np.exp(class_scores(own, part))
-                error[np.arange(part.shape[1]), classes[at : at + STEP]] += 1
-                for f in part:
-                    order = np.argsort(f, kind="stable")
-                    starts, ends = runs(f[order])
-                    slot = f[order[starts]]
-                    used[slot] += ends - starts
-                    own[slot] += np.add.reduceat(error[order], starts, axis=0) / (2 * FEATURES * np.sqrt(used[slot] + 10)[:, None])
-            own = own.astype(np.float16)
-            changed = np.flatnonzero(used[: len(distinct)])
-            distinct, own, used = distinct[changed], own[changed], used[changed]
-            for a, b in zip(*runs(distinct // BLOCK)):
-                at = (distinct[a:b] % BLOCK).astype(np.uint16)
-                rows.append((distinct[a] // BLOCK, row["piece"], at.tobytes(), own[a:b].tobytes(), used[a:b].tobytes()))
-        return _weight_rows(rows)
-
-    def average(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        total, times, before = np.zeros((BLOCK, CLASSES), np.float32), np.zeros(BLOCK, np.float32), np.zeros(BLOCK, bool)
-        for _, piece, at, own, used in rows:
-            at = np.frombuffer(at, np.uint16)
-            if piece is None:
-                total[at], before[at] = np.frombuffer(own, np.float16).reshape(-1, CLASSES), True
-                continue
-            used = np.frombuffer(used, np.float32)
-            total[at[before[at]]], before[at] = 0, False
-            total[at] += np.frombuffer(own, np.float16).reshape(-1, CLASSES) * used[:, None]
-            times[at] += used
-        at = np.flatnonzero(before | (times > 0))
-        yield block, None, at.astype(np.uint16).tobytes(), (total[at] / np.maximum(times[at], 1)[:, None]).astype(np.float16).tobytes(), None
-
-    given = piece_weights(pieces, weights, class_of, slots)
-    steps = pieces.select("piece", "words", "lengths", "hashes", "shapes").groupBy("piece").cogroup(given.groupBy("piece")).applyInArrow(learn, WEIGHTS)
-    return _written_apart(_by_block(steps.unionByName(weights), average), WEIGHTS, 4, "text-weights")
-
-
-def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    new = np.r_[True, (key[1:] != key[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
+    starts, distinct = np.flatnonzero(new), np.flatnonzero(new | np.r_[True, classes[1:] != classes[:-1]])
+    history = np.cumsum(new)[distinct] - 1
+    times, seen = np.add.reduceat(learnt, starts, dtype=np.float32), np.add.reduceat(learnt, distinct, dtype=np.float32)
+    expected = np.exp(class_scores(weights, feature_slots(one[starts], two[starts], words.slots, words.groups)))
+
+    rare = np.flatnonzero(key[starts])
+    first, after = runs(key[starts[rare]])
+    word = np.full(len(starts), len(first))
+    word[rare] = np.repeat(np.arange(len(first)), after - first)
+    after_word = np.bincount(word[history] * CLASSES + classes[distinct], seen, (len(first) + 1) * CLASSES).reshape(-1, CLASSES)[:-1]
+    uses = after_word.sum(axis=1, keepdims=True)
+    if len(rare):
+        foreseen = np.add.reduceat(expected[rare] * times[rare, None], first, axis=0)
+        change = (after_word * uses / np.maximum(foreseen, 1e-9) + WORD_PRIOR) / (uses + WORD_PRIOR)
+        scaled = expected[rare] * change[word[rare]].astype(np.float32)
+        expected[rare] = scaled / scaled.sum(axis=1, keepdims=True)
+
+    chance = (seen + PAIR_PRIOR * expected[history, classes[distinct]]) / (times[history] + PAIR_PRIOR)
+    each = np.diff(np.append(distinct, len(key)))
+    return np.repeat(np.log10(chance), each), np.repeat(np.append(uses, 0)[word[history]], each)
+
+
+def answer_histories(asked: DataFrame, words: Vocabulary, weights: np.ndarray) -> DataFrame:
+    """Per piece of text and block of histories, what the block's tokens add to the sums of each text."""
+
+    def answer(given: pa.Table) -> pa.Table:
+        rows = given.to_pylist()
+        out, asks = [r for r in rows if r["one"] is None], [r for r in rows if r["one"] is not None]
+        if not asks:
+            return _rows(out, ANSWERED)
+        one, two = (np.concatenate([np.frombuffer(r[name], np.uint16) for r in asks]) for name in ("one", "two"))
+        classes = np.concatenate([np.frombuffer(r["classes"], np.uint8) for r in asks])
+        rare = np.maximum(one, two) > len(words.keys)
+        key = np.zeros(len(one), np.int64)
+        key[rare] = np.concatenate([np.frombuffer(r["keys"], np.int64) for r in asks])
+        # Sorted by rare word, pair and class.
+        order = np.argsort(one.astype(np.int64) << 21 | two.astype(np.int64) << 5 | classes % 32)
+        order = np.r_[order[~rare[order]], (keyed := order[rare[order]])[np.argsort(key[keyed], kind="stable")]]
+        # Parts of about 65,536 tokens that keep all tokens of a word, and of a pair, together.
+        new = one[order[1:]] != one[order[:-1]]
+        new |= two[order[1:]] != two[order[:-1]]
+        new &= ~rare[order[1:]]
+        new |= key[order[1:]] != key[order[:-1]]
+        free = np.flatnonzero(new) + 1
+        cuts = np.unique(np.r_[0, free[np.searchsorted(free, np.arange(1 << 16, free[-1] if len(free) else 0, 1 << 16))], len(one)])
+        log, uses = np.empty(len(one), np.float32), np.empty(len(one), np.float32)
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            at = order[a:b]
+            log[at], uses[at] = history_logs(key[at], one[at].astype(np.int64), two[at].astype(np.int64), classes[at] % 32, classes[at] >= 32, words, weights)
+        rare = one > len(words.keys)
+        start = 0
+        for r in asks:
+            docs = np.frombuffer(r["docs"], np.uint16)
+            own = slice(start, start := start + len(docs))
+            for name, which, values, kind in (
+                (CLASS_LOG, slice(None), log[own], np.float32), (KNOWN, rare[own], uses[own] > 0, np.float32),
+                (WORD_LOG, rare[own], np.log10(uses[own].astype(np.float64) + SMOOTH), np.float64),
+            ):
+                at = np.unique(docs[which])
+                total = np.bincount(docs[which], values[which])[at] if len(at) else np.empty(0)
+                out.append({"piece": r["piece"], "sum": name, "docs": at.tobytes(), "totals": total.astype(kind).tobytes()})
+        return _rows(out, ANSWERED)
+
+    return asked.groupBy("block").applyInArrow(answer, ANSWERED)
+
+
+def text_sums(answered: DataFrame) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, word_log, class_log`` of each text."""
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, word_log double, class_log double"
+
+    def add(given: pa.Table) -> pa.Table:
+        rows = given.to_pylist()
+        texts = next(r for r in rows if r["sum"] is None)
+        totals = np.frombuffer(texts["totals"], np.float64).reshape(4, -1).copy()
+        for r in rows:
+            if r["sum"] is not None:
+                totals[r["sum"], np.frombuffer(r["docs"], np.uint16)] += np.frombuffer(r["totals"], np.float64 if r["sum"] == WORD_LOG else np.float32)
+        columns = [pa.array(texts["doc_id"], pa.int64()), pa.array(texts["held_out"], pa.bool_())]
+        columns += [pa.array(np.rint(t).astype(np.int64)) for t in totals[:WORD_LOG]] + [pa.array(t) for t in totals[WORD_LOG:]]
+        return pa.table(columns, [f.split()[0] for f in schema.split(", ")])
+
+    return answered.groupBy("piece").applyInArrow(add, schema)
+
+
+def score_texts(docs: DataFrame, rounds: int = ROUNDS, head: int = HEAD) -> DataFrame:
     """Scores all ``docs (doc_id, text, held_out)``, having learnt from those not held out.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
@@ -356,84 +388,39 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """
     learn = docs.where("not held_out")
     counts = written(count_words(learn), "word-counts")
-    words = counts.where("shape is not null")
+    known = counts.where("shape is not null")
     pairs = np.zeros((SHAPES, CONTEXTS))
     for row in counts.where("shape is null").toArrow().to_pylist():
         pairs.flat[row["key"]] = row["n"]
     class_of = shape_classes(pairs)
     in_class = np.zeros((CLASSES, 2))
-    for row in words.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+    for row in known.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         in_class[class_of[row["shape"]]] += row["n"], row["v"]
     total, distinct = in_class.sum(axis=0)
-    least = total / HEAD
-    head = words.where(F.col("n") >= F.lit(float(least))).select("key", "n").toArrow().sort_by("key")
-    head_keys, head_counts = head["key"].to_numpy(), head["n"].to_numpy()
-
-    turn = F.when(F.col("held_out"), rounds).otherwise(F.pmod(F.xxhash64("text"), F.lit(rounds)))
-    cut = [text_pieces(docs.where(F.coalesce(turn, F.lit(rounds)) == r), r) for r in range(rounds + 1)]
-    pieces = _written_apart(reduce(DataFrame.unionByName, cut), PIECES, 1, "text-pieces")
-    seen = pieces.where(F.col("round") < rounds).select(F.explode("pairs").alias("pair")).distinct().count() * PAIRS_COUNTED
-    slots = max(SLOTS, 1 << int(max(seen, distinct)).bit_length())
-    prior = np.log((in_class[:, 0] + 1) / (total + CLASSES)).astype(np.float32)
-    weights = first_weights(pieces.where(F.col("round") < rounds), class_of, prior, slots)
+    words = Vocabulary.of(known.orderBy(F.desc("n"), "key").limit(head).toArrow(), class_of)
+
+    weights = np.zeros((FEATURES * words.slots, CLASSES), np.float16)
+    weights[: words.slots] = np.log((in_class[:, 0] + 1) / (total + CLASSES))
+    common = np.zeros(((COMMON + 1) ** 2, CLASSES))
+    turn = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for r in range(rounds):
-        weights = train_round(pieces.where(F.col("round") == r), weights, class_of, prior, slots)
+        weights, seen = train_round(learn.where(turn == r), words, weights)
+        common += seen
+    weights = weights.astype(np.float32)
+    one, two = (x.ravel() for x in np.indices((COMMON + 1, COMMON + 1)))
+    inside = np.maximum(one, two) <= words.common
+    expected = np.exp(class_scores(weights, feature_slots(one * inside, two * inside, words.slots, words.groups)))
+    common = np.log10((common + PAIR_PRIOR * expected) / (common.sum(axis=1, keepdims=True) + PAIR_PRIOR)).astype(np.float32)
 
     class_size = np.log10(in_class[:, 0] + SMOOTH * (in_class[:, 1] + 1))
     base_size = float(np.log10(total + SMOOTH * (distinct + 1)))
-    parts = written(_scored_parts(pieces, piece_weights(pieces, weights, class_of, slots), class_of, prior, slots, class_size, head_keys, head_counts), "text-scores")
-    rare = parts.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select("row", "w.keys", "w.times")
-    known = rare.join(words.where(F.col("n") < F.lit(float(least))).select(F.col("key").alias("keys"), "n"), "keys", "left")
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTH))
-    sums = known.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"), F.sum(log_count * F.col("times")).alias("rare_log")
+    asked = ask_histories(docs, words, common, class_size, 1 + int(total) // GROUP)
+    sums = written(text_sums(answer_histories(asked, words, weights)), "text-scores")
+    return sums.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        (F.col("word_log") - F.col("n_tokens") * F.lit(base_size)).alias("base_score"),
+        (F.col("word_log") + F.col("class_log")).alias("score"),
     )
-    logs = F.col("head_log") + F.coalesce("rare_log", F.lit(0.0))
-    return parts.drop("keys", "times").join(sums, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("head_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.lit(base_size)).alias("base_score"),
-        (logs + F.col("class_log")).alias("score"),
-    )
-
-
-def _scored_parts(pieces, given, class_of, prior, slots, class_size, head_keys, head_counts) -> DataFrame:
-    """Per document what its frequent words and its classes add, and its other words with their numbers."""
-    schema = ("row long, doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "
-              "class_log double, keys array<long>, times array<int>")
-
-    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-    names = ("row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "class_log", "keys", "times")
-
-    def score(piece: pa.Table, given: pa.Table) -> pa.Table:
-        tables = []
-        for row in piece.to_pylist():
-            words, lengths = np.frombuffer(row["words"], np.int32), np.frombuffer(row["lengths"], np.int64)
-            keys = np.frombuffer(row["keys"], np.int64)
-            logs = np.full(len(keys), np.nan)  # a rare word's log is NaN
-            if len(head_keys):
-                at = np.minimum(np.searchsorted(head_keys, keys), len(head_keys) - 1)
-                logs = np.where(head_keys[at] == keys, np.log10(head_counts[at] + SMOOTH), np.nan)
-            classes, found, shared = _piece_slots(row, slots, class_of)
-            _, place, own = _own_weights(found, shared, given, prior)
-            class_log = -class_size[classes]
-            for at in range(0, len(words), STEP):
-                true = classes[at : at + STEP]
-                class_log[at : at + STEP] += class_scores(own, place[:, at : at + STEP])[np.arange(len(true)), true] / np.log(10)
-            starts = np.cumsum(lengths) - lengths
-            log = logs[words]
-            frequent = np.isfinite(log)
-            rare = [np.unique(w[~k], return_counts=True) for w, k in zip(np.split(words, starts[1:]), np.split(frequent, starts[1:]))]
-            columns = (
-                (row["piece"] << 22) + np.arange(len(lengths)), row["doc_id"], row["held_out"], lengths,
-                np.add.reduceat(frequent, starts, dtype=np.int64), np.add.reduceat(np.where(frequent, log, 0.0), starts),
-                np.add.reduceat(class_log, starts), [keys[w] for w, _ in rare], [n for _, n in rare],
-            )
-            tables.append(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names))
-        return pa.concat_tables(tables)
-
-    return pieces.drop("round", "pairs").groupBy("piece").cogroup(given.groupBy("piece")).applyInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -220,6 +220,17 @@ def test_rare_words_are_scored_by_what_follows_them_without_sending_weights(spar
     assert counts[400][0] == 1 and counts[401][0] == 3
 
 
+@pytest.mark.parametrize("held_out", [False, True])
+def test_text_ends_are_counted_where_other_words_are_more_frequent(spark, held_out):
+    texts = ["a a b b b c", "b d"]
+    docs = spark.createDataFrame([(i, t, held_out or i == 1) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    counts = Counter() if held_out else Counter(["a", "a", "b", "b", "b", "c", ""])
+    for r in language_model.score_texts(docs, head=1).collect():
+        words = [*texts[r.doc_id].split(), ""]
+        base = sum(np.log10((counts[w] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for w in words)
+        assert (r.n_known, r.base_score) == (sum(counts[w] > 0 for w in words), pytest.approx(base))
+
+
 def test_class_probabilities_sum_to_one():
     weights = np.random.default_rng(0).standard_normal((language_model.FEATURES * language_model.SLOTS, language_model.CLASSES)).astype("f4")
     slots = language_model.history_slots(np.arange(50) * 977, np.array([20, 30]))

@@ -41,6 +41,8 @@ ROUNDS = 2
 #: Words with weights in every task (with the classes they fit 16 bits), and those whose pairs have too.
 HEAD, COMMON = 65_000, 256
 SMOOTH = 0.1
+#: Key of the empty word that ends each text.
+END = xxhash.xxh64_intdigest(b"") - (1 << 64)
 #: What the weights of a word or a pair are smoothed by: so many tokens as the other features expect them.
 WORD_PRIOR, PAIR_PRIOR = 8.0, 8.0
 
@@ -245,6 +247,7 @@ def ask_histories(docs: DataFrame, words: Vocabulary, common: np.ndarray, class_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, log_count = len(words.keys), np.r_[0, np.log10(words.counts + SMOOTH), np.zeros(CLASSES)]
+        known = np.r_[False, words.counts > 0, np.zeros(CLASSES, bool)]
         for number, piece in enumerate(text_pieces(batches), TaskContext.get().partitionId() << 20):
             found, lengths, keys, shapes = numbered_words(piece)
             numbers = words.numbers(keys, shapes)[found]
@@ -254,7 +257,7 @@ def ask_histories(docs: DataFrame, words: Vocabulary, common: np.ndarray, class_
             near = np.maximum(one, two) <= words.common
             log = -class_size[classes]
             log[near] += common[one[near] * (COMMON + 1) + two[near], classes[near]]
-            totals = np.stack([lengths, *(np.bincount(doc, x, len(lengths)) for x in (numbers <= head, log_count[numbers], log))])
+            totals = np.stack([lengths, *(np.bincount(doc, x, len(lengths)) for x in (known[numbers], log_count[numbers], log))])
             held_out = piece["held_out"].to_pylist()
             yield from _rows([{
                 "block": number % blocks, "piece": number, "doc_id": piece["doc_id"].to_pylist(), "held_out": held_out, "totals": totals.tobytes(),
@@ -397,7 +400,9 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS, head: int = HEAD) -> Data
     for row in known.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         in_class[class_of[row["shape"]]] += row["n"], row["v"]
     total, distinct = in_class.sum(axis=0)
-    words = Vocabulary.of(known.orderBy(F.desc("n"), "key").limit(head).toArrow(), class_of)
+    # The end of a text comes before no token that could find its count, so it is always among the frequent words.
+    frequent = known.orderBy(F.col("key") != END, F.desc("n"), "key").limit(head).toArrow()
+    words = Vocabulary.of(frequent if len(frequent) else pa.table({"key": [END], "shape": [0], "n": [0]}), class_of)
 
     weights = np.zeros((FEATURES * words.slots, CLASSES), np.float16)
     weights[: words.slots] = np.log((in_class[:, 0] + 1) / (total + CLASSES))
